@@ -51,6 +51,12 @@ class Sources:
         self.spark, self.folder, self.fmt = spark, folder, fmt
         self._cache: dict[str, DataFrame] = {}
 
+    def with_table(self, table: str, df: DataFrame) -> "Sources":
+        """The same sources with one table replaced, e.g. by the state of a stream."""
+        other = Sources(self.spark, self.folder, self.fmt)
+        other._cache = {**self._cache, table: df.select(*RAW_SCHEMAS[table].fieldNames())}
+        return other
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
             self._cache[table] = read_source(self.spark, self.folder, table, self.fmt)
