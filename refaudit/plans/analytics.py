@@ -17,6 +17,7 @@ from refaudit.operators.latest import current_referrals, latest_lead_rows, lates
 from refaudit.operators.running import running_sum
 from refaudit.plans.enrich import SUCCESSFUL_KEY, current_referral_rows, lead_lookup, status_lookup
 from refaudit.plans.lookups import _zoned_referrals
+from refaudit.plans import sql_common as Q
 from refaudit.sources import tables as T
 from refaudit.sources.tables import Sources, job
 
@@ -291,3 +292,104 @@ def audit_sample_by_status(src: Sources, fraction: float = 0.01, seed: int = 202
     kept = cur.where(draw < F.lit(int(round(fraction * 1_000_000))))
     return kept.select("referral_id", "user_referral_status_id", "referrer_id", "referral_at")
 
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return --------------------------
+
+REFERRER_SCORECARD_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.REWARD_CTE, Q.PAID_CTE) + """
+SELECT referrer_id, count(*) AS referrals, count(DISTINCT referee_id) AS referees,
+       count(*) FILTER (WHERE rw.reward_value > 0) AS rewarded,
+       count(*) FILTER (WHERE paid.paid_tx IS NOT NULL) AS paid,
+       CAST(coalesce(sum(trunc(rw.reward_value)) FILTER (WHERE rw.reward_value > 0), 0) AS BIGINT) AS reward_days
+FROM cur LEFT JOIN rw ON cur.referral_reward_id = rw.reward_id LEFT JOIN paid ON cur.transaction_id = paid.paid_tx
+WHERE referrer_id IS NOT NULL GROUP BY referrer_id"""
+
+TOP_REFERRERS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + """
+SELECT CAST(row_number() OVER (ORDER BY referrals DESC, referrer_id) AS INTEGER) AS rank, referrer_id, referrals
+FROM (SELECT referrer_id, count(*) AS referrals FROM cur WHERE referrer_id IS NOT NULL GROUP BY referrer_id)
+ORDER BY rank LIMIT 20"""
+
+CLUB_MONTH_GROWTH_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE) + f"""
+, m AS (
+  SELECT upper(trim(lu.homeclub)) AS club, CAST(date_trunc('month', {Q.instant('cur.referral_at')}) AS DATE) AS month,
+         count(*) AS referrals
+  FROM cur JOIN lu ON cur.referrer_id = lu.user_id
+  WHERE {Q.instant('cur.referral_at')} IS NOT NULL AND lu.homeclub IS NOT NULL GROUP BY ALL)
+SELECT a.club, a.month, a.referrals, coalesce(b.referrals, 0) AS previous,
+       a.referrals - coalesce(b.referrals, 0) AS change
+FROM m a LEFT JOIN m b ON a.club = b.club AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
+
+CLUB_MONTHLY_SUMMARY_SQL = Q.with_ctes(
+    Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE, Q.LATEST_LEADS_CTE, Q.ZONED_CTE, Q.STATUS_CTE, Q.PAID_CTE
+) + f"""
+SELECT upper(trim(referrer_homeclub)) AS club,
+       CAST(date_trunc('month', {Q.wall_clock('referral_ts', 'zone')}) AS DATE) AS month,
+       count(*) AS referrals,
+       count(*) FILTER (WHERE st.status_key = 'berhasil') AS successful,
+       count(*) FILTER (WHERE paid.paid_tx IS NOT NULL) AS paid
+FROM zr LEFT JOIN st ON zr.user_referral_status_id = st.status_id LEFT JOIN paid ON zr.transaction_id = paid.paid_tx
+WHERE referral_ts IS NOT NULL GROUP BY ALL"""
+
+SOURCE_CATEGORY_FUNNEL_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_LEADS_CTE, Q.STATUS_CTE, Q.PAID_CTE) + """
+SELECT CASE WHEN referral_source = 'User Sign Up' THEN 'Online'
+            WHEN referral_source = 'Draft Transaction' THEN 'Offline'
+            WHEN referral_source = 'Lead' THEN coalesce(ll.source_category, 'Unknown')
+            ELSE 'Unknown' END AS category,
+       count(*) AS referrals, count(cur.transaction_id) AS with_transaction,
+       count(*) FILTER (WHERE paid.paid_tx IS NOT NULL) AS paid,
+       count(*) FILTER (WHERE st.status_key = 'berhasil') AS successful
+FROM cur LEFT JOIN ll ON cur.referee_id = ll.lead_id LEFT JOIN st ON cur.user_referral_status_id = st.status_id
+LEFT JOIN paid ON cur.transaction_id = paid.paid_tx GROUP BY ALL"""
+
+DAILY_REFERRAL_COUNTS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE, Q.LATEST_LEADS_CTE, Q.ZONED_CTE) + f"""
+SELECT CAST({Q.wall_clock('referral_ts', 'zone')} AS DATE) AS day, count(*) AS referrals,
+       count(DISTINCT referrer_id) AS referrers
+FROM zr WHERE referral_ts IS NOT NULL GROUP BY ALL"""
+
+REWARD_LIABILITY_MONTHLY_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_LOGS_CTE, Q.REWARD_CTE) + f"""
+SELECT CAST(date_trunc('month', {Q.instant('lg.created_at')}) AS DATE) AS month, count(*) AS granted,
+       CAST(sum(coalesce(trunc(rw.reward_value), 0)) AS BIGINT) AS reward_days
+FROM cur JOIN lg ON lg.user_referral_id = cur.referral_id LEFT JOIN rw ON cur.referral_reward_id = rw.reward_id
+WHERE {Q.flag('lg.is_reward_granted')} AND {Q.instant('lg.created_at')} IS NOT NULL GROUP BY ALL"""
+
+_LATENCY_CTE = f"""
+lat AS (
+  SELECT trim(cur.referral_source) AS referral_source,
+         (epoch_us(fp.first_paid_at) - epoch_us({Q.instant('cur.referral_at')})) / 3600000000.0 AS latency_hours
+  FROM cur JOIN (SELECT transaction_id, min({Q.instant('transaction_at')}) AS first_paid_at FROM paid_transactions
+                 WHERE upper(trim(transaction_status)) = 'PAID' GROUP BY transaction_id) fp
+    ON cur.transaction_id = fp.transaction_id
+  WHERE fp.first_paid_at IS NOT NULL AND {Q.instant('cur.referral_at')} IS NOT NULL)"""
+
+PAYMENT_LATENCY_PERCENTILES_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, _LATENCY_CTE) + """
+, ranked AS (SELECT referral_source, latency_hours,
+                    row_number() OVER (PARTITION BY referral_source ORDER BY latency_hours) AS r,
+                    count(*) OVER (PARTITION BY referral_source) AS n FROM lat)
+SELECT referral_source, max(n) AS n,
+       max(latency_hours) FILTER (WHERE r = ceil(0.5 * n)) AS p50,
+       max(latency_hours) FILTER (WHERE r = ceil(0.9 * n)) AS p90,
+       max(latency_hours) FILTER (WHERE r = ceil(0.99 * n)) AS p99
+FROM ranked GROUP BY referral_source"""
+
+LEAD_CONVERSION_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_LEADS_CTE, Q.PAID_CTE) + """
+, per_lead AS (SELECT referee_id AS lead_id, bool_or(paid.paid_tx IS NOT NULL) AS any_paid
+               FROM cur LEFT JOIN paid ON cur.transaction_id = paid.paid_tx
+               WHERE referee_id IS NOT NULL GROUP BY referee_id)
+SELECT coalesce(CASE WHEN trim(ll.source_category) <> ''
+                     THEN upper(left(trim(ll.source_category), 1)) || lower(substr(trim(ll.source_category), 2)) END,
+                'Unknown') AS category,
+       count(DISTINCT ll.lead_id) AS leads, count(per_lead.lead_id) AS referred,
+       count(*) FILTER (WHERE per_lead.any_paid) AS paid
+FROM ll LEFT JOIN per_lead ON ll.lead_id = per_lead.lead_id GROUP BY ALL"""
+
+FIRST_GRANT_DELAY_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + f"""
+, g AS (SELECT user_referral_id, min({Q.instant('created_at')}) AS first_grant_at FROM user_referral_logs
+        WHERE {Q.flag('is_reward_granted')} AND {Q.instant('created_at')} IS NOT NULL GROUP BY user_referral_id)
+SELECT referral_id, g.first_grant_at,
+       (epoch_us(g.first_grant_at) - epoch_us({Q.instant('cur.referral_at')})) / 3600000000.0 AS delay_hours
+FROM cur JOIN g ON g.user_referral_id = cur.referral_id WHERE {Q.instant('cur.referral_at')} IS NOT NULL"""
+
+GRANTS_WITHOUT_SUCCESS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_LOGS_CTE, Q.STATUS_CTE) + f"""
+SELECT referral_id, user_referral_status_id, st.description AS status
+FROM cur JOIN lg ON lg.user_referral_id = cur.referral_id LEFT JOIN st ON cur.user_referral_status_id = st.status_id
+WHERE {Q.flag('lg.is_reward_granted')} AND coalesce(st.status_key, '') <> 'berhasil'"""

@@ -11,6 +11,7 @@ from refaudit.functions.times import parse_instant
 from refaudit.operators.joins import broadcast_if_small
 from refaudit.operators.running import running_sum
 from refaudit.plans.enrich import current_referral_rows
+from refaudit.plans import sql_common as Q
 from refaudit.sources.tables import Sources, job
 
 DAY_MICROS = 24 * 3600 * 1_000_000
@@ -163,3 +164,34 @@ def referrer_anomaly_scores(src: Sources) -> DataFrame:
     }
     score = sum(z.values(), F.lit(0.0)) / F.lit(float(len(ANOMALY_FEATURES)))
     return feats.select("referrer_id", *[F.col(c).cast("double") for c in ANOMALY_FEATURES], score.alias("anomaly_score"))
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return --------------------------
+
+REPEATED_REFEREES_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + """
+SELECT referee_id, count(*) AS referrals, count(DISTINCT referrer_id) AS referrers
+FROM cur WHERE referee_id IS NOT NULL GROUP BY referee_id HAVING count(*) >= 2"""
+
+SHARED_PHONE_REFEREES_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + f"""
+SELECT {Q.phone('referee_phone')} AS phone, count(DISTINCT referee_id) AS referees, count(*) AS referrals,
+       count(DISTINCT referrer_id) AS referrers
+FROM cur WHERE {Q.phone('referee_phone')} IS NOT NULL GROUP BY ALL HAVING count(DISTINCT referee_id) >= 2"""
+
+SELF_REFERRALS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + f"""
+, ph AS (SELECT DISTINCT user_id, {Q.phone('phone_number')} AS pk FROM user_logs)
+SELECT referral_id, referrer_id,
+       CASE WHEN referee_id = referrer_id THEN 'same_id' ELSE 'same_phone' END AS reason
+FROM cur
+WHERE referrer_id IS NOT NULL AND (referee_id = referrer_id OR EXISTS (
+  SELECT 1 FROM ph WHERE ph.user_id = cur.referrer_id AND ph.pk = {Q.phone('cur.referee_phone')}))"""
+
+REFERRER_VELOCITY_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + f"""
+, t AS (SELECT referrer_id, referral_id, {Q.instant('referral_at')} AS ts FROM cur
+        WHERE referrer_id IS NOT NULL AND {Q.instant('referral_at')} IS NOT NULL)
+, spans AS (SELECT a.referrer_id, a.referral_id, a.ts AS start_ts, count(*) AS n FROM t a JOIN t b
+            ON a.referrer_id = b.referrer_id AND b.ts >= a.ts AND b.ts <= a.ts + INTERVAL 24 HOURS
+            GROUP BY a.referrer_id, a.referral_id, a.ts)
+, best AS (SELECT referrer_id, max(n) AS max_24h FROM spans GROUP BY referrer_id)
+SELECT best.referrer_id, best.max_24h, min(spans.start_ts) AS window_start
+FROM best JOIN spans ON spans.referrer_id = best.referrer_id AND spans.n = best.max_24h
+WHERE best.max_24h >= 20 GROUP BY best.referrer_id, best.max_24h"""

@@ -28,6 +28,7 @@ from refaudit.plans.enrich import (
     source_category,
     status_lookup,
 )
+from refaudit.plans import sql_common as Q
 from refaudit.sources import tables as T
 from refaudit.sources.tables import Sources, job
 
@@ -317,3 +318,146 @@ def top_recent_referrals(src: Sources, n: int = 100) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "referral_id", "last_paid_at", "referral_at"
     )
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return --------------------------
+
+
+REFERRAL_CURRENT_STATE_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + f"""
+SELECT referral_id, {Q.instant('referral_at')} AS referral_at, referee_id, referee_name, referee_phone,
+       referral_reward_id, referral_source, referrer_id, transaction_id,
+       {Q.instant('updated_at')} AS updated_at, user_referral_status_id
+FROM cur"""
+
+LATEST_USER_ROWS_SQL = Q.with_ctes(Q.LATEST_USERS_CTE) + """
+SELECT user_id, id, name, phone_number, homeclub, timezone_homeclub, membership_expired_date, is_deleted FROM lu"""
+
+LATEST_LEAD_ROWS_SQL = Q.with_ctes(Q.LATEST_LEADS_CTE) + f"""
+SELECT lead_id, id, source_category, {Q.instant('created_at')} AS created_at, preferred_location,
+       timezone_location, current_status FROM ll"""
+
+REWARD_GRANT_TIMES_SQL = Q.with_ctes(Q.LATEST_LOGS_CTE) + f"""
+SELECT user_referral_id,
+       CASE WHEN {Q.flag('is_reward_granted')} THEN {Q.instant('created_at')} END AS reward_granted_at
+FROM lg"""
+
+LATEST_REFERRAL_LOG_SQL = Q.with_ctes(Q.LATEST_LOGS_CTE) + f"""
+SELECT r.referral_id, lg.id AS log_id, {Q.instant('lg.created_at')} AS log_created_at,
+       CASE WHEN lg.id IS NOT NULL THEN {Q.flag('lg.is_reward_granted')} END AS log_granted
+FROM (SELECT DISTINCT referral_id FROM user_referrals WHERE referral_id IS NOT NULL) r
+LEFT JOIN lg ON lg.user_referral_id = r.referral_id"""
+
+REFERRAL_STATUS_AND_REWARD_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.STATUS_CTE, Q.REWARD_CTE) + """
+SELECT referral_id, coalesce(st.description, 'Unknown') AS referral_status,
+       coalesce(rw.reward_value, 0.0) AS reward_value,
+       CAST(trunc(coalesce(rw.reward_value, 0.0)) AS INTEGER) AS num_reward_days
+FROM cur LEFT JOIN st ON cur.user_referral_status_id = st.status_id
+         LEFT JOIN rw ON cur.referral_reward_id = rw.reward_id"""
+
+REFERRAL_SOURCE_CATEGORY_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_LEADS_CTE) + """
+SELECT referral_id, referral_source,
+       CASE WHEN referral_source = 'User Sign Up' THEN 'Online'
+            WHEN referral_source = 'Draft Transaction' THEN 'Offline'
+            WHEN referral_source = 'Lead' THEN ll.source_category END AS referral_source_category
+FROM cur LEFT JOIN ll ON cur.referee_id = ll.lead_id"""
+
+DELETED_REFERRERS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE) + f"""
+SELECT referral_id, referrer_id FROM cur JOIN lu ON cur.referrer_id = lu.user_id
+WHERE {Q.flag('lu.is_deleted')}"""
+
+REFEREE_PROFILES_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE) + """
+SELECT referral_id, referee_id, lu.name AS referee_member_name, lu.phone_number AS referee_member_phone,
+       trim(lu.homeclub) AS referee_homeclub, lu.is_deleted AS referee_deleted
+FROM cur JOIN lu ON cur.referee_id = lu.user_id"""
+
+REFERRAL_SEQUENCE_IDS_SQL = """
+SELECT referral_id, CAST(row_number() OVER (ORDER BY referral_id) AS BIGINT) AS referral_details_id
+FROM (SELECT DISTINCT referral_id FROM user_referrals WHERE referral_id IS NOT NULL)"""
+
+TOP_RECENT_REFERRALS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + f"""
+, pay AS (SELECT transaction_id, max({Q.instant('transaction_at')}) AS last_paid_at
+          FROM paid_transactions GROUP BY transaction_id)
+SELECT CAST(row_number() OVER (ORDER BY last_paid_at DESC NULLS LAST, referral_at DESC NULLS LAST,
+                                     referral_id) AS INTEGER) AS rank,
+       referral_id, last_paid_at, referral_at
+FROM (SELECT cur.referral_id, pay.last_paid_at, {Q.instant('cur.referral_at')} AS referral_at
+      FROM cur LEFT JOIN pay ON cur.transaction_id = pay.transaction_id)
+ORDER BY rank LIMIT 100"""
+
+BEST_ROW_PER_REFERRAL_SQL = f"""
+WITH j AS (
+  SELECT r.referral_id, r.transaction_id, {Q.instant('p.transaction_at')} AS transaction_at,
+         {Q.instant('r.referral_at')} AS referral_at, {Q.instant('r.updated_at')} AS updated_at
+  FROM user_referrals r LEFT JOIN paid_transactions p ON r.transaction_id = p.transaction_id)
+SELECT referral_id, transaction_id, transaction_at, referral_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY referral_id ORDER BY transaction_at DESC NULLS LAST,
+         referral_at DESC NULLS LAST, updated_at DESC NULLS LAST, transaction_id) AS rn_ FROM j)
+WHERE rn_ = 1"""
+
+TYPED_REFERRALS_SQL = f"""
+SELECT referral_id, {Q.instant('referral_at')} AS referral_at, referee_id, referee_name, referee_phone,
+       referral_reward_id, referral_source, referrer_id, transaction_id,
+       {Q.instant('updated_at')} AS updated_at, user_referral_status_id
+FROM user_referrals"""
+
+TYPED_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, upper(trim(transaction_status)) AS transaction_status,
+       {Q.instant('transaction_at')} AS transaction_at, trim(transaction_location) AS transaction_location,
+       trim(timezone_transaction) AS timezone_transaction, upper(trim(transaction_type)) AS transaction_type
+FROM paid_transactions"""
+
+TYPED_USER_LOGS_SQL = f"""
+SELECT id, user_id, name, phone_number, trim(homeclub) AS homeclub, timezone_homeclub,
+       {Q.expiry_date('membership_expired_date')} AS membership_expired_date,
+       {Q.flag('is_deleted')} AS is_deleted
+FROM user_logs"""
+
+TYPED_REFERRAL_LOGS_SQL = f"""
+SELECT id, user_referral_id, source_transaction_id, {Q.instant('created_at')} AS created_at,
+       {Q.flag('is_reward_granted')} AS is_reward_granted
+FROM user_referral_logs"""
+
+TYPED_LEAD_LOGS_SQL = f"""
+SELECT id, lead_id, source_category, {Q.instant('created_at')} AS created_at, preferred_location,
+       timezone_location, current_status
+FROM lead_logs"""
+
+TYPED_REWARDS_SQL = f"""
+SELECT id, {Q.number('reward_value')} AS reward_value,
+       CAST(coalesce(trunc({Q.number('reward_value')}), 0) AS INTEGER) AS num_reward_days,
+       reward_type, {Q.instant('created_at')} AS created_at
+FROM referral_rewards"""
+
+LOCAL_TRANSACTION_TIMES_SQL = f"""
+SELECT transaction_id, coalesce(timezone_transaction, 'Asia/Jakarta') AS zone,
+       {Q.wall_clock(Q.instant('transaction_at'), "coalesce(timezone_transaction, 'Asia/Jakarta')")}
+         AS transaction_at_local
+FROM paid_transactions"""
+
+LOCAL_REFERRAL_TIMES_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE, Q.LATEST_LEADS_CTE, Q.ZONED_CTE) + f"""
+SELECT referral_id, zone, {Q.wall_clock('referral_ts', 'zone')} AS referral_at_local FROM zr"""
+
+ZONE_RESOLUTION_COUNTS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE, Q.LATEST_LEADS_CTE, Q.ZONED_CTE) + f"""
+SELECT CASE WHEN timezone_homeclub IS NOT NULL THEN 'referrer'
+            WHEN timezone_location IS NOT NULL THEN 'lead' ELSE 'default' END AS origin,
+       zone, {Q.valid_zone('zone')} AS valid, count(*) AS referrals
+FROM zr GROUP BY ALL"""
+
+MEMBERSHIP_ACTIVE_AT_REFERRAL_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE, Q.LATEST_LEADS_CTE, Q.ZONED_CTE) + f"""
+SELECT referral_id, referrer_id,
+       coalesce(CAST({Q.expiry_date('referrer_expiry_text')} AS TIMESTAMP) >= {Q.wall_clock('referral_ts', 'zone')}, true)
+         AS active
+FROM zr WHERE referrer_id IS NOT NULL"""
+
+EXPIRED_MEMBER_REFERRALS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE, Q.LATEST_LEADS_CTE, Q.ZONED_CTE) + f"""
+SELECT referral_id, referrer_id, {Q.expiry_date('referrer_expiry_text')} AS expired_on
+FROM zr
+WHERE CAST({Q.expiry_date('referrer_expiry_text')} AS TIMESTAMP) < {Q.wall_clock('referral_ts', 'zone')}"""
+
+SAME_MONTH_PAYMENT_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE, Q.LATEST_LEADS_CTE, Q.ZONED_CTE) + f"""
+, pt AS (SELECT DISTINCT transaction_id, {Q.instant('transaction_at')} AS transaction_at FROM paid_transactions)
+SELECT referral_id, pt.transaction_at,
+       coalesce(pt.transaction_at >= referral_ts
+                AND date_trunc('month', {Q.wall_clock('pt.transaction_at', 'zone')})
+                    = date_trunc('month', {Q.wall_clock('referral_ts', 'zone')}), false) AS same_month
+FROM zr JOIN pt ON zr.transaction_id = pt.transaction_id"""

@@ -37,6 +37,7 @@ from refaudit.plans.rules import (
     classify,
     tier,
 )
+from refaudit.plans import sql_common as Q
 from refaudit.sources.tables import Sources, job
 
 LISTING_COLUMNS = ["referral_id", "referrer_id", "referral_status", "reward_value"]
@@ -169,3 +170,57 @@ def unmatched_referrals(src: Sources) -> DataFrame:
         F.first("transaction_id").alias("transaction_id"),
     )
     return per_ref.where("all_unmatched").drop("all_unmatched")
+
+
+# --- reference SQL (DuckDB) stating what the rule listings return -------------------------
+
+_JOINED_ROWS_CTE = f"""
+jr AS (
+  SELECT cur.referral_id, cur.referrer_id, st.description AS referral_status, st.status_key, rw.reward_value,
+         cur.transaction_id, upper(trim(p.transaction_status)) AS pay_status,
+         upper(trim(p.transaction_type)) AS pay_type, {Q.instant('p.transaction_at')} AS pay_at,
+         {Q.instant('cur.referral_at')} AS ref_at
+  FROM cur LEFT JOIN st ON cur.user_referral_status_id = st.status_id
+           LEFT JOIN rw ON cur.referral_reward_id = rw.reward_id
+           LEFT JOIN (SELECT DISTINCT * FROM paid_transactions) p ON cur.transaction_id = p.transaction_id)"""
+
+_LISTING = "SELECT DISTINCT referral_id, referrer_id, referral_status, reward_value FROM jr WHERE "
+_NO_REWARD = "(reward_value IS NULL OR reward_value = 0)"
+_RULE_CTES = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.STATUS_CTE, Q.REWARD_CTE, _JOINED_ROWS_CTE)
+
+PENDING_NO_REWARD_REFERRALS_SQL = _RULE_CTES + _LISTING + f"""
+status_key IN ('menunggu', 'tidak berhasil') AND {_NO_REWARD}"""
+
+REWARD_NOT_SUCCESSFUL_REFERRALS_SQL = _RULE_CTES + _LISTING + """
+reward_value > 0 AND coalesce(status_key, '') <> 'berhasil'"""
+
+REWARD_NO_TRANSACTION_REFERRALS_SQL = _RULE_CTES + _LISTING + """
+reward_value > 0 AND status_key = 'berhasil' AND transaction_id IS NULL"""
+
+PAID_NO_REWARD_REFERRALS_SQL = _RULE_CTES + _LISTING + f"""
+{_NO_REWARD} AND (status_key = 'berhasil' OR status_key IS NULL) AND pay_status = 'PAID' AND pay_at >= ref_at"""
+
+SUCCESSFUL_NO_REWARD_REFERRALS_SQL = _RULE_CTES + _LISTING + f"""
+status_key = 'berhasil' AND {_NO_REWARD} AND NOT coalesce(pay_status = 'PAID' AND pay_at >= ref_at, false)"""
+
+TRANSACTION_BEFORE_REFERRAL_REFERRALS_SQL = _RULE_CTES + _LISTING + f"""
+pay_at < ref_at AND ((reward_value > 0 AND status_key = 'berhasil')
+                     OR ({_NO_REWARD} AND status_key IS NULL) OR reward_value < 0)"""
+
+EARNED_REWARD_REFERRALS_SQL = Q.with_ctes(
+    Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE, Q.LATEST_LEADS_CTE, Q.ZONED_CTE, Q.LATEST_LOGS_CTE,
+    Q.STATUS_CTE, Q.REWARD_CTE,
+) + f"""
+, p AS (SELECT DISTINCT transaction_id, upper(trim(transaction_status)) AS s, upper(trim(transaction_type)) AS t,
+               {Q.instant('transaction_at')} AS pay_at FROM paid_transactions)
+SELECT DISTINCT zr.referral_id, zr.referrer_id, st.description AS referral_status, rw.reward_value
+FROM zr JOIN st ON zr.user_referral_status_id = st.status_id
+        JOIN rw ON zr.referral_reward_id = rw.reward_id
+        JOIN p ON zr.transaction_id = p.transaction_id
+        JOIN lg ON lg.user_referral_id = zr.referral_id
+WHERE rw.reward_value > 0 AND st.status_key = 'berhasil' AND p.s = 'PAID' AND p.t = 'NEW'
+  AND p.pay_at >= zr.referral_ts
+  AND date_trunc('month', {Q.wall_clock('p.pay_at', 'zone')}) = date_trunc('month', {Q.wall_clock('referral_ts', 'zone')})
+  AND coalesce(CAST({Q.expiry_date('referrer_expiry_text')} AS TIMESTAMP) >= {Q.wall_clock('referral_ts', 'zone')}, true)
+  AND NOT {Q.flag('referrer_deleted_text')}
+  AND {Q.flag('lg.is_reward_granted')} AND {Q.instant('lg.created_at')} IS NOT NULL"""
