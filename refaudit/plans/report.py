@@ -63,7 +63,8 @@ def report_rows(src: Sources) -> DataFrame:
     """One verdict row per current referral, in report columns, ``report_tier`` kept."""
     best = best_row_per_referral(classified_rows(src))
     best = display_columns(best)
-    ids = dense_sequence_ids(best, "referral_id", "referral_details_id")
+    # Every current referral is one distinct referral id, so the ids need only that column.
+    ids = dense_sequence_ids(src["user_referrals"], "referral_id", "referral_details_id")
     df = best.join(ids, "referral_id", "left")
     cols: dict[str, Column] = {
         "referral_details_id": F.col("referral_details_id"),
