@@ -92,13 +92,15 @@ def report_rows(src: Sources) -> DataFrame:
         "business_logic_reason": F.col("business_logic_reason"),
         "reward_value": F.coalesce(F.col("reward_value"), F.lit(0.0)).cast("double"),
     }
+    for name in _TEXT_DEFAULTS:
+        cols[name] = F.coalesce(cols[name], F.lit(""))
     out = df.select(
         *[cols[name].alias(name, metadata={"comment": desc}) for name, desc in REPORT_COLUMNS],
         F.col("report_tier"),
         F.col("transaction_at").alias("_order_transaction_at"),
         F.col("referral_at").alias("_order_referral_at"),
     )
-    return out.fillna({c: "" for c in _TEXT_DEFAULTS})
+    return out
 
 
 def quota_select(rows: DataFrame, quota: int | None = DEFAULT_QUOTA) -> DataFrame:
