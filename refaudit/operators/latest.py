@@ -27,6 +27,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+# Columns that break remaining ties between versions, before any free-text column.
+_REFERRAL_TIE_BREAK = (
+    "referral_at", "referee_id", "referral_reward_id", "referral_source", "referrer_id", "transaction_id",
+)
+
+
 def current_referrals(refs: DataFrame) -> DataFrame:
     """One row per ``referral_id``: the version with the latest ``updated_at``.
 
@@ -43,6 +49,7 @@ def current_referrals(refs: DataFrame) -> DataFrame:
             F.col("user_referral_status_id").desc_nulls_last(),
             F.col("transaction_id").isNotNull().desc(),
             F.col("referral_reward_id").isNotNull().desc(),
+            *[F.col(c).asc_nulls_last() for c in _REFERRAL_TIE_BREAK if c in refs.columns],
         ],
     )
 

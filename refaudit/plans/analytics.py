@@ -15,7 +15,13 @@ from refaudit.functions.times import hours_between, parse_instant, utc_month_sta
 from refaudit.operators.joins import broadcast_if_small, left_join_spread_nulls
 from refaudit.operators.latest import current_referrals, latest_lead_rows, latest_referral_logs, latest_user_rows
 from refaudit.operators.running import running_sum
-from refaudit.plans.enrich import SUCCESSFUL_KEY, current_referral_rows, lead_lookup, status_lookup
+from refaudit.plans.enrich import (
+    REFERRAL_TEXT_COLUMNS,
+    SUCCESSFUL_KEY,
+    current_referral_rows,
+    lead_lookup,
+    status_lookup,
+)
 from refaudit.plans.lookups import _zoned_referrals
 from refaudit.plans import sql_common as Q
 from refaudit.sources import tables as T
@@ -287,7 +293,7 @@ def audit_sample_by_status(src: Sources, fraction: float = 0.01, seed: int = 202
     The draw is a hash of the referral id and the seed, so reruns pick the same rows
     however the data is partitioned.
     """
-    cur = current_referrals(src["user_referrals"])
+    cur = current_referrals(src["user_referrals"].drop(*REFERRAL_TEXT_COLUMNS))
     draw = F.pmod(F.xxhash64(F.col("referral_id"), F.lit(seed)), F.lit(1_000_000))
     kept = cur.where(draw < F.lit(int(round(fraction * 1_000_000))))
     return kept.select("referral_id", "user_referral_status_id", "referrer_id", "referral_at")

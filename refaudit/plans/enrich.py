@@ -43,9 +43,21 @@ SUCCESSFUL_KEY = STATUS_SUCCESSFUL.lower()
 FAILED_KEY = STATUS_FAILED.lower()
 
 
-def current_referral_rows(src: Sources) -> DataFrame:
-    """Current version of every referral, typed (times parsed after deduplication)."""
-    return typed_referrals(current_referrals(src["user_referrals"]))
+# Free-text referral columns; only jobs that show or compare them read them.
+REFERRAL_TEXT_COLUMNS = ("referee_name", "referee_phone")
+
+
+def current_referral_rows(src: Sources, with_text: bool = False) -> DataFrame:
+    """Current version of every referral, typed (times parsed after deduplication).
+
+    Without ``with_text`` the free-text name and phone columns are dropped before the
+    deduplication shuffle, so the scan never reads them. The chosen version is the same
+    either way: text columns only break ties between versions equal in every other column.
+    """
+    raw = src["user_referrals"]
+    if not with_text:
+        raw = raw.drop(*REFERRAL_TEXT_COLUMNS)
+    return typed_referrals(current_referrals(raw))
 
 
 def status_lookup(src: Sources) -> DataFrame:
@@ -136,9 +148,11 @@ def referral_zone_columns() -> dict[str, object]:
     return {"referral_zone": zone, "zone_origin": origin, "zone_valid": is_valid_zone(zone)}
 
 
-def referral_details(src: Sources, with_log: bool = True, with_lead: bool = True) -> DataFrame:
+def referral_details(
+    src: Sources, with_log: bool = True, with_lead: bool = True, with_text: bool = False
+) -> DataFrame:
     """One enriched row per current referral (no payment columns yet)."""
-    cur = current_referral_rows(src)
+    cur = current_referral_rows(src, with_text=with_text)
     status = broadcast_if_small(status_lookup(src))
     reward = broadcast_if_small(reward_lookup(src))
     df = cur.join(status, cur.user_referral_status_id == status.status_lookup_id, "left").drop("status_lookup_id")

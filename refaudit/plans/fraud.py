@@ -28,7 +28,7 @@ def self_referrals(src: Sources) -> DataFrame:
     The phone check joins on (referrer, phone key), so a referrer with many referrals
     spreads over as many join keys as it has distinct referee phones.
     """
-    cur = current_referral_rows(src).where(F.col("referrer_id").isNotNull())
+    cur = current_referral_rows(src, with_text=True).where(F.col("referrer_id").isNotNull())
     cur = cur.select("referral_id", "referrer_id", "referee_id", phone_key("referee_phone").alias("pk"))
     phones = (
         src["user_logs"]
@@ -46,7 +46,7 @@ def self_referrals(src: Sources) -> DataFrame:
 
 @job
 def shared_phone_referees(src: Sources) -> DataFrame:
-    cur = current_referral_rows(src).select(phone_key("referee_phone").alias("phone"), "referee_id", "referrer_id")
+    cur = current_referral_rows(src, with_text=True).select(phone_key("referee_phone").alias("phone"), "referee_id", "referrer_id")
     agg = cur.where(F.col("phone").isNotNull()).groupBy("phone").agg(
         F.count_distinct("referee_id").alias("referees"),
         _count().alias("referrals"),
@@ -123,7 +123,7 @@ def referrer_anomaly_scores(src: Sources) -> DataFrame:
     quantile sketch, so the statistics are a handful of numbers) and the score is the
     mean of the positive z-scores. Higher means more unusual.
     """
-    cur = current_referral_rows(src).where(F.col("referrer_id").isNotNull())
+    cur = current_referral_rows(src, with_text=True).where(F.col("referrer_id").isNotNull())
     rewards = src["referral_rewards"].select(F.col("id").alias("rid"), parse_number("reward_value").alias("reward_value"))
     rewards = broadcast_if_small(rewards)
     cur = cur.join(rewards, cur.referral_reward_id == rewards.rid, "left")

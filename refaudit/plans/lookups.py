@@ -90,7 +90,7 @@ def local_transaction_times(src: Sources) -> DataFrame:
 @job
 def referral_current_state(src: Sources) -> DataFrame:
     """One current row per referral (latest ``updated_at``, then the documented ties)."""
-    return current_referral_rows(src)
+    return current_referral_rows(src, with_text=True)
 
 
 @job

@@ -61,7 +61,7 @@ _TEXT_DEFAULTS = [
 
 def report_rows(src: Sources) -> DataFrame:
     """One verdict row per current referral, in report columns, ``report_tier`` kept."""
-    best = best_row_per_referral(classified_rows(src))
+    best = best_row_per_referral(classified_rows(src, with_text=True))
     best = display_columns(best)
     # Every current referral is one distinct referral id, so the ids need only that column.
     ids = dense_sequence_ids(src["user_referrals"], "referral_id", "referral_details_id")
@@ -154,7 +154,7 @@ def data_dictionary(spark, schema: StructType) -> DataFrame:
 @job
 def referral_enrichment(src: Sources) -> DataFrame:
     """One wide, cleaned row per (current referral, distinct payment row)."""
-    rows = display_columns(referral_payment_rows(referral_details(src), src))
+    rows = display_columns(referral_payment_rows(referral_details(src, with_text=True), src))
     return rows.select(
         "referral_id",
         "referral_at",

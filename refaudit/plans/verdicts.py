@@ -43,9 +43,12 @@ from refaudit.sources.tables import Sources, job
 LISTING_COLUMNS = ["referral_id", "referrer_id", "referral_status", "reward_value"]
 
 
-def classified_rows(src: Sources) -> DataFrame:
-    """Every (current referral, distinct payment row) pair with its verdict and reason."""
-    return classify(referral_payment_rows(referral_details(src), src))
+def classified_rows(src: Sources, with_text: bool = False) -> DataFrame:
+    """Every (current referral, distinct payment row) pair with its verdict and reason.
+
+    ``with_text`` keeps the referee's free-text name and phone for display.
+    """
+    return classify(referral_payment_rows(referral_details(src, with_text=with_text), src))
 
 
 def _lean_details(src: Sources, with_payments: bool) -> DataFrame:

@@ -68,9 +68,8 @@ class Sources:
 
 def typed_referrals(raw: DataFrame) -> DataFrame:
     """Referral rows with ``referral_at``/``updated_at`` as instants; other columns as stored."""
-    return raw.withColumns(
-        {"referral_at": parse_instant("referral_at"), "updated_at": parse_instant("updated_at")}
-    )
+    times = [c for c in ("referral_at", "updated_at") if c in raw.columns]
+    return raw.withColumns({c: parse_instant(c) for c in times})
 
 
 def typed_referral_logs(raw: DataFrame) -> DataFrame:
