@@ -47,15 +47,9 @@ def running_sum(
     )
     x = x.withColumn("_local", F.sum("_val").over(local_w))
     totals = x.groupBy("_pid", *group_cols).agg(F.sum("_val").alias("_part_total"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_part_total").over(
-                Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_part_total")
+    # One row per (partition, group): a small table, whatever the data size.
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part_total").over(before), F.lit(0))).drop("_part_total")
     offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in ["_pid", *group_cols]], "_offset")
     cond = F.col("_pid") == F.col("_o__pid")
     for c in group_cols:

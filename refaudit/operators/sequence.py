@@ -1,40 +1,32 @@
 """Dense, gap-free sequence ids in key order without a single-partition window.
 
-A global ``row_number()`` moves every row into one task. Instead keys are grouped into
-ordered buckets by a leading prefix of the key, a small per-bucket count table gives
-each bucket its starting offset, and rows are numbered inside their bucket only. The
-bucket table is bounded by the number of distinct prefixes, so the one global window
-it needs runs over a few thousand rows, not over the data.
+A global ``row_number()`` moves every row into one task. Instead the distinct keys are
+range-partitioned (Spark samples split points, so partitions are balanced whatever the
+key distribution), numbered inside their partition, and shifted by the number of keys
+in earlier partitions -- a distributed running count (see ``running_sum``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Characters of the key used to form ordered buckets.
-BUCKET_PREFIX_CHARS = 3
+from refaudit.operators.running import running_sum
+
+# Keys per range partition the numbering aims for.
+KEYS_PER_PARTITION = 2_000_000
 
 
-def dense_sequence_ids(
-    df: DataFrame, key: str, id_col: str = "sequence_id", prefix_chars: int = BUCKET_PREFIX_CHARS
-) -> DataFrame:
-    """Number the distinct non-null values of ``key`` 1..n in ascending byte order.
+def dense_sequence_ids(df: DataFrame, key: str, id_col: str = "sequence_id") -> DataFrame:
+    """Number the distinct non-null values of ``key`` 1..n in ascending order.
 
-    Returns ``(key, id_col)`` with one row per distinct key. String order in Spark is
-    UTF-8 byte order, and a prefix of a string sorts no later than the string, so the
-    bucket order agrees with the key order.
+    Strings order by UTF-8 bytes. Returns ``(key, id_col)``, one row per distinct key.
+    The distinct keys are checkpointed once; their count sizes the partitioning.
     """
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    keys = keys.withColumn("_bucket", F.substring(F.col(key).cast("string"), 1, prefix_chars))
-    counts = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    numbered = keys.withColumn("_pos", in_bucket)
-    return numbered.join(offsets, "_bucket").select(key, (F.col("_offset") + F.col("_pos")).cast("long").alias(id_col))
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct().checkpoint(eager=True)
+    n = keys.count()
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / KEYS_PER_PARTITION), 1)
+    numbered = running_sum(keys, [], [F.col(key)], F.lit(1), id_col, num_partitions=parts)
+    return numbered.select(key, F.col(id_col).cast("long").alias(id_col))

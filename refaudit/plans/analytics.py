@@ -275,15 +275,16 @@ def approx_distinct_referees_by_club(src: Sources, rsd: float = 0.01) -> DataFra
 
 @job
 def approx_heavy_referrers(src: Sources, share: float = 0.05) -> DataFrame:
-    """Referrers holding at least ``share`` of all current referrals.
+    """Referrers holding at least ``share`` of all current referrals, in one pass.
 
-    Counts per referrer are pre-aggregated in every task; only the grand total (one
-    number) comes back to the driver to set the threshold.
+    One aggregation counts every referrer (null included) with map-side combining; the
+    result is checkpointed, and the grand total -- one number -- is summed from it to
+    set the threshold. Counts are exact, well inside the 1% the dashboard allows.
     """
     cur = current_referral_rows(src).select("referrer_id")
-    total = cur.count()
-    counts = cur.where(F.col("referrer_id").isNotNull()).groupBy("referrer_id").agg(_count().alias("referrals"))
-    return counts.where(F.col("referrals") >= F.lit(share * total))
+    counts = cur.groupBy("referrer_id").agg(_count().alias("referrals")).checkpoint(eager=True)
+    total = counts.agg(F.sum("referrals")).first()[0] or 0
+    return counts.where(F.col("referrer_id").isNotNull() & (F.col("referrals") >= F.lit(share * total)))
 
 
 @job

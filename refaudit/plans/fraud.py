@@ -152,7 +152,7 @@ def referrer_anomaly_scores(src: Sources) -> DataFrame:
             "max_daily_referrals": F.coalesce(F.col("max_daily_referrals"), F.lit(0)).cast("double"),
             "referrals": F.col("referrals").cast("double"),
         }
-    )
+    ).checkpoint(eager=True)
     stats = feats.agg(
         *[F.percentile_approx(c, 0.5, 10_000).alias(f"med_{c}") for c in ANOMALY_FEATURES]
     ).first()

@@ -126,21 +126,21 @@ def quota_select(rows: DataFrame, quota: int | None = DEFAULT_QUOTA) -> DataFram
 @job
 def quota_selection(src: Sources, quota: int | None = DEFAULT_QUOTA) -> DataFrame:
     """The report's referrals with their tier, in report order."""
-    selected = quota_select(report_rows(src), quota)
+    selected = quota_select(report_rows(src).checkpoint(eager=True), quota)
     return selected.select("report_tier", *[name for name, _ in REPORT_COLUMNS])
 
 
 @job
 def audit_report(src: Sources, quota: int | None = DEFAULT_QUOTA) -> DataFrame:
     """The prioritised report in its 24 documented columns."""
-    selected = quota_select(report_rows(src), quota)
+    selected = quota_select(report_rows(src).checkpoint(eager=True), quota)
     return selected.select(*[name for name, _ in REPORT_COLUMNS])
 
 
 @job
 def unreported_referrals(src: Sources, quota: int | None = DEFAULT_QUOTA) -> DataFrame:
     """Referrals left out of the quota report, with their verdict, for follow-up."""
-    rows = report_rows(src)
+    rows = report_rows(src).checkpoint(eager=True)
     chosen = quota_select(rows, quota).select("referral_id")
     return rows.join(chosen, "referral_id", "left_anti").select(*[name for name, _ in REPORT_COLUMNS])
 
