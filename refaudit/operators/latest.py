@@ -41,11 +41,13 @@ def current_referrals(refs: DataFrame) -> DataFrame:
     Late-arriving versions win only when their ``updated_at`` is later. Works on raw
     rows (``updated_at`` as ISO text) or typed rows; columns are returned unchanged.
     """
+    typed = dict(refs.dtypes).get("updated_at") == "timestamp"
+    updated = F.col("updated_at") if typed else parse_instant("updated_at")
     return latest_per_key(
         refs,
         ["referral_id"],
         [
-            parse_instant("updated_at").desc_nulls_last(),
+            updated.desc_nulls_last(),
             F.col("user_referral_status_id").desc_nulls_last(),
             F.col("transaction_id").isNotNull().desc(),
             F.col("referral_reward_id").isNotNull().desc(),

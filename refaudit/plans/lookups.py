@@ -29,6 +29,7 @@ from refaudit.plans.enrich import (
     status_lookup,
 )
 from refaudit.plans import sql_common as Q
+from refaudit.session import new_work_dir
 from refaudit.sources import tables as T
 from refaudit.sources.tables import Sources, job
 
@@ -87,10 +88,36 @@ def local_transaction_times(src: Sources) -> DataFrame:
 # --- current records -----------------------------------------------------------------
 
 
+def upsert_current_state(versions: DataFrame, target: str) -> DataFrame:
+    """Merge typed referral versions into the keyed target table at ``target``.
+
+    The target holds one row per ``referral_id``; a version replaces the stored row only
+    when it is newer under the current-version order, so rerunning on the same input
+    leaves the target unchanged. The merged rows are checkpointed before the target is
+    overwritten, so the write never reads the files it replaces.
+    """
+    spark = versions.sparkSession
+    try:
+        existing = spark.read.parquet(target).select(*versions.columns)
+        merged_input = existing.unionByName(versions)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        merged_input = versions
+    merged = current_referrals(merged_input).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 @job
-def referral_current_state(src: Sources) -> DataFrame:
-    """One current row per referral (latest ``updated_at``, then the documented ties)."""
-    return current_referral_rows(src, with_text=True)
+def referral_current_state(src: Sources, target: str | None = None) -> DataFrame:
+    """Upsert every referral version into a keyed current-state table and return it.
+
+    One row per referral: latest ``updated_at``, then larger status id, then a version
+    with a transaction id, then one with a reward id.
+    """
+    versions = T.typed_referrals(src["user_referrals"])
+    return upsert_current_state(versions, target or new_work_dir(src.spark, "referral-current-state"))
 
 
 @job
@@ -461,3 +488,18 @@ SELECT referral_id, pt.transaction_at,
                 AND date_trunc('month', {Q.wall_clock('pt.transaction_at', 'zone')})
                     = date_trunc('month', {Q.wall_clock('referral_ts', 'zone')}), false) AS same_month
 FROM zr JOIN pt ON zr.transaction_id = pt.transaction_id"""
+
+TITLE_CASE_NAMES_SQL = f"""
+SELECT id, {Q.title('name')} AS name, {Q.title('phone_number')} AS phone_number FROM user_logs"""
+
+REFERRER_PROFILES_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_USERS_CTE) + f"""
+SELECT referral_id, referrer_id, {Q.title('lu.name')} AS referrer_name,
+       {Q.title('lu.phone_number')} AS referrer_phone_number, trim(lu.homeclub) AS referrer_homeclub,
+       lu.timezone_homeclub AS referrer_timezone, lu.membership_expired_date AS referrer_expiry,
+       lu.is_deleted AS referrer_deleted
+FROM cur LEFT JOIN lu ON cur.referrer_id = lu.user_id"""
+
+REFERRAL_TRANSACTIONS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + f"""
+SELECT cur.referral_id, cur.transaction_id, p.transaction_status, {Q.instant('p.transaction_at')} AS transaction_at,
+       p.transaction_location, p.timezone_transaction, p.transaction_type
+FROM cur LEFT JOIN (SELECT DISTINCT * FROM paid_transactions) p ON cur.transaction_id = p.transaction_id"""

@@ -125,3 +125,12 @@ zr AS (
 def expiry_date(col: str) -> str:
     """SQL for a YYYY-MM-DD text column as a DATE when it is a real calendar date."""
     return f"(CASE WHEN regexp_full_match(trim({col}), '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast(trim({col}) AS DATE) END)"
+
+
+def title(col: str) -> str:
+    """SQL for run-based title case; null and results 'Nan' or 'None' become ''."""
+    t = (
+        f"array_to_string(list_transform(regexp_extract_all({col}, '(\\pL+|\\PL+)'), "
+        "lambda x: upper(x[1]) || lower(x[2:])), '')"
+    )
+    return f"(CASE WHEN {t} IS NULL OR {t} IN ('Nan', 'None') THEN '' ELSE {t} END)"

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from refaudit.functions.text import parse_flag, upper_trim
 from refaudit.functions.times import parse_instant
+from refaudit.plans import sql_common as Q
 from refaudit.session import new_work_dir
 from refaudit.sources.schemas import RAW_SCHEMAS
 from refaudit.sources.tables import Sources
@@ -286,3 +287,29 @@ def reason_counts_stream(
     target, checkpoint = _dirs(spark, "reason-counts", target, checkpoint)
     run_verdict_stream(spark, folder, target, checkpoint, max_files_per_trigger)
     return spark.read.parquet(os.path.join(target, "reason_counts")).drop("batch_id")
+
+
+# --- reference SQL (DuckDB) for the final state of each stream ---------------------------
+
+REFERRAL_STATE_STREAM_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + f"""
+SELECT referral_id, {Q.instant('updated_at')} AS updated_at, user_referral_status_id, referral_reward_id,
+       transaction_id, referrer_id
+FROM cur"""
+
+LATEST_LOG_STREAM_SQL = Q.with_ctes(Q.LATEST_LOGS_CTE) + f"""
+SELECT user_referral_id, id AS log_id, {Q.instant('created_at')} AS created_at,
+       {Q.flag('is_reward_granted')} AS granted
+FROM lg"""
+
+REFERRER_HOURLY_STREAM_SQL = f"""
+SELECT referrer_id, date_trunc('hour', {Q.instant('referral_at')}) AS hour_start,
+       count(DISTINCT referral_id) AS referrals
+FROM user_referrals
+WHERE referrer_id IS NOT NULL AND {Q.instant('referral_at')} IS NOT NULL GROUP BY ALL"""
+
+PAYMENT_MATCH_STREAM_SQL = f"""
+SELECT DISTINCT r.referral_id, r.transaction_id, {Q.instant('p.transaction_at')} AS transaction_at,
+       upper(trim(p.transaction_status)) AS status
+FROM user_referrals r JOIN paid_transactions p ON r.transaction_id = p.transaction_id
+WHERE {Q.instant('p.transaction_at')} >= {Q.instant('r.referral_at')}
+  AND {Q.instant('p.transaction_at')} <= {Q.instant('r.referral_at')} + INTERVAL 7 DAYS"""
