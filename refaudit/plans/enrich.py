@@ -152,19 +152,21 @@ def referral_details(
     src: Sources, with_log: bool = True, with_lead: bool = True, with_text: bool = False
 ) -> DataFrame:
     """One enriched row per current referral (no payment columns yet)."""
-    cur = current_referral_rows(src, with_text=with_text)
+    df = current_referral_rows(src, with_text=with_text)
+    if with_log:
+        # Deduplication left the referrals hash-partitioned by referral id, the log's key:
+        # joining the log first costs no shuffle of the referral side.
+        logs = log_lookup(src)
+        df = df.join(logs, df.referral_id == logs.log_referral_id, "left").drop("log_referral_id")
     status = broadcast_if_small(status_lookup(src))
     reward = broadcast_if_small(reward_lookup(src))
-    df = cur.join(status, cur.user_referral_status_id == status.status_lookup_id, "left").drop("status_lookup_id")
+    df = df.join(status, df.user_referral_status_id == status.status_lookup_id, "left").drop("status_lookup_id")
     df = df.join(reward, df.referral_reward_id == reward.reward_lookup_id, "left").drop("reward_lookup_id")
     df = left_join_spread_nulls(df, referrer_lookup(src), "referrer_id", "referrer_user_id")
     if with_lead:
         df = left_join_spread_nulls(df, lead_lookup(src), "referee_id", "lead_lookup_id").drop("lead_lookup_id")
     else:
         df = df.withColumns({"lead_source_category": F.lit(None).cast("string"), "lead_timezone": F.lit(None).cast("string")})
-    if with_log:
-        logs = log_lookup(src)
-        df = df.join(logs, df.referral_id == logs.log_referral_id, "left").drop("log_referral_id")
     df = df.withColumns(referral_zone_columns())
     local_at = to_wall_clock("referral_at", "referral_zone")
     expiry_midnight = F.col("referrer_expiry").cast("timestamp_ntz")
