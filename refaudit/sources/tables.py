@@ -11,32 +11,59 @@ from pyspark.sql.utils import AnalysisException
 
 from refaudit.functions.text import parse_flag, parse_number, strip_ws, upper_trim, whole_days
 from refaudit.functions.times import parse_instant, parse_iso_date
+from refaudit.operators.columns import conform
 from refaudit.sources.schemas import RAW_SCHEMAS, SOURCE_TABLES
 
 
-def source_path(folder: str, table: str, fmt: str = "parquet") -> str:
-    return os.path.join(folder, f"{table}.{fmt}")
+# Field texts that mean "missing" in CSV exports: the common spreadsheet and dataframe
+# missing-value tokens, matched exactly.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+# Other file names a source table may be exported under.
+FILE_NAME_ALTERNATIVES = {"lead_logs": ("lead_log",)}
+
+
+def _missing_path(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
+def read_csv_source(spark: SparkSession, path: str, table: str, keep_extra: bool = True) -> DataFrame:
+    """Read a headed CSV export of a source table.
+
+    Every field is read as text, missing-value tokens become null, and the table is
+    conformed to its declared schema by column name (absent columns become typed nulls,
+    unparseable numbers null). Extra columns the export carries are kept as text.
+    """
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False, nullValue=None)
+    nulled = raw.select(
+        *[F.when(F.col(f"`{c}`").isin(MISSING_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
+    )
+    schema = RAW_SCHEMAS[table]
+    return conform(nulled, [(f.name, f.dataType) for f in schema.fields], keep_extra=keep_extra)
 
 
 def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one source table with its declared schema (never inferred).
 
-    A missing table gives an empty DataFrame with the declared schema, so every
-    downstream join and projection keeps a stable shape.
+    Parquet (or another typed format) is read with the declared schema; CSV exports go
+    through :func:`read_csv_source`. A missing table gives an empty DataFrame with the
+    declared schema, so every downstream join and projection keeps a stable shape.
     """
     schema = RAW_SCHEMAS[table]
-    path = source_path(folder, table, fmt)
-    try:
-        reader = spark.read.schema(schema)
-        if fmt == "csv":
-            df = reader.csv(path, header=True, escape='"', multiLine=True)
-        else:
-            df = reader.format(fmt).load(path)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    for name in (table, *FILE_NAME_ALTERNATIVES.get(table, ())):
+        path = os.path.join(folder, f"{name}.{fmt}")
+        try:
+            if fmt == "csv":
+                return read_csv_source(spark, path, table, keep_extra=False)
+            df = spark.read.schema(schema).format(fmt).load(path)
+            return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        except AnalysisException as exc:
+            if not _missing_path(exc):
+                raise
+    return spark.createDataFrame([], schema)
 
 
 def load_catalog(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
