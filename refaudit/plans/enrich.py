@@ -193,8 +193,8 @@ def referral_payment_rows(details: DataFrame, src: Sources) -> DataFrame:
         & F.col("referral_at").isNotNull()
         & (F.col("transaction_at") >= F.col("referral_at"))
         & (
-            F.date_trunc("month", to_wall_clock("transaction_at", zone))
-            == F.date_trunc("month", to_wall_clock("referral_at", zone))
+            F.trunc(to_wall_clock("transaction_at", zone).cast("date"), "month")
+            == F.trunc(to_wall_clock("referral_at", zone).cast("date"), "month")
         )
     )
     return df.withColumn("same_month_after", F.coalesce(same_month, F.lit(False)))

@@ -3,11 +3,11 @@ and an unsupervised anomaly score per referrer."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refaudit.functions.text import parse_number, phone_key, upper_trim
-from refaudit.functions.times import parse_instant
+from refaudit.functions.times import to_wall_clock
 from refaudit.operators.joins import broadcast_if_small
 from refaudit.operators.running import running_sum
 from refaudit.plans.enrich import current_referral_rows
@@ -134,7 +134,7 @@ def referrer_anomaly_scores(src: Sources) -> DataFrame:
     pk = phone_key("referee_phone")
     phone_users = cur.where(pk.isNotNull()).groupBy(pk.alias("pk")).agg(F.count_distinct("referee_id").alias("pk_referees"))
     cur = cur.withColumn("pk", pk).join(phone_users, "pk", "left")
-    daily = cur.groupBy("referrer_id", F.to_date("referral_at").alias("d")).agg(_count().alias("n_day"))
+    daily = cur.groupBy("referrer_id", to_wall_clock("referral_at", F.lit("UTC")).cast("date").alias("d")).agg(_count().alias("n_day"))
     per_day = daily.groupBy("referrer_id").agg(
         F.count(F.lit(1)).alias("active_days"), F.max("n_day").alias("max_daily_referrals")
     )

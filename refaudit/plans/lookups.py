@@ -292,8 +292,8 @@ def same_month_payment(src: Sources) -> DataFrame:
     same = (
         (F.col("transaction_at") >= F.col("referral_at"))
         & (
-            F.date_trunc("month", to_wall_clock("transaction_at", zone))
-            == F.date_trunc("month", to_wall_clock("referral_at", zone))
+            F.trunc(to_wall_clock("transaction_at", zone).cast("date"), "month")
+            == F.trunc(to_wall_clock("referral_at", zone).cast("date"), "month")
         )
     )
     return j.select("referral_id", "transaction_at", F.coalesce(same, F.lit(False)).alias("same_month"))

@@ -41,12 +41,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured ``spark.checkpoint.dir``; only when none is set (local runs,
-    tests) create a private folder for it."""
+    """The shared folder for checkpoints and written intermediates.
+
+    Uses the session's checkpoint folder or ``spark.checkpoint.dir``. Only a local
+    session without one (tests, a laptop) gets a private temporary folder; on a cluster a
+    machine-local folder would be lost with its executor, so a clear error asks for the
+    setting instead.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    d = checkpoint_dir(spark) or tempfile.mkdtemp(prefix="refaudit-ckpt-")
+    d = checkpoint_dir(spark)
+    if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        d = tempfile.mkdtemp(prefix="refaudit-ckpt-")
     spark.sparkContext.setCheckpointDir(d)
     return spark.sparkContext.getCheckpointDir() or d
 

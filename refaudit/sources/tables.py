@@ -156,9 +156,13 @@ def job(fn):
 
     @functools.wraps(fn)
     def run(first, *args, **kwargs):
+        from refaudit.session import ensure_checkpoint_dir
+
         if isinstance(first, SparkSession):
+            ensure_checkpoint_dir(first)
             folder, *rest = args
             return fn(Sources(first, folder), *rest, **kwargs)
+        ensure_checkpoint_dir(first.spark)
         return fn(first, *args, **kwargs)
 
     return run

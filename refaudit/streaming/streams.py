@@ -175,9 +175,9 @@ def latest_log_stream(
 
 def hourly_counts(versions: DataFrame, watermark: str | None = None) -> DataFrame:
     """Distinct referrals per (referrer, UTC hour), every version's (referrer, hour) counted."""
-    v = versions.select(
-        "referrer_id", "referral_id", F.date_trunc("hour", parse_instant("referral_at")).alias("hour_start")
-    ).where(F.col("referrer_id").isNotNull() & F.col("hour_start").isNotNull())
+    hour_micros = F.lit(3_600_000_000)
+    start = F.timestamp_micros(F.floor(F.unix_micros(parse_instant("referral_at")) / hour_micros) * hour_micros)
+    v = versions.select("referrer_id", "referral_id", start.alias("hour_start")).where(F.col("referrer_id").isNotNull() & F.col("hour_start").isNotNull())
     if watermark:
         v = v.withWatermark("hour_start", watermark)
     distinct = v.dropDuplicates(["referrer_id", "hour_start", "referral_id"])
