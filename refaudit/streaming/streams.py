@@ -2,9 +2,12 @@
 
 Every job reads its source folder as a file stream with the declared schema, keeps its
 state in Spark's checkpointed state store, and writes each micro-batch to a target
-table with ``foreachBatch``. Writes are keyed by the batch id (or overwrite a snapshot
-computed only from checkpointed state), so a batch replayed after a failure rewrites
-the same output: a restart resumes without loss or double counting.
+table with ``foreachBatch``. Writes are keyed by the batch id, so a batch replayed after
+a failure rewrites the same output: a restart resumes without loss or double counting.
+
+Targets are change logs: every micro-batch appends the current rows of the keys it
+changed under its own ``batch_id`` partition (update output mode), and readers take the
+newest row per key. A batch costs its own size, never the size of the whole state.
 
 No watermark is set by default: late rows must still count, so state is kept for every
 key. Pass ``watermark`` to bound state when a lateness limit is acceptable.
@@ -24,6 +27,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from refaudit.functions.text import parse_flag, upper_trim
 from refaudit.functions.times import parse_instant
+from refaudit.operators.latest import latest_per_key
 from refaudit.plans import sql_common as Q
 from refaudit.session import new_work_dir
 from refaudit.sources.schemas import RAW_SCHEMAS
@@ -71,22 +75,40 @@ def _dirs(spark: SparkSession, name: str, target: str | None, checkpoint: str |
     return target or os.path.join(base, "target"), checkpoint or os.path.join(base, "checkpoint")
 
 
-def _snapshot_sink(target: str) -> Callable[[DataFrame, int], None]:
-    """Replace the target with the complete current state emitted by the batch."""
+def _changes_sink(target: str) -> Callable[[DataFrame, int], None]:
+    """Append the batch's rows under ``batch_id=<epoch>``.
+
+    A batch replayed after a failure overwrites only its own partition, and nothing is
+    ever deleted, so the target survives a crash at any point.
+    """
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={epoch}"))
 
     return sink
 
 
-def _batch_partition_sink(target: str) -> Callable[[DataFrame, int], None]:
-    """Write each batch's new rows under ``batch_id=<epoch>``; a replay rewrites it."""
+def read_changes(spark: SparkSession, target: str, schema) -> DataFrame:
+    """All rows appended to a change log, with their ``batch_id``; empty when none yet."""
+    try:
+        return spark.read.parquet(target)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+        raise
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={epoch}"))
 
-    return sink
+def read_current(spark: SparkSession, target: str, keys: list[str], schema, before_batch: int | None = None) -> DataFrame:
+    """The current row per key of a change log: the row from the newest batch.
+
+    Each batch writes the full current row of every key it changed, so the newest row is
+    the current one (merge on read). ``before_batch`` reads the state as it was before a
+    batch, which makes replaying that batch idempotent.
+    """
+    changes = read_changes(spark, target, schema)
+    if before_batch is not None:
+        changes = changes.where(F.col("batch_id") < before_batch)
+    return latest_per_key(changes, keys, [F.col("batch_id").desc()]).drop("batch_id")
 
 
 # --- current referral state --------------------------------------------------------------
@@ -114,21 +136,19 @@ def current_state_aggregate(versions: DataFrame) -> DataFrame:
     return agg.select("referral_id", *[F.col(f"v.{c}").alias(c) for c in raw_cols])
 
 
-def run_referral_state_stream(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> None:
-    versions = read_stream(spark, folder, "user_referrals", max_files_per_trigger)
-    _run(current_state_aggregate(versions), "complete", _snapshot_sink(target), checkpoint)
-
-
 def referral_state_stream(
     spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Current row per referral kept from a stream of referral versions."""
+    """Current row per referral kept from a stream of referral versions.
+
+    The state store holds the current version per referral; each batch appends only the
+    referrals it changed (update mode), so a batch costs its own size, not the table's.
+    """
     target, checkpoint = _dirs(spark, "referral-state", target, checkpoint)
-    run_referral_state_stream(spark, folder, target, checkpoint, max_files_per_trigger)
-    state = spark.read.parquet(target)
+    query = current_state_aggregate(read_stream(spark, folder, "user_referrals", max_files_per_trigger))
+    _run(query, "update", _changes_sink(target), checkpoint)
+    state = read_current(spark, target, ["referral_id"], query.schema)
     return state.select(
         "referral_id",
         parse_instant("updated_at").alias("updated_at"),
@@ -165,9 +185,9 @@ def latest_log_stream(
 ) -> DataFrame:
     """Latest log row per referral, kept current as log rows stream in."""
     target, checkpoint = _dirs(spark, "latest-log", target, checkpoint)
-    logs = read_stream(spark, folder, "user_referral_logs", max_files_per_trigger)
-    _run(latest_log_aggregate(logs), "complete", _snapshot_sink(target), checkpoint)
-    return spark.read.parquet(target)
+    query = latest_log_aggregate(read_stream(spark, folder, "user_referral_logs", max_files_per_trigger))
+    _run(query, "update", _changes_sink(target), checkpoint)
+    return read_current(spark, target, ["user_referral_id"], query.schema)
 
 
 # --- referrals per referrer and hour -------------------------------------------------------
@@ -177,7 +197,9 @@ def hourly_counts(versions: DataFrame, watermark: str | None = None) -> DataFram
     """Distinct referrals per (referrer, UTC hour), every version's (referrer, hour) counted."""
     hour_micros = F.lit(3_600_000_000)
     start = F.timestamp_micros(F.floor(F.unix_micros(parse_instant("referral_at")) / hour_micros) * hour_micros)
-    v = versions.select("referrer_id", "referral_id", start.alias("hour_start")).where(F.col("referrer_id").isNotNull() & F.col("hour_start").isNotNull())
+    v = versions.select("referrer_id", "referral_id", start.alias("hour_start")).where(
+        F.col("referrer_id").isNotNull() & F.col("hour_start").isNotNull()
+    )
     if watermark:
         v = v.withWatermark("hour_start", watermark)
     distinct = v.dropDuplicates(["referrer_id", "hour_start", "referral_id"])
@@ -188,10 +210,11 @@ def referrer_hourly_stream(
     spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, watermark: str | None = None,
 ) -> DataFrame:
+    """Referrals per referrer and hour; each batch appends the counts it changed."""
     target, checkpoint = _dirs(spark, "referrer-hourly", target, checkpoint)
-    versions = read_stream(spark, folder, "user_referrals", max_files_per_trigger)
-    _run(hourly_counts(versions, watermark), "complete", _snapshot_sink(target), checkpoint)
-    return spark.read.parquet(target)
+    query = hourly_counts(read_stream(spark, folder, "user_referrals", max_files_per_trigger), watermark)
+    _run(query, "update", _changes_sink(target), checkpoint)
+    return read_current(spark, target, ["referrer_id", "hour_start"], query.schema)
 
 
 # --- referral and payment matching -------------------------------------------------------
@@ -221,43 +244,85 @@ def payment_match_stream(
     spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Referral-payment pairs found as both tables stream in (no watermark: late rows match)."""
     target, checkpoint = _dirs(spark, "payment-match", target, checkpoint)
     refs = read_stream(spark, folder, "user_referrals", max_files_per_trigger)
     pays = read_stream(spark, folder, "paid_transactions", max_files_per_trigger)
-    _run(payment_matches(refs, pays), "append", _batch_partition_sink(target), checkpoint)
-    found = spark.read.parquet(target) if _has_output(spark, target) else None
-    if found is None:
-        return spark.createDataFrame([], "referral_id string, transaction_id string, transaction_at timestamp, status string")
+    query = payment_matches(refs, pays)
+    _run(query, "append", _changes_sink(target), checkpoint)
+    found = read_changes(spark, target, query.schema)
     return found.select("referral_id", "transaction_id", "transaction_at", "status").distinct()
 
 
-def _has_output(spark: SparkSession, path: str) -> bool:
+# --- verdicts recomputed when referrals, logs or payments change -----------------------------
+
+_TOUCH_SCHEMA = "kind string, referral_id string, transaction_id string"
+
+
+def source_exists(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether a source table is present (checked through Spark, on any file system)."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema(RAW_SCHEMAS[table]).parquet(os.path.join(folder, f"{table}.parquet")).schema
         return True
-    except Exception:
-        return False
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
 
 
-# --- verdicts recomputed from the streamed referral state -------------------------------------
+def _touches(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    """One stream of changes: referral versions, log rows and payment rows (tables that
+    are absent contribute nothing)."""
+    refs = read_stream(spark, folder, "user_referrals", max_files_per_trigger)
+    raw_cols = RAW_SCHEMAS["user_referrals"].fieldNames()
+    versions = refs.select(
+        F.lit("referral").alias("kind"), F.to_json(F.struct(*[F.col(c) for c in raw_cols])).alias("payload"),
+        F.col("referral_id"), F.col("transaction_id"),
+    )
+    out = versions
+    if source_exists(spark, folder, "user_referral_logs"):
+        out = out.unionByName(read_stream(spark, folder, "user_referral_logs", max_files_per_trigger).select(
+            F.lit("log").alias("kind"), F.lit(None).cast("string").alias("payload"),
+            F.col("user_referral_id").alias("referral_id"), F.lit(None).cast("string").alias("transaction_id"),
+        ))
+    if source_exists(spark, folder, "paid_transactions"):
+        out = out.unionByName(read_stream(spark, folder, "paid_transactions", max_files_per_trigger).select(
+            F.lit("payment").alias("kind"), F.lit(None).cast("string").alias("payload"),
+            F.lit(None).cast("string").alias("referral_id"), F.col("transaction_id"),
+        ))
+    return out
 
 
 def _verdict_sink(folder: str, target: str) -> Callable[[DataFrame, int], None]:
-    """Judge the complete current referral state of the batch against the latest payments,
-    logs, members and leads, and replace the verdict table and its reason counts."""
+    """Per batch: merge the new referral versions into the referral state, find every
+    referral the batch touches (its versions, logs, or payments of its transaction), and
+    append fresh verdicts for exactly those referrals."""
+    from refaudit.operators.latest import current_referrals
     from refaudit.plans.verdicts import referral_verdicts
 
-    def sink(state: DataFrame, epoch: int) -> None:
-        spark = state.sparkSession
-        src = Sources(spark, folder).with_table("user_referrals", state)
-        verdicts = referral_verdicts(src).checkpoint(eager=True)
-        verdicts.write.mode("overwrite").parquet(os.path.join(target, "verdicts"))
-        counts = verdicts.groupBy("is_business_logic_valid", "business_logic_reason").agg(
-            F.count(F.lit(1)).alias("referrals")
-        )
-        counts.withColumn("batch_id", F.lit(epoch)).write.mode("overwrite").parquet(
-            os.path.join(target, "reason_counts")
-        )
+    schema = RAW_SCHEMAS["user_referrals"]
+    state_dir, verdict_dir = os.path.join(target, "state"), os.path.join(target, "verdicts")
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.checkpoint(eager=True)
+        versions = batch.where(F.col("kind") == "referral").select(
+            F.from_json("payload", schema).alias("r")
+        ).select("r.*")
+        before = read_current(spark, state_dir, ["referral_id"], schema, before_batch=epoch)
+        touched_state = before.join(versions.select("referral_id").distinct(), "referral_id", "left_semi")
+        merged = current_referrals(touched_state.unionByName(versions))
+        merged.write.mode("overwrite").parquet(os.path.join(state_dir, f"batch_id={epoch}"))
+
+        state = read_current(spark, state_dir, ["referral_id"], schema)
+        by_id = batch.where(F.col("referral_id").isNotNull()).select("referral_id")
+        by_tx = state.join(
+            batch.where(F.col("kind") == "payment").select("transaction_id").distinct(), "transaction_id", "left_semi"
+        ).select("referral_id")
+        touched = by_id.unionByName(by_tx).distinct()
+        changed = state.join(touched, "referral_id", "left_semi")
+        verdicts = referral_verdicts(Sources(spark, folder).with_table("user_referrals", changed))
+        verdicts.write.mode("overwrite").parquet(os.path.join(verdict_dir, f"batch_id={epoch}"))
 
     return sink
 
@@ -265,28 +330,34 @@ def _verdict_sink(folder: str, target: str) -> Callable[[DataFrame, int], None]:
 def run_verdict_stream(
     spark: SparkSession, folder: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    versions = read_stream(spark, folder, "user_referrals", max_files_per_trigger)
-    _run(current_state_aggregate(versions), "complete", _verdict_sink(folder, target), checkpoint)
+    _run(_touches(spark, folder, max_files_per_trigger), "append", _verdict_sink(folder, target), checkpoint)
+
+
+VERDICT_SCHEMA = (
+    "referral_id string, referrer_id string, transaction_id string, referral_status string, reward_value double, "
+    "is_business_logic_valid boolean, business_logic_reason string"
+)
 
 
 def verdict_upsert(
     spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Verdict table keyed by referral, recomputed as referral versions arrive."""
+    """Verdict table keyed by referral, recomputed for the referrals each change touches."""
     target, checkpoint = _dirs(spark, "verdicts", target, checkpoint)
     run_verdict_stream(spark, folder, target, checkpoint, max_files_per_trigger)
-    return spark.read.parquet(os.path.join(target, "verdicts"))
+    return read_current(spark, os.path.join(target, "verdicts"), ["referral_id"], VERDICT_SCHEMA)
 
 
 def reason_counts_stream(
     spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Running referrals per verdict reason as referral versions stream in."""
-    target, checkpoint = _dirs(spark, "reason-counts", target, checkpoint)
-    run_verdict_stream(spark, folder, target, checkpoint, max_files_per_trigger)
-    return spark.read.parquet(os.path.join(target, "reason_counts")).drop("batch_id")
+    """Running referrals per verdict reason as referral versions, logs and payments stream in."""
+    verdicts = verdict_upsert(spark, folder, target, checkpoint, max_files_per_trigger)
+    return verdicts.groupBy("is_business_logic_valid", "business_logic_reason").agg(
+        F.count(F.lit(1)).alias("referrals")
+    )
 
 
 # --- reference SQL (DuckDB) for the final state of each stream ---------------------------

@@ -90,3 +90,24 @@ def test_verdict_stream_equals_batch(spark, data_root, tmp_path):
     want = verdicts.reason_counts(spark, folder)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.agg(F.sum("referrals")).first()[0] == lookups.referral_current_state(spark, folder).count()
+
+
+def test_verdicts_follow_late_payments(spark, tmp_path):
+    folder = str(tmp_path / "src")
+    write_tables(spark, folder, {
+        "user_referral_statuses": [(1, "Menunggu", "2023-10-30T09:00:00Z"), (2, "Berhasil", "2023-10-30T09:00:00Z")],
+        "referral_rewards": [(5, "none", "2023-10-30T09:00:00Z", 2)],
+        "user_referrals": [_ref("a", "2024-03-01T10:05:00Z", 2, "2024-03-02T00:00:00Z", tx="ta", reward=5),
+                           _ref("b", "2024-03-01T10:05:00Z", 1, "2024-03-02T00:00:00Z")],
+        "paid_transactions": [("zz", "PAID", "2024-03-01T10:00:00Z", "X", None, "NEW")],
+    })
+    dirs = dict(target=str(tmp_path / "v"), checkpoint=str(tmp_path / "v_ck"))
+    first = {r.referral_id: r.business_logic_reason for r in streams.verdict_upsert(spark, folder, **dirs).collect()}
+    assert first == {"a": "invalid_cond_4_berhasil_but_no_reward", "b": "valid_cond_2_pending_or_failed_no_reward"}
+
+    late_payment = [("ta", "PAID", "2024-03-01T11:00:00Z", "X", None, "NEW")]
+    spark.createDataFrame(late_payment, RAW_SCHEMAS["paid_transactions"]).write.mode("append").parquet(
+        os.path.join(folder, "paid_transactions.parquet")
+    )
+    second = {r.referral_id: r.business_logic_reason for r in streams.verdict_upsert(spark, folder, **dirs).collect()}
+    assert second == {"a": "invalid_cond_3_no_reward_but_paid_transaction", "b": "valid_cond_2_pending_or_failed_no_reward"}
