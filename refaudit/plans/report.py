@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from refaudit.functions.text import parse_flag, strip_ws
+from refaudit.operators.joins import left_join_spread_nulls
+from refaudit.operators.latest import latest_user_rows
 from refaudit.operators.sequence import dense_sequence_ids
-from refaudit.plans.enrich import display_columns, referral_details, referral_payment_rows
+from refaudit.plans.enrich import display_columns
 from refaudit.plans.quality import read_csv, source_profile, write_csv, write_profile_csv
 from refaudit.plans.verdicts import best_row_per_referral, classified_rows
 from refaudit.session import new_work_dir
@@ -151,18 +154,37 @@ def data_dictionary(spark, schema: StructType) -> DataFrame:
     return spark.createDataFrame(rows, "column string, description string, data_type string")
 
 
+def referee_member_lookup(src: Sources) -> DataFrame:
+    """The referee's current member record, when the referee is an existing member."""
+    u = latest_user_rows(src["user_logs"])
+    return u.select(
+        F.col("user_id").alias("referee_user_id"),
+        F.col("name").alias("referee_member_name"),
+        F.col("phone_number").alias("referee_member_phone"),
+        strip_ws("homeclub").alias("referee_homeclub"),
+        parse_flag("is_deleted").alias("referee_member_deleted"),
+    )
+
+
 @job
 def referral_enrichment(src: Sources) -> DataFrame:
-    """One wide, cleaned row per (current referral, distinct payment row)."""
-    rows = display_columns(referral_payment_rows(referral_details(src, with_text=True), src))
+    """One wide, cleaned row per current referral.
+
+    Status, reward, latest log, referrer, referee (member record and lead) and the
+    payment row the verdict rests on (earned first, then the latest payment), with the
+    source category, the chosen zone and local times, and the verdict itself.
+    """
+    best = best_row_per_referral(classified_rows(src, with_text=True))
+    rows = display_columns(left_join_spread_nulls(best, referee_member_lookup(src), "referee_id", "referee_user_id"))
     return rows.select(
         "referral_id",
         "referral_at",
         "referral_at_local",
         "referral_source",
-        "referral_source_category",
+        F.coalesce(F.col("referral_source_category"), F.lit("Unknown")).alias("referral_source_category"),
         "referral_zone",
         "zone_origin",
+        "zone_valid",
         "referrer_id",
         "referrer_name",
         "referrer_phone_number",
@@ -174,6 +196,10 @@ def referral_enrichment(src: Sources) -> DataFrame:
         "referee_id",
         F.col("referee_name_display").alias("referee_name"),
         F.col("referee_phone_display").alias("referee_phone"),
+        "referee_member_name",
+        "referee_member_phone",
+        "referee_homeclub",
+        "referee_member_deleted",
         "lead_source_category",
         "lead_timezone",
         "user_referral_status_id",
@@ -194,6 +220,9 @@ def referral_enrichment(src: Sources) -> DataFrame:
         "transaction_type",
         "same_month_after",
         "updated_at",
+        "updated_at_local",
+        "is_business_logic_valid",
+        "business_logic_reason",
     )
 
 
