@@ -134,7 +134,11 @@ def referrer_anomaly_scores(src: Sources) -> DataFrame:
     pk = phone_key("referee_phone")
     phone_users = cur.where(pk.isNotNull()).groupBy(pk.alias("pk")).agg(F.count_distinct("referee_id").alias("pk_referees"))
     cur = cur.withColumn("pk", pk).join(phone_users, "pk", "left")
-    daily = cur.groupBy("referrer_id", to_wall_clock("referral_at", F.lit("UTC")).cast("date").alias("d")).agg(_count().alias("n_day"))
+    daily = (
+        cur.where(F.col("referral_at").isNotNull())
+        .groupBy("referrer_id", to_wall_clock("referral_at", F.lit("UTC")).cast("date").alias("d"))
+        .agg(_count().alias("n_day"))
+    )
     per_day = daily.groupBy("referrer_id").agg(
         F.count(F.lit(1)).alias("active_days"), F.max("n_day").alias("max_daily_referrals")
     )
