@@ -63,3 +63,25 @@ def test_quota_report_and_unreported_partition_the_referrals(spark, sf001):
     tier1 = sum(r["count"] for r in tiers if r.report_tier == 1)
     assert len(chosen) == max(tier1, min(report.DEFAULT_QUOTA, len(total)))
     assert len(chosen) == len({r.referral_details_id for r in report.quota_selection(spark, sf001).collect()})
+
+
+def test_velocity_window_edges(spark, tmp_path):
+    import datetime as dt
+
+    from refaudit.plans import fraud
+
+    base = dt.datetime(2024, 5, 1, 8, 0, 0)
+    times = [base + dt.timedelta(minutes=30 * i) for i in range(25)]  # 25 referrals in 12 hours
+    times += [base + dt.timedelta(hours=24)]                           # exactly 24 h after the first: inside
+    times += [base + dt.timedelta(hours=24, seconds=1)] * 2            # two at the same instant, outside
+    times += [base + dt.timedelta(days=3)]
+    rows = [(f"r{i}", t.strftime("%Y-%m-%dT%H:%M:%SZ"), None, None, None, None, None, "hot", None,
+             "2024-06-01T00:00:00Z", 1) for i, t in enumerate(times)]
+    rows += [("q1", "2024-05-01T08:00:00Z", None, None, None, None, None, "quiet", None, "2024-06-01T00:00:00Z", 1)]
+    folder = write_tables(spark, str(tmp_path / "v"), {"user_referrals": rows})
+    got = {r.referrer_id: (r.max_24h, r.window_start) for r in fraud.referrer_velocity(spark, folder).collect()}
+    ts = sorted(times)
+    best = max((sum(1 for u in ts if t <= u <= t + dt.timedelta(hours=24)), -i) for i, t in enumerate(ts))
+    assert got == {"hot": (best[0], ts[-best[1]])}
+    # The span starting 30 minutes in holds referrals 2-25, the one at +24 h and the pair at +24 h 1 s.
+    assert best[0] == 27
