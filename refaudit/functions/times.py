@@ -25,6 +25,9 @@ ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 DEFAULT_ZONE = "Asia/Jakarta"
 
+# Start of the epoch as zone-less text, the origin wall-clock times are laid on.
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -66,11 +69,16 @@ def to_wall_clock(ts: Column | str, zone: Column | str) -> Column:
     """Instant to TIMESTAMP_NTZ wall-clock time in a per-row zone.
 
     An invalid or null zone leaves the time on the UTC wall clock; a null time stays null.
-    ``convert_timezone`` raises on unknown zones, so the zone is checked first.
+    The zone's offset is applied to the instant's epoch microseconds
+    (``from_utc_timestamp``) and the result is laid on a zone-less epoch, so no step
+    goes through the session time zone (which would be ambiguous in its own
+    daylight-saving fall-back hour). Unknown zones would raise, so they are checked first.
     """
     z = _col(zone)
     safe_zone = F.when(is_valid_zone(z), z).otherwise(F.lit("UTC"))
-    return F.convert_timezone(F.current_timezone(), safe_zone, _col(ts).cast("timestamp"))
+    shifted = F.unix_micros(F.from_utc_timestamp(_col(ts).cast("timestamp"), safe_zone))
+    seconds = shifted.cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
