@@ -301,6 +301,32 @@ def audit_sample_by_status(src: Sources, fraction: float = 0.01, seed: int = 202
 
 
 
+@job
+def referrer_month_cohorts(src: Sources) -> DataFrame:
+    """Referrer retention by cohort: referrers grouped by the UTC month of their first
+    current referral, and how many of each cohort refer again in each later month.
+
+    Everything is aggregated per (referrer, month) first, so the cohort tables hold one
+    row per active referrer-month, never per referral.
+    """
+    cur = current_referral_rows(src).where(F.col("referrer_id").isNotNull() & F.col("referral_at").isNotNull())
+    active = cur.groupBy("referrer_id", utc_month_start("referral_at").alias("month")).agg(_count().alias("n"))
+    first = active.groupBy("referrer_id").agg(F.min("month").alias("cohort_month"))
+    sized = first.groupBy("cohort_month").agg(_count().alias("cohort_size"))
+    per_month = active.join(first, "referrer_id").groupBy("cohort_month", "month").agg(
+        _count().alias("active_referrers"), F.sum("n").alias("referrals")
+    )
+    return per_month.join(sized, "cohort_month").select(
+        "cohort_month",
+        F.col("month").alias("active_month"),
+        F.months_between("month", "cohort_month").cast("int").alias("months_since_first"),
+        "cohort_size",
+        "active_referrers",
+        F.col("referrals").cast("long").alias("referrals"),
+        (F.col("active_referrers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 # --- reference SQL (DuckDB) stating what the jobs above return --------------------------
 
 REFERRER_SCORECARD_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.REWARD_CTE, Q.PAID_CTE) + """
@@ -400,3 +426,15 @@ GRANTS_WITHOUT_SUCCESS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE, Q.LATEST_LOGS_
 SELECT referral_id, user_referral_status_id, st.description AS status
 FROM cur JOIN lg ON lg.user_referral_id = cur.referral_id LEFT JOIN st ON cur.user_referral_status_id = st.status_id
 WHERE {Q.flag('lg.is_reward_granted')} AND coalesce(st.status_key, '') <> 'berhasil'"""
+
+REFERRER_MONTH_COHORTS_SQL = Q.with_ctes(Q.CURRENT_REFERRALS_CTE) + f"""
+, act AS (SELECT referrer_id, CAST(date_trunc('month', {Q.instant('referral_at')}) AS DATE) AS month, count(*) AS n
+          FROM cur WHERE referrer_id IS NOT NULL AND {Q.instant('referral_at')} IS NOT NULL GROUP BY ALL)
+, fst AS (SELECT referrer_id, min(month) AS cohort_month FROM act GROUP BY referrer_id)
+, sz AS (SELECT cohort_month, count(*) AS cohort_size FROM fst GROUP BY cohort_month)
+SELECT fst.cohort_month, act.month AS active_month,
+       CAST(datediff('month', fst.cohort_month, act.month) AS INTEGER) AS months_since_first,
+       sz.cohort_size, count(*) AS active_referrers, CAST(sum(act.n) AS BIGINT) AS referrals,
+       count(*) / sz.cohort_size AS retention
+FROM act JOIN fst USING (referrer_id) JOIN sz USING (cohort_month)
+GROUP BY fst.cohort_month, act.month, sz.cohort_size"""
