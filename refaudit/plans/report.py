@@ -13,7 +13,7 @@ from refaudit.operators.joins import left_join_spread_nulls
 from refaudit.operators.latest import latest_user_rows
 from refaudit.operators.sequence import dense_sequence_ids
 from refaudit.plans.enrich import display_columns
-from refaudit.plans.quality import read_csv, source_profile, write_csv, write_profile_csv
+from refaudit.plans.quality import profile_sources, read_csv, write_csv, write_profile_csv
 from refaudit.plans.verdicts import best_row_per_referral, classified_rows
 from refaudit.session import new_work_dir
 from refaudit.sources.tables import Sources, job
@@ -237,7 +237,7 @@ def referral_audit_report(src: Sources, out_dir: str | None = None, quota: int |
     """
     spark = src.spark
     out = out_dir or new_work_dir(spark, "referral-audit")
-    write_profile_csv(source_profile(src), os.path.join(out, "profiling_report"))
+    write_profile_csv(profile_sources(src), os.path.join(out, "profiling_report"))
     rows = report_rows(src).checkpoint(eager=True)
     report = quota_select(rows, quota).select(*[name for name, _ in REPORT_COLUMNS])
     write_csv(report, os.path.join(out, "final_report"))

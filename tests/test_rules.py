@@ -113,6 +113,8 @@ def test_audit_report_job_writes_report_and_dictionary(spark, folder, tmp_path):
     assert len(got[0]) == 24
     dictionary = spark.read.csv(f"{out}/data_dictionary", header=True).collect()
     assert len(dictionary) == 24 and all(r.description for r in dictionary)
-    profile = spark.read.csv(f"{out}/profiling_report", header=True).collect()
+    from refaudit.plans.quality import PROFILE_SCHEMA, read_csv
+
+    profile = read_csv(spark, f"{out}/profiling_report", PROFILE_SCHEMA).collect()
     lead_rows = [r for r in profile if r.table == "lead_logs"]
-    assert len(lead_rows) == 1 and lead_rows[0]["column"] is None and lead_rows[0].num_rows == "0"
+    assert len(lead_rows) == 1 and lead_rows[0]["column"] is None and lead_rows[0].num_rows == 0
