@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from refaudit.functions.text import lower_trim, parse_flag, strip_ws, title_case
 from refaudit.functions.times import DEFAULT_ZONE, is_valid_zone, parse_iso_date, to_wall_clock
-from refaudit.operators.joins import broadcast_if_small, left_join_spread_nulls
+from refaudit.operators.joins import broadcast_if_small, hot_keys, left_join_spread_nulls
 from refaudit.operators.latest import (
     current_referrals,
     latest_lead_rows,
@@ -162,7 +162,9 @@ def referral_details(
     reward = broadcast_if_small(reward_lookup(src))
     df = df.join(status, df.user_referral_status_id == status.status_lookup_id, "left").drop("status_lookup_id")
     df = df.join(reward, df.referral_reward_id == reward.reward_lookup_id, "left").drop("reward_lookup_id")
-    df = left_join_spread_nulls(df, referrer_lookup(src), "referrer_id", "referrer_user_id")
+    # Referrers that hold a large share of all referrals are spread over many join tasks.
+    hot = hot_keys(src["user_referrals"], "referrer_id")
+    df = left_join_spread_nulls(df, referrer_lookup(src), "referrer_id", "referrer_user_id", hot=hot)
     if with_lead:
         df = left_join_spread_nulls(df, lead_lookup(src), "referee_id", "lead_lookup_id").drop("lead_lookup_id")
     else:

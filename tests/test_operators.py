@@ -58,3 +58,16 @@ def test_broadcast_if_small_checks_size(spark):
     big = spark.range(50)
     assert "broadcast" in broadcast_if_small(small, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in broadcast_if_small(big, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_hot_key_salted_join_equals_plain_join(spark):
+    from refaudit.operators.joins import hot_keys
+
+    rows = [(i, "hot" if i % 3 else (None if i % 7 == 0 else f"k{i % 11}")) for i in range(600)]
+    left = spark.createDataFrame(rows, "i int, k string")
+    right = spark.createDataFrame([("hot", 1), ("k0", 2), ("k5", 3), ("unused", 4)], "rk string, v int")
+    hot = hot_keys(left, "k", share=0.2)
+    assert hot == ["hot"]
+    got = sorted(tuple(r) for r in left_join_spread_nulls(left, right, "k", "rk", hot=hot, hot_spread=8).select("i", "v").collect())
+    want = sorted(tuple(r) for r in left.join(right, left.k == right.rk, "left").select("i", "v").collect())
+    assert got == want
