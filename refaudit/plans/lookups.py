@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refaudit.functions.text import parse_flag, parse_number, strip_ws, title_case, upper_trim, whole_days
 from refaudit.functions.times import DEFAULT_ZONE, parse_instant, to_wall_clock
-from refaudit.operators.joins import broadcast_if_small, left_join_spread_nulls
+from refaudit.operators.joins import broadcast_if_small, hot_keys, left_join_spread_nulls
 from refaudit.operators.latest import (
     current_referrals,
     latest_lead_rows as _latest_leads,
@@ -234,7 +234,8 @@ def referral_transactions(src: Sources) -> DataFrame:
 def _zoned_referrals(src: Sources) -> DataFrame:
     """Current referrals with referrer club data, lead zone and the chosen zone."""
     cur = current_referral_rows(src)
-    df = left_join_spread_nulls(cur, referrer_lookup(src), "referrer_id", "referrer_user_id")
+    hot = hot_keys(src["user_referrals"], "referrer_id")
+    df = left_join_spread_nulls(cur, referrer_lookup(src), "referrer_id", "referrer_user_id", hot=hot)
     leads = lead_lookup(src).select("lead_lookup_id", "lead_timezone", "lead_source_category")
     df = left_join_spread_nulls(df, leads, "referee_id", "lead_lookup_id")
     df = df.withColumns(referral_zone_columns())
