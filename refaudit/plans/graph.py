@@ -116,8 +116,8 @@ def referrer_influence_rank(src: Sources) -> DataFrame:
     if n == 0:
         return nodes.select("member_id", F.lit(0.0).alias("score"))
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
+    dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(MAX_ROUNDS):
-        dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
         contrib = (
             edges.join(scores.select(F.col("member_id").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("member_id"))
@@ -134,7 +134,12 @@ def referrer_influence_rank(src: Sources) -> DataFrame:
             )
             .checkpoint(eager=True)
         )
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        # One pass gives both the round's total change and the next round's dangling mass.
+        stats = new.agg(
+            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+            F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
+        ).first()
+        delta, dangling = stats["delta"], stats["dangling"] or 0.0
         scores = new.drop("old")
         if delta < RANK_TOLERANCE:
             break
