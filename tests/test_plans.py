@@ -40,3 +40,10 @@ def test_filter_pushdown(spark, sf001):
     df = lookups.typed_transactions(spark, sf001).where("transaction_id = 'x'")
     scan = [l for l in _plan(df).splitlines() if "FileScan parquet" in l][0]
     assert "PushedFilters: [IsNotNull(transaction_id), EqualTo(transaction_id,x)]" in scan
+
+
+def test_verdict_plan_spreads_null_and_hot_keys(spark, sf001):
+    plan = _plan(verdicts.referral_verdicts(spark, sf001))
+    assert "_null_salt_l" in plan and "_null_salt_r" in plan
+    assert "Generate explode" in plan  # the hot referrer's member row, one copy per salt
+    assert "WindowGroupLimit" in plan  # latest rows are cut to one per key before shuffling
