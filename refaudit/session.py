@@ -21,9 +21,27 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "refaudit", extra: dict[str, str] | None = None) -> SparkSession:
+# Sizing for large clusters (on the order of 100 TB of input): start shuffles wide and let
+# AQE coalesce them to ~256 MB partitions, split scans at 256 MB, and split a skewed
+# shuffle partition once it is 4x the median and over 512 MB.
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def build_session(
+    master: str = "local[*]", app: str = "refaudit", extra: dict[str, str] | None = None, cluster: bool = False
+) -> SparkSession:
+    """A session with the settings the jobs rely on; ``cluster=True`` adds large-cluster sizing."""
     builder = SparkSession.builder.master(master).appName(app)
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    sizing = CLUSTER_CONF if cluster else {}
+    for k, v in {**RECOMMENDED_CONF, **sizing, **(extra or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
