@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refaudit.llm.lambdas import let
 from refaudit.session import saved
 
 #: Very common words of English, French, German and Spanish.
@@ -34,11 +35,6 @@ POSITION_BITS = 20
 _LOW = (1 << POSITION_BITS) - 1
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once a row however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _left(text: Column, dropped: str) -> Column:
     return F.length(F.regexp_replace(text, dropped, "")).cast("long")
 
@@ -74,22 +70,22 @@ def _repeat_words(words: Column, packed: Column) -> Column:
     likely = F.transform(_repeated(packed, lambda x, y: high(x) == high(y)), lambda x: x.bitwiseAND(F.lit(_LOW)))
     likely = F.when(F.size(words) <= _LOW, likely).otherwise(F.sequence(F.lit(0).cast("long"), (F.size(words) - WINDOW).cast("long")))
     pairs = F.sort_array(F.transform(likely, lambda i: F.struct(_window_hash(words, i).alias("hash"), i.alias("at"))))
-    again = _let(pairs, lambda p: F.sort_array(F.transform(_repeated(p, lambda x, y: x["hash"] == y["hash"]), lambda x: x["at"])))
-    return F.when(F.size(words) < WINDOW, F.lit(0).cast("long")).otherwise(_let(again, _covered))
+    again = let(pairs, lambda p: F.sort_array(F.transform(_repeated(p, lambda x, y: x["hash"] == y["hash"]), lambda x: x["at"])))
+    return F.when(F.size(words) < WINDOW, F.lit(0).cast("long")).otherwise(let(again, _covered))
 
 
 def _common_counts(words: Column) -> Column:
     """How often each common word occurs, then the number of all other words."""
     found = F.concat(F.lit(" "), F.array_join(F.filter(words, lambda w: w.isin(COMMON_WORDS)), "  "), F.lit(" "))
     size = lambda s: F.octet_length(s).cast("long")
-    counts = _let(found, lambda s: F.array(*((size(s) - size(F.replace(s, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in COMMON_WORDS)))
+    counts = let(found, lambda s: F.array(*((size(s) - size(F.replace(s, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in COMMON_WORDS)))
     total = lambda c: F.aggregate(c, F.lit(0.0), lambda a, x: a + x)
-    return _let(counts, lambda c: F.concat(c, F.array(F.size(words) - total(c))))
+    return let(counts, lambda c: F.concat(c, F.array(F.size(words) - total(c))))
 
 
 def _shares(counts: Column) -> Column:
     total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-    return _let(total, lambda t: F.transform(counts, lambda x: F.when(t > 0, x / t).otherwise(F.lit(0.0))))
+    return let(total, lambda t: F.transform(counts, lambda x: F.when(t > 0, x / t).otherwise(F.lit(0.0))))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
