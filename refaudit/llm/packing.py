@@ -22,32 +22,52 @@ from pyspark.sql import functions as F
 
 END_OF_TEXT = 1
 #: Token ids of so many different words are remembered in a task.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 #: Pieces that one task packs; the number of tasks follows the number of documents.
 DOCUMENTS_PER_SHARE = 100_000
 
 
-@cache
-def tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
 class WordTokens(dict):
-    """Token ids of words, for a tokenizer that never joins text across white space."""
+    """Token ids of words, as bytes, for a tokenizer that never joins text across white space
+    and marks the last token of a run of letters."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = tokenizer(path)
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Encode the words that are new, runs of letters all at once."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        new = set(chain.from_iterable(texts)).difference(self)
+        ends = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()]
+        new.difference_update(ends)
+        new.update({".", ","} - self.keys(), (x for w in ends if (x := w[:-1]) not in self))
+        if letters := [w for w in new if w.isalpha()]:
+            ids = self._encode([" ".join(letters)])[0]
+            cuts = np.flatnonzero(self.last[ids]) + 1
+            if len(cuts) == len(letters):
+                whole, at = ids.tobytes(), [0, *(4 * cuts).tolist()]
+                self.update(zip(letters, map(whole.__getitem__, map(slice, at, at[1:])), strict=True))
+                new.difference_update(letters)
+        others = [*new]
+        self.update(zip(others, (x.tobytes() for x in self._encode(others)), strict=True))
+        self.update((w, self[w[:-1]] + self[w[-1]]) for w in ends)
+
+    def of(self, words: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+
 
-    def of(self, text: str) -> np.ndarray:
-        words = text.split(" ")
-        if new := [w for w in {*words} if w not in self]:
-            if len(self) > REMEMBERED_WORDS:
-                self.clear()
-                new = [*{*words}]
-            self.update(zip(new, (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.uint32)
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One for each Python worker, which serves many tasks."""
+    return WordTokens(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) -> DataFrame:
@@ -56,12 +76,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) ->
     text is empty. Rows that repeat a doc_id give pieces of their own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_file)
+        tokens = word_tokens(tokenizer_file)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                 rows, numbers, starts, ids = [], [], [], []
-                for row, text in enumerate(part.column("text")):
-                    found = np.append(tokens.of(text.as_py() or ""), np.uint32(END_OF_TEXT)).astype("<u4")
+                # A-Z become a-z here, as the tokenizer has it, so that fewer words differ; not
+                # where that could spell a special token.
+                texts = [(text if b"<|" in text else text.lower()).decode().replace("\n", " ").split(" ") for text in part.column("text").fill_null(b"").to_pylist()]
+                tokens.learn(texts)
+                for row, words in enumerate(texts):
+                    found = np.append(tokens.of(words), np.uint32(END_OF_TEXT)).astype("<u4")
                     for number, start in enumerate(range(0, len(found), capacity)):
                         rows.append(row)
                         numbers.append(number)
@@ -72,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) ->
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return rows.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, piece int, start bigint, length bigint, ids binary")
 
 

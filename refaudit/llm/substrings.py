@@ -182,22 +182,22 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(words) - int(keep.sum()))
             texts.append(b" ".join(w for w, k in zip(words, keep.tolist()) if k) if removed[-1] else b" ".join(words))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary())],
-            ["doc_id", "text_hash", "n_words", "n_removed", "kept_words"],
+            [batch.column("row"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary())],
+            ["row", "n_words", "n_removed", "kept_words"],
         )
 
 
-def without_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
+def without_repeated_spans(docs: DataFrame, window: int = 50, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) without the words that an earlier document has.
 
     A word goes if it lies in a run of ``window`` words that also occurs in a document with a
     smaller doc_id; what is removed from a document still counts as its text for later ones.
-    Returns doc_id, text_hash, n_words, n_removed and kept_words (the other words, joined by
-    one space, as UTF-8). A null text has no words. A null doc_id counts as larger than any
+    Returns row (a struct of the columns ``keep``), n_words, n_removed and kept_words (the
+    other words, joined by one space, as UTF-8). A null text has no words. A null doc_id counts as larger than any
     other. Rows that repeat a doc_id don't affect each other. Other columns are ignored.
     """
     text = F.col("text").cast("string")
-    rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_order"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
+    rows = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_order"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
     key = "doc_order bigint, text_hash bigint"
     listed = rows.select(*_KEY, "text").mapInArrow(_shard_lists(window), f"{key}, shards array<bigint>").select(*_KEY, F.explode("shards").alias("shard"))
     listed = listed.repartition("shard")
@@ -208,12 +208,12 @@ def without_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     by_shard = segments.where("shard is not null").repartition("shard").sortWithinPartitions("shard", "doc_order")
     covered = by_shard.mapInArrow(_covered(window), f"{key}, start int, end int").unionAll(segments.where("shard is null").select(*_KEY, "start", "end"))
     spans = covered.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return rows.join(spans, _KEY, "left").select("doc_id", "text_hash", "text", "spans").mapInArrow(
-        _cut, f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash bigint, n_words bigint, n_removed bigint, kept_words binary"
+    return rows.join(spans, _KEY, "left").select("row", "text", "spans").mapInArrow(
+        _cut, f"row {rows.schema['row'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_words binary"
     )
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without runs of 13 words that an earlier one has."""
     kept = without_repeated_spans(spark.read.parquet(f"{folder}/documents.parquet"), window=13)
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))

@@ -39,7 +39,7 @@ def test_few_different_words(spark):
     rows = [(i, " ".join(rng.choice("ab") for _ in range(rng.randrange(70)))) for i in range(60)]
     rows += [(None, rows[3][1]), (5, rows[5][1]), (5, "a b " * 20), (70, None), (71, ""), (72, "a " * 500)]
     df = spark.createDataFrame([(d, t, 0) for d, t in rows], "doc_id long, text string, spans int").repartition(4)
-    got = without_repeated_spans(df, 9).select("doc_id", "n_words", "n_removed", F.sha2("kept_words", 256))
+    got = without_repeated_spans(df, 9).select("row.doc_id", "n_words", "n_removed", F.sha2("kept_words", 256))
     assert Counter(map(tuple, got.collect())) == brute_force(rows, 9)
     assert without_repeated_spans(df.limit(0)).count() == 0
 
