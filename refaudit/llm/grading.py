@@ -46,16 +46,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 200, least_texts: int = 4, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 200, least_texts: int = 4, decay: float = 3e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds of most likely grades, by gradient steps (Adam).
 
-    Features in fewer than ``least_texts`` texts weigh nothing: they would only be learnt by heart.
+    Rare grades count as much as frequent ones. Features in fewer than ``least_texts`` texts weigh nothing: they would only be learnt by heart.
     """
     row = np.repeat(np.arange(len(features)), [len(x) for x in features])
     column = np.concatenate([np.empty(0, np.int32), *features])
     common = np.bincount(column, minlength=N_FEATURES) >= least_texts
     row, column = row[common[column]], column[common[column]]
-    above = grades[:, None] > np.arange(n_grades - 1)
+    share = len(grades) / (n_grades * np.maximum(np.bincount(grades, minlength=n_grades), 1))[grades][:, None]
     # The first threshold is free, the others follow at positive distances.
     x = np.r_[np.zeros(N_FEATURES), -1.0, np.zeros(n_grades - 2)]
     mean, square = np.zeros_like(x), np.zeros_like(x)
@@ -67,7 +67,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, r
         tails = np.c_[np.ones(len(p)), p, np.zeros(len(p))]
         own = np.maximum(tails[np.arange(len(p)), grades] - tails[np.arange(len(p)), grades + 1], 1e-9)
         slope = np.where(grades[:, None] - 1 == np.arange(n_grades - 1), 1, 0) - np.where(grades[:, None] == np.arange(n_grades - 1), 1, 0)
-        by_tail = slope * p * (1 - p) / own[:, None]
+        by_tail = share * slope * p * (1 - p) / own[:, None]
         to_weights = np.bincount(column, by_tail.sum(1)[row], minlength=N_FEATURES) / len(p) - decay * weights
         to_steps = -np.cumsum(by_tail.mean(0)[::-1])[::-1] * np.r_[1, steps[1:]]
         g = np.r_[to_weights, to_steps]
@@ -76,7 +76,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, r
     return x[:N_FEATURES].astype(np.float32), np.cumsum(np.r_[x[N_FEATURES], np.exp(x[N_FEATURES + 1 :])])
 
 
-def graded_documents(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, sample: int = 12_000, least_probability: float = 0.5) -> DataFrame:
+def graded_documents(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, sample: int = 12_000, least_probability: float = 0.4) -> DataFrame:
     """doc_id, expected_grade, tail_probability (of the highest grade) and kept for each row.
 
     ``docs`` has doc_id and text; ``ratings`` doc_id and grade (0 to ``n_grades`` - 1; rows
