@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from refaudit.llm.words import WordHashes, mixed, shingles
 from refaudit.operators.components import connected_components
-from refaudit.operators.joins import left_join_spread_nulls
+from refaudit.operators.joins import broadcast_if_small, left_join_spread_nulls
 from refaudit.session import saved
 
 BAND_GROWTH = 1.5
+#: Up to so many ids of candidates go to the texts; beyond that the texts are shuffled to them.
+BROADCAST_IDS = 1_000_000
 _SETS = "doc_id bigint, n_shingles bigint, set_id bigint, bands array<struct<band:int,sketch:array<bigint>,parts:array<bigint>>>"
 
 
@@ -171,7 +173,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     sketches = in_bands.drop("parts").join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id", "band"]).checkpoint()
     wanted = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = rows.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    chosen = broadcast_if_small(wanted.select("doc_id").distinct().checkpoint(), BROADCAST_IDS)
+    texts = rows.join(chosen, "doc_id", "left_semi").select("text")
     contents = saved(texts.mapInArrow(_sets(shingle_words), "set_id bigint, shingles binary").dropDuplicates(["set_id"]), "candidate-sets")
 
     def links(pairs: DataFrame) -> DataFrame:
