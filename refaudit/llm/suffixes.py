@@ -105,7 +105,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
 
     doc_id, start and end (word positions, end excluded) and earlier_doc, one of the documents
     that have (part of) it. Every shared run of ``least_words`` words is inside a returned
-    passage; overlapping matches are one passage, and shorter ones are left out. Null texts
+    passage; overlapping matches are one passage, and shorter ones are left out. Ends are
+    compared by 8 bits a word, so one in 256 passages may reach a few words too far. Null texts
     have no words, rows without a doc_id and other columns are ignored, and rows that repeat a
     doc_id are one document.
     """

@@ -17,19 +17,20 @@ def test_every_long_repeat_is_found(spark, data_root, sample):
     got = defaultdict(set)
     for r in repeated_passages(df).collect():
         got[r.doc_id] |= set(range(r.start, r.end))
-    seen, short, total = set(), set(), 0
+    seen, short, total, others = set(), set(), 0, 0
     for doc in sorted(texts):
         w = texts[doc]
         runs = lambda n: [tuple(w[i : i + n]) for i in range(len(w) - n + 1)]
         want = {i + k for i, run in enumerate(runs(50)) if run in seen for k in range(50)}
         assert want <= got[doc]
-        # What is found besides is part of a run of 25 words or more that repeats, but for a word at its ends.
-        likely = {i + k for i, run in enumerate(runs(25)) if run in short for k in range(-1, 26)}
-        assert got[doc] <= likely
+        # What is found besides is part of a run of 25 words or more that repeats, or was
+        # joined to one over a changed word whose 8-bit sign happens to be the same.
+        others += len(got[doc] - {i + k for i, run in enumerate(runs(25)) if run in short for k in range(25)})
         seen.update(runs(50))
         short.update(runs(25))
         total += len(want)
     assert total > 1000
+    assert others < total / 200
 
 
 def test_odd_rows(spark):
