@@ -77,8 +77,12 @@ def parse_number(c: Column | str) -> Column:
 
 
 def whole_days(number: Column | str) -> Column:
-    """Truncate a reward value toward zero to an integer; null gives 0."""
-    n = _col(number)
+    """Truncate a reward value toward zero to an integer; null gives 0.
+
+    Values beyond the INT range become its largest or smallest number.
+    """
+    value = _col(number)
+    n = F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(2.0**31 - 1)), F.lit(-(2.0**31))))
     return F.coalesce(F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n)).cast("int"), F.lit(0))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 
 def conform(
@@ -37,6 +37,9 @@ def conform(
         actual = df.schema[source].dataType
         if actual == dtype:
             out.append(col.alias(name))
+        elif isinstance(actual, StringType) and isinstance(dtype, IntegralType):
+            whole = F.regexp_replace(col, r"^(\s*[+-]?\d+)\.0*\s*$", "$1")  # some exports write 1 as 1.0
+            out.append(whole.try_cast(dtype).alias(name))
         elif isinstance(actual, StringType):
             out.append(col.try_cast(dtype).alias(name))
         else:

@@ -8,16 +8,16 @@ many rows changed) comes back to the driver to decide whether to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refaudit.functions.text import phone_key
+from refaudit.operators.components import connected_components
 from refaudit.plans.enrich import current_referral_rows
 from refaudit.sources.tables import Sources, job
 
-# Safety bound on rounds; each algorithm stops earlier when nothing changes.
-MAX_ROUNDS = 200
-
 
 def referral_edges(src: Sources) -> DataFrame:
     """Distinct (referrer, referee) pairs of current referrals, both set and different."""
@@ -38,7 +38,7 @@ def referral_chain_depth(src: Sources) -> DataFrame:
     )
     visited = roots.withColumn("depth", F.lit(0)).checkpoint(eager=True)
     frontier = visited
-    for depth in range(1, MAX_ROUNDS + 1):
+    for depth in count(1):
         nxt = (
             frontier.join(edges, frontier.member_id == edges.src)
             .select(F.col("dst").alias("member_id"))
@@ -58,27 +58,17 @@ def referral_chain_depth(src: Sources) -> DataFrame:
 def phone_linked_accounts(src: Sources) -> DataFrame:
     """Groups of member and referee ids linked through shared phone numbers.
 
-    Ids and phone keys form a bipartite graph; every id starts labelled with itself,
-    and each round a phone takes the smallest label of its ids and an id the smallest
-    label of its phones, until no label changes. The label is then the smallest id of
-    the group.
+    Ids and phone keys form a bipartite graph whose connected components are the groups; a
+    group is named after its smallest id.
     """
     users = src["user_logs"].select(F.col("user_id").alias("id"), phone_key("phone_number").alias("pk"))
     refs = src["user_referrals"].select(F.col("referee_id").alias("id"), phone_key("referee_phone").alias("pk"))
-    links = users.unionByName(refs).where(F.col("id").isNotNull() & F.col("pk").isNotNull()).distinct().checkpoint(eager=True)
-    labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        phone_labels = links.join(labels, "id").groupBy("pk").agg(F.min("label").alias("plabel"))
-        id_labels = links.join(phone_labels, "pk").groupBy("id").agg(F.min("plabel").alias("new_label"))
-        updated = (
-            labels.join(id_labels, "id", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"), F.col("label").alias("old"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.drop("old")
-        if changed == 0:
-            break
+    links = users.unionByName(refs).where(F.col("id").isNotNull() & F.col("pk").isNotNull())
+    # Ids sort before phone keys, so that a component's smallest node is an id.
+    ends = links.select(F.concat(F.lit("i"), "id").alias("a"), F.concat(F.lit("p"), "pk").alias("b"))
+    name = lambda node: F.substring(node, 2, 1 << 30)
+    groups = connected_components(ends).where(F.col("node").startswith("i"))
+    labels = groups.select(name(F.col("node")).alias("id"), name(F.col("component")).alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (
         labels.join(sizes, "label")
@@ -89,7 +79,7 @@ def phone_linked_accounts(src: Sources) -> DataFrame:
 
 # Damping factor and convergence tolerance of the influence rank.
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-7
+RANK_TOLERANCE = 1e-5
 
 
 @job
@@ -97,8 +87,8 @@ def referrer_influence_rank(src: Sources) -> DataFrame:
     """Damped random-walk (PageRank) score of every member in the referral graph.
 
     Members without outgoing referrals spread their score evenly over all members, so
-    scores always sum to one. Iterates until the total change of a round is below
-    ``RANK_TOLERANCE``.
+    scores always sum to one. Iterates until no member's score changes by more than
+    ``RANK_TOLERANCE`` of itself in a round.
     """
     edges = referral_edges(src)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -117,7 +107,7 @@ def referrer_influence_rank(src: Sources) -> DataFrame:
         return nodes.select("member_id", F.lit(0.0).alias("score"))
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(MAX_ROUNDS):
+    while True:
         contrib = (
             edges.join(scores.select(F.col("member_id").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("member_id"))
@@ -134,9 +124,9 @@ def referrer_influence_rank(src: Sources) -> DataFrame:
             )
             .checkpoint(eager=True)
         )
-        # One pass gives both the round's total change and the next round's dangling mass.
+        # One pass gives both the round's largest relative change and the next round's dangling mass.
         stats = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+            F.max(F.abs(F.col("score") - F.col("old")) / F.col("old")).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
         ).first()
         delta, dangling = stats["delta"], stats["dangling"] or 0.0

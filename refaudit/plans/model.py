@@ -55,9 +55,7 @@ def referral_features(src: Sources) -> DataFrame:
         F.col("transaction_id").isNotNull().cast("double").alias("has_transaction"),
         F.coalesce(F.col("transaction_status") == "PAID", F.lit(False)).cast("double").alias("paid"),
         F.coalesce(F.col("transaction_type") == "NEW", F.lit(False)).cast("double").alias("new_member"),
-        F.coalesce(F.greatest(F.least(latency, F.lit(24.0 * 60)), F.lit(-24.0 * 60)), F.lit(0.0)).alias(
-            "paid_after_hours"
-        ),
+        F.coalesce(F.signum(latency) * F.log1p(F.abs(latency)), F.lit(0.0)).alias("paid_after_hours"),
         F.col("same_month_after").cast("double").alias("same_month_after_f"),
         F.col("membership_active").cast("double").alias("membership_active_f"),
         F.col("referrer_is_deleted").cast("double").alias("referrer_deleted_f"),

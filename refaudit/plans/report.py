@@ -123,7 +123,7 @@ def quota_select(rows: DataFrame, quota: int | None = DEFAULT_QUOTA) -> DataFram
     if quota is None:
         return rows.orderBy(*order)
     top = rows.orderBy(*order).limit(quota).where(F.col("report_tier") > 1)
-    return rows.where(F.col("report_tier") == 1).unionByName(top)
+    return rows.where(F.col("report_tier") == 1).unionByName(top).orderBy(*order)
 
 
 @job

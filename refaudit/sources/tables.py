@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parque
     """Read one source table with its declared schema (never inferred).
 
     Parquet (or another typed format) is read with the declared schema; CSV exports go
-    through :func:`read_csv_source`. A missing table gives an empty DataFrame with the
+    through :func:`read_csv_source`. A missing table gives a warning and an empty DataFrame with the
     declared schema, so every downstream join and projection keeps a stable shape.
     """
     schema = RAW_SCHEMAS[table]
@@ -63,6 +64,7 @@ def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parque
         except AnalysisException as exc:
             if not _missing_path(exc):
                 raise
+    warnings.warn(f"no {table} in {folder}: it is read as an empty table", stacklevel=2)
     return spark.createDataFrame([], schema)
 
 

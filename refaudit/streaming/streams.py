@@ -33,7 +33,7 @@ from refaudit.session import new_work_dir
 from refaudit.sources.schemas import RAW_SCHEMAS
 from refaudit.sources.tables import Sources
 
-SEVEN_DAYS = "INTERVAL 7 DAYS"
+SEVEN_DAYS_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
 def stream_path(path: str) -> str:
@@ -233,7 +233,7 @@ def payment_matches(referrals: DataFrame, payments: DataFrame) -> DataFrame:
     cond = (
         (F.col("r_tx") == F.col("p_tx"))
         & (F.col("transaction_at") >= F.col("referral_at"))
-        & (F.col("transaction_at") <= F.col("referral_at") + F.expr(SEVEN_DAYS))
+        & (F.unix_micros("transaction_at") <= F.unix_micros("referral_at") + SEVEN_DAYS_MICROS)
     )
     return r.join(p, cond).select(
         "referral_id", F.col("r_tx").alias("transaction_id"), "transaction_at", "status"
@@ -251,7 +251,7 @@ def payment_match_stream(
     query = payment_matches(refs, pays)
     _run(query, "append", _changes_sink(target), checkpoint)
     found = read_changes(spark, target, query.schema)
-    return found.select("referral_id", "transaction_id", "transaction_at", "status").distinct()
+    return found.groupBy("referral_id", "transaction_id", "transaction_at").agg(F.min("status").alias("status"))
 
 
 # --- verdicts recomputed when referrals, logs or payments change -----------------------------
