@@ -9,6 +9,8 @@ fingerprint have their whole windows compared with those of the benchmark.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,23 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.translate(text, UPPER, LOWER), SEPARATORS), lambda w: w != "")
 
 
+def _over_runs(values: Column, size: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` over every run of ``size`` neighbours in an array, by the run's start; the
+    result is empty if the array is shorter. Two runs of half the length, which may overlap, make
+    one: a value is combined about log2(size) times."""
+
+    def joined(width: int) -> Column:
+        if width == 1:
+            return values
+        half = (width + 1) // 2
+        return let(joined(half), lambda a: F.zip_with(a, F.slice(a, width - half + 1, F.size(a)), combine))
+
+    return F.slice(joined(size), 1, F.greatest(F.size(values) - (size - 1), F.lit(0)))
+
+
 def _runs(hashes: Column, size: int) -> Column:
-    """The hash of every run of ``size`` words, by its first word; the array is empty if the text is shorter."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - (size - 1), F.lit(1)))
-    runs = let(hashes, lambda h: F.transform(starts, lambda i: F.xxhash64(F.slice(h, i, size))))
-    return F.when(F.size(hashes) >= size, runs).otherwise(F.array().cast("array<bigint>"))
+    """The hash of every run of ``size`` words, by its first word."""
+    return _over_runs(hashes, size, lambda x, y: F.xxhash64(x, y))
 
 
 def _hashed(rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -44,9 +58,7 @@ def _hashed(rows: DataFrame, keep: list[str]) -> DataFrame:
 
 def _fingerprints() -> Column:
     """Distinct smallest hashes of all windows."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(1)))
-    least = let(F.col("grams"), lambda g: F.transform(starts, lambda i: F.array_min(F.slice(g, i, WINDOW - GRAM + 1))))
-    return F.when(F.size("hashes") >= WINDOW, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))
+    return F.array_distinct(_over_runs(F.col("grams"), WINDOW - GRAM + 1, lambda x, y: F.least(x, y)))
 
 
 def _covered(hits: Column) -> Column:
@@ -77,7 +89,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     marked = F.concat(_fingerprints(), F.array_distinct("hashes")) if sizes and sizes[0] < WINDOW else _fingerprints()
     prints = saved(_hashed(texts, _KEY).select(*_KEY, F.size("words").cast("long").alias("n_words"), marked.alias("marks")), "fingerprints")
-    near = prints.select(*_KEY, F.explode("marks").alias("mark")).join(broadcast_if_small(marks), "mark", "left_semi").select(*_KEY).distinct()
+    near = prints.select(*_KEY, F.explode("marks").alias("mark")).join(broadcast_if_small(marks), "mark", "left_semi").select(*_KEY).distinct().checkpoint()
 
     def windows(rows: DataFrame, keep: list[str]) -> DataFrame:
         of_size = lambda n: F.transform(_runs(F.col("hashes"), n), lambda h, i: F.struct(i.alias("at"), F.lit(n).alias("size"), h.alias("window")))
@@ -86,8 +98,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
     of_items = windows(items.withColumn("own_size", F.least(F.size("words"), F.lit(WINDOW))), ["item_id", "own_size"]).where("size = own_size")
     of_items = of_items.select("item_id", "size", "window").distinct().checkpoint()
-    found = windows(_hashed(texts.join(near, same(texts, near), "left_semi").dropDuplicates(_KEY), _KEY), _KEY)
-    found = found.join(broadcast_if_small(of_items.select("size", "window").distinct()), ["size", "window"], "left_semi").checkpoint()
+    found = windows(_hashed(texts.join(broadcast_if_small(near), same(texts, near), "left_semi"), _KEY), _KEY)
+    found = found.join(broadcast_if_small(of_items.select("size", "window").distinct()), ["size", "window"], "left_semi").distinct().checkpoint()
     words = found.groupBy(*_KEY).agg(_covered(F.sort_array(F.collect_list(F.struct("at", "size")))).alias("n_hit"))
     listed = found.select(*_KEY, "size", "window").distinct().join(of_items, ["size", "window"]).groupBy(*_KEY).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     hits = words.join(listed.withColumnsRenamed({"doc_id": "d", "text_hash": "t"}), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("t"))).drop("d", "t")
