@@ -168,7 +168,7 @@ def payment_latency_percentiles(src: Sources) -> DataFrame:
     Each latency's rank within its source comes from a distributed running count; the
     value at rank ``ceil(q * n)`` is the nearest-rank percentile.
     """
-    lat = _payment_latencies(src)
+    lat = _payment_latencies(src).checkpoint()  # read for the ranks and for the sizes
     ranked = running_sum(
         lat, ["referral_source"], [F.col("latency_hours"), F.col("referral_id")], F.lit(1), "rank"
     )

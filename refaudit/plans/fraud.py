@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from refaudit.functions.text import parse_number, phone_key, upper_trim
 from refaudit.functions.times import to_wall_clock
-from refaudit.operators.joins import broadcast_if_small
+from refaudit.operators.joins import broadcast_if_small, left_join_spread_nulls
 from refaudit.operators.running import running_sum
 from refaudit.plans.enrich import current_referral_rows
 from refaudit.plans import sql_common as Q
@@ -130,10 +130,10 @@ def referrer_anomaly_scores(src: Sources) -> DataFrame:
     paid = (
         src["paid_transactions"].where(upper_trim("transaction_status") == "PAID").select(F.col("transaction_id").alias("ptx")).distinct()
     )
-    cur = cur.join(paid, cur.transaction_id == paid.ptx, "left")
+    cur = left_join_spread_nulls(cur, paid, "transaction_id", "ptx")
     pk = phone_key("referee_phone")
-    phone_users = cur.where(pk.isNotNull()).groupBy(pk.alias("pk")).agg(F.count_distinct("referee_id").alias("pk_referees"))
-    cur = cur.withColumn("pk", pk).join(phone_users, "pk", "left")
+    phone_users = cur.where(pk.isNotNull()).groupBy(pk.alias("of_pk")).agg(F.count_distinct("referee_id").alias("pk_referees"))
+    cur = left_join_spread_nulls(cur.withColumn("pk", pk), phone_users, "pk", "of_pk")
     daily = (
         cur.where(F.col("referral_at").isNotNull())
         .groupBy("referrer_id", to_wall_clock("referral_at", F.lit("UTC")).cast("date").alias("d"))

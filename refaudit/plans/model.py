@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refaudit.functions.times import hours_between
-from refaudit.plans.verdicts import best_row_per_referral, classified_rows
+from refaudit.plans.verdicts import deciding_row_per_referral, classified_rows
 from refaudit.sources.tables import Sources, job
 
 NUMERIC_FEATURES = [
@@ -44,7 +44,7 @@ HOLDOUT_SHARE = 0.2
 
 def referral_features(src: Sources) -> DataFrame:
     """One feature row per referral, with its rule label (1 = invalid)."""
-    best = best_row_per_referral(classified_rows(src))
+    best = deciding_row_per_referral(classified_rows(src))
     latency = hours_between("transaction_at", "referral_at")
     return best.select(
         "referral_id",

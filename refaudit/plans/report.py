@@ -14,7 +14,7 @@ from refaudit.operators.latest import latest_user_rows
 from refaudit.operators.sequence import dense_sequence_ids
 from refaudit.plans.enrich import display_columns
 from refaudit.plans.quality import profile_sources, read_csv, write_csv, write_profile_csv
-from refaudit.plans.verdicts import best_row_per_referral, classified_rows
+from refaudit.plans.verdicts import best_row_per_referral, classified_rows, deciding_row_per_referral
 from refaudit.session import new_work_dir
 from refaudit.sources.tables import Sources, job
 
@@ -171,10 +171,10 @@ def referral_enrichment(src: Sources) -> DataFrame:
     """One wide, cleaned row per current referral.
 
     Status, reward, latest log, referrer, referee (member record and lead) and the
-    payment row the verdict rests on (earned first, then the latest payment), with the
+    payment row the verdict rests on (first matching rule, then the latest payment), with the
     source category, the chosen zone and local times, and the verdict itself.
     """
-    best = best_row_per_referral(classified_rows(src, with_text=True))
+    best = deciding_row_per_referral(classified_rows(src, with_text=True))
     rows = display_columns(left_join_spread_nulls(best, referee_member_lookup(src), "referee_id", "referee_user_id"))
     return rows.select(
         "referral_id",

@@ -91,6 +91,12 @@ def classify(rows: DataFrame) -> DataFrame:
     )
 
 
+def rule_number() -> Column:
+    """Place of a row's reason in the order of the rules; rows that no rule decides come last."""
+    reasons = [rule.reason for rule in ordered_rules()]
+    return F.array_position(F.array(*map(F.lit, [*reasons, REASON_UNMATCHED])), F.col("business_logic_reason"))
+
+
 def tier(reason: Column | str = "business_logic_reason") -> Column:
     """Report priority: 1 earned, 2 pending/failed without reward, 3 everything else."""
     r = F.col(reason) if isinstance(reason, str) else reason

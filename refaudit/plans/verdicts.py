@@ -1,9 +1,9 @@
 """Verdicts per referral and the per-rule listings.
 
 ``classified_rows`` evaluates the ordered rules on every (referral, distinct payment
-row) pair. A referral's verdict is the best of its rows: an earned reward first, then a
-pending/failed referral without reward, then the row with the latest payment and the
-latest referral time (nulls losing) -- the same priority the audit report uses.
+row) pair. A referral's verdict is that of the first rule that decides any of its rows;
+among rows of one rule the latest payment counts, then the latest referral time (nulls
+losing). The audit report picks its rows by tier instead, see ``best_row_per_referral``.
 
 Rule listings only build the joins their rule can depend on: the first three invalid
 rules never need payments, and no rule after the first can depend on the member, lead
@@ -13,7 +13,7 @@ referral, which no later listing can contain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refaudit.operators.latest import latest_per_key
@@ -35,6 +35,7 @@ from refaudit.plans.rules import (
     REASON_TRANSACTION_BEFORE,
     REASON_UNMATCHED,
     classify,
+    rule_number,
     tier,
 )
 from refaudit.plans import sql_common as Q
@@ -123,23 +124,24 @@ def transaction_before_referral_referrals(src: Sources) -> DataFrame:
     return referrals_with_reason(src, REASON_TRANSACTION_BEFORE)
 
 
+def _latest_first() -> list[Column]:
+    return [F.desc_nulls_last("transaction_at"), F.desc_nulls_last("referral_at")]
+
+
 def best_row_per_referral(rows: DataFrame) -> DataFrame:
     """One row per referral: best tier, then latest payment, then latest referral time."""
-    return latest_per_key(
-        rows.withColumn("report_tier", tier()),
-        ["referral_id"],
-        [
-            F.col("report_tier").asc(),
-            F.col("transaction_at").desc_nulls_last(),
-            F.col("referral_at").desc_nulls_last(),
-        ],
-    )
+    return latest_per_key(rows.withColumn("report_tier", tier()), ["referral_id"], [F.col("report_tier"), *_latest_first()])
+
+
+def deciding_row_per_referral(rows: DataFrame) -> DataFrame:
+    """One row per referral: first matching rule, then latest payment, then latest referral time."""
+    return latest_per_key(rows, ["referral_id"], [rule_number(), *_latest_first()])
 
 
 @job
 def referral_verdicts(src: Sources) -> DataFrame:
     """One verdict and reason per current referral."""
-    best = best_row_per_referral(classified_rows(src))
+    best = deciding_row_per_referral(classified_rows(src))
     return best.select(
         "referral_id",
         "referrer_id",

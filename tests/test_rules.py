@@ -77,7 +77,7 @@ def test_verdicts(spark, folder):
         "r4": "invalid_cond_3_no_reward_but_paid_transaction",
         "r5": "valid_cond_1_all_checks_passed",
         "r6": "unknown_invalid_or_unmatched_rules",
-        "r7": "invalid_cond_4_berhasil_but_no_reward",
+        "r7": "invalid_cond_3_no_reward_but_paid_transaction",
         "r8": "valid_cond_1_all_checks_passed",
         "r9": "valid_cond_2_pending_or_failed_no_reward",
         "r10": "invalid_cond_5_transaction_before_referral",
@@ -85,6 +85,12 @@ def test_verdicts(spark, folder):
     }
 
 
+def test_unmatched_count_equals_listing(spark, sf001, odd):
+    for source in (sf001, odd):
+        counts = {r.business_logic_reason: r.referrals for r in verdicts.reason_counts(spark, source).collect()}
+        assert counts.get("unknown_invalid_or_unmatched_rules", 0) == verdicts.unmatched_referrals(spark, source).count()
+
+
 def test_listings_see_every_payment_row(spark, folder):
     paid = {r.referral_id for r in verdicts.paid_no_reward_referrals(spark, folder).collect()}
     unpaid = {r.referral_id for r in verdicts.successful_no_reward_referrals(spark, folder).collect()}
