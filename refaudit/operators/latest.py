@@ -28,7 +28,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 # Columns that break remaining ties between versions, before any free-text column.
-_REFERRAL_TIE_BREAK = (
+REFERRAL_TIE_BREAK = (
     "referral_at", "referee_id", "referral_reward_id", "referral_source", "referrer_id", "transaction_id",
 )
 
@@ -51,7 +51,7 @@ def current_referrals(refs: DataFrame) -> DataFrame:
             F.col("user_referral_status_id").desc_nulls_last(),
             F.col("transaction_id").isNotNull().desc(),
             F.col("referral_reward_id").isNotNull().desc(),
-            *[F.col(c).asc_nulls_last() for c in _REFERRAL_TIE_BREAK if c in refs.columns],
+            *[F.col(c).asc_nulls_last() for c in REFERRAL_TIE_BREAK if c in refs.columns],
         ],
     )
 

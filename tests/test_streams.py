@@ -63,6 +63,18 @@ def test_state_and_hourly_streams_survive_restart(spark, tmp_path):
     assert counts == {("u1", 10, 1): 1, ("u1", 3, 1): 1, ("u2", 11, 1): 1, ("u1", 8, 5): 1}
 
 
+def test_tied_versions_choose_as_the_batch_job_does(spark, tmp_path):
+    folder = str(tmp_path / "src")
+    at = "2024-03-01T10:05:00Z"
+    rows = [_ref("a", at, 2, at, tx="t1"), _ref("a", at, 2, at, tx="t2"), _ref("b", at, 1, at, referrer=None), _ref("b", at, 1, at)]
+    rows += [_ref("c", "2024-03-01T10:06:00+07:00", 1, None, tx="t1"), _ref("c", at, 1, None, tx="t0"), _ref("c", at, None, at)]
+    write_tables(spark, folder, {"user_referral_statuses": [(1, "Menunggu", "2023-10-30T09:00:00Z")]})
+    _append(spark, folder, rows, "overwrite")
+    streamed = streams.referral_state_stream(spark, folder)
+    batch = lookups.referral_current_state(spark, folder).select(streamed.columns)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
+
+
 def test_latest_log_and_payment_match_streams(spark, tmp_path):
     folder = str(tmp_path / "src")
     write_tables(spark, folder, {
