@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refaudit.llm.words import WordHashes, mixed, shingles
+from refaudit.llm.words import mixed, shingles, word_hashes
 from refaudit.operators.components import connected_components
 from refaudit.operators.joins import broadcast_if_small, left_join_spread_nulls
 from refaudit.session import saved
@@ -45,11 +45,11 @@ def most_different(total_size: int, percent: int) -> int:
     return (100 - percent) * total_size // (100 + percent)
 
 
-def shingle_set(words: list[bytes], k: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: bytes | None, k: int) -> np.ndarray:
     """Distinct shingles in ascending order; a shorter text is one shingle as a whole."""
-    if not words:
-        return np.empty(0, np.uint64)
-    h = hashes.of(words)
+    h = word_hashes((text or b"").lower())
+    if not len(h):
+        return h
     if len(h) < k:
         return mixed(shingles(h, len(h)) + np.uint64(len(h)))
     return np.unique(shingles(h, k))
@@ -92,11 +92,11 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def _sketches(k: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, edges = WordHashes(), band_edges()
+        edges = band_edges()
         for batch in batches:
             sizes, ids, bands, bits, parts, ends = [], [], [], [], [], [0]
             for text in batch.column("text"):
-                s = shingle_set((text.as_py() or b"").lower().split(), k, hashes)
+                s = shingle_set(text.as_py(), k)
                 sizes.append(len(s))
                 ids.append(set_id(s))
                 band = int(np.searchsorted(edges, len(s)))
@@ -118,9 +118,8 @@ def _sketches(k: int, percent: int):
 
 def _sets(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [shingle_set((t.as_py() or b"").lower().split(), k, hashes) for t in batch.column("text")]
+            found = [shingle_set(t.as_py(), k) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(map(set_id, found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["set_id", "shingles"])
 
     return run

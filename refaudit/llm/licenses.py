@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from refaudit.llm.words import WordHashes, mixed, shingles
+from refaudit.llm.words import mixed, shingles, word_hashes
 
 #: Usual license notices.
 NOTICES = {
@@ -35,8 +35,8 @@ _SIGNS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 _FOUND = pa.list_(pa.struct([("license", pa.string()), ("containment", pa.float64()), ("at_word", pa.int64())]))
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.lower().translate(_SIGNS).split()
+def _words(text: bytes) -> np.ndarray:
+    return word_hashes(text.lower().translate(_SIGNS))
 
 
 def minhash(values: np.ndarray) -> np.ndarray:
@@ -47,12 +47,13 @@ def minhash(values: np.ndarray) -> np.ndarray:
 class Notices:
     """Notices by shingle size and window length, with their MinHash values."""
 
-    def __init__(self, notices: dict[str, str], hashes: WordHashes) -> None:
+    def __init__(self, notices: dict[str, str]) -> None:
         self.groups: dict[tuple[int, int], dict[str, np.ndarray]] = defaultdict(dict)
         for name, text in notices.items():
-            if words := _words(text.encode()):
+            words = _words(text.encode())
+            if len(words):
                 k = min(SHINGLE_WORDS, len(words))
-                own = shingles(hashes.of(words), k)
+                own = shingles(words, k)
                 self.groups[k, 1 << (len(own) - 1).bit_length()][name] = np.unique(own)
         self.tables = {}
         for key, group in self.groups.items():
@@ -91,10 +92,9 @@ def with_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
     chosen = NOTICES if notices is None else notices
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        known = Notices(chosen, hashes)
+        known = Notices(chosen)
         for batch in batches:
-            found = [known.find(hashes.of(_words(t.as_py() or b"")), least) for t in batch.column("text")]
+            found = [known.find(_words(t.as_py() or b""), least) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _FOUND)], ["doc_id", "licenses"])
 
     rows = docs.selectExpr("doc_id", "cast(cast(text as string) as binary) as text")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refaudit.llm.words import WordHashes, shingles
+from refaudit.llm.words import shingles, word_hashes
 from refaudit.session import saved
 
 GRAM = 6
@@ -93,9 +93,8 @@ def window_shards(hashes: np.ndarray, window: int) -> np.ndarray:
 
 def _shard_lists(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [np.unique(window_shards(hashes.of((t.as_py() or b"").split()), window)) for t in batch.column("text")]
+            found = [np.unique(window_shards(word_hashes(t.as_py()), window)) for t in batch.column("text")]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *found])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_order"), batch.column("text_hash"), lists], [*_KEY, "shards"])
@@ -108,11 +107,11 @@ def _segments(window: int):
     document of the same task had is known to be covered: it is sent without its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), {}
+        seen = {}
         for batch in batches:
             rows = []
             for order, text_hash, text, shared in zip(*(batch.column(c) for c in (*_KEY, "text", "shards")), strict=True):
-                words = hashes.of(text.as_py().split())
+                words = word_hashes(text.as_py())
                 shards = window_shards(words, window)
                 starts = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1]])
                 ends = np.r_[starts[1:], len(shards)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refaudit.llm.words import WordHashes, shingles
+from refaudit.llm.words import shingles, word_hashes
 
 BLOCK = 8
 #: Words of a suffix that must be equal; also how far a match is extended to each side.
@@ -44,11 +44,10 @@ def selected_positions(grams: np.ndarray, width: int) -> np.ndarray:
 
 def _suffixes(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             docs, places, heads, befores, afters = [], [], [], [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                words = hashes.of((text.as_py() or b"").split())
+                words = word_hashes(text.as_py())
                 blocks, last = shingles(words, BLOCK), shingles(words, HEAD - 2 * BLOCK)
                 at = selected_positions(blocks[: max(0, len(words) - HEAD + 1)], least_words - HEAD + 1)
                 heads.append(np.stack([blocks[at], blocks[at + BLOCK], last[at + 2 * BLOCK]]) if len(at) else np.empty((3, 0), np.uint64))
