@@ -10,10 +10,12 @@ sequence or two that each leaves half empty hardly count.
 from __future__ import annotations
 
 import os
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 END_OF_TEXT = 1
 #: Token ids of so many different words are remembered in a task.
 REMEMBERED_WORDS = 800_000
+#: ASCII punctuation but the apostrophe, which the tokenizer may join to letters after it.
+SIGNS = string.punctuation.replace("'", "")
 #: Pieces that one task packs; the number of tasks follows the number of documents.
 DOCUMENTS_PER_SHARE = 100_000
 
@@ -46,9 +50,11 @@ class WordTokens(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         new = set(chain.from_iterable(texts)).difference(self)
-        ends = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()]
-        new.difference_update(ends)
-        new.update({".", ","} - self.keys(), (x for w in ends if (x := w[:-1]) not in self))
+        # Letters and the signs after them are tokens of their own, unless the letters end in a
+        # mark once the tokenizer has normalised them.
+        ends = [(w, x, w[len(x) :]) for w in new if not w.isalpha() and (x := w.rstrip(SIGNS)) != w and normalize("NFC", x).lower().isalpha()]
+        new.difference_update([w for w, _, _ in ends])
+        new.update(x for _, *both in ends for x in both if x not in self)
         if letters := [w for w in new if w.isalpha()]:
             ids = self._encode([" ".join(letters)])[0]
             cuts = np.flatnonzero(self.last[ids]) + 1
@@ -58,7 +64,7 @@ class WordTokens(dict):
                 new.difference_update(letters)
         others = [*new]
         self.update(zip(others, (x.tobytes() for x in self._encode(others)), strict=True))
-        self.update((w, self[w[:-1]] + self[w[-1]]) for w in ends)
+        self.update([(w, self[x] + self[signs]) for w, x, signs in ends])
 
     def of(self, words: list[str]) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")

@@ -42,7 +42,7 @@ def test_samples(spark, data_root, sample):
 
 
 def test_odd_rows(spark):
-    texts = [None, "", "  ", "a b́ <|endoftext|> c", "́x 　y", "word " * 9000, "İΣ ς'S don't 12"]
+    texts = [None, "", "  ", "a b́ <|endoftext|> c", "́x 　y", "word " * 9000, "İΣ ς'S don't 12", "ab.'s c'd.. x'. don't!' İ.. क़,, x_y_ ª!!"]
     df = spark.createDataFrame([(i % 5 or None, t, 3) for i, t in enumerate(texts)], "doc_id long, text string, offset int")
     rows = packed_documents(df, FILE, 64).collect()
     check_places(rows, 64, 1.2)
