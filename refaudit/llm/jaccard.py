@@ -64,7 +64,9 @@ def band_sketch(s: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.
 
     Parts are ranges of the hash value, so the sorted set is cut, not sorted again. There are
     ``spare`` parts more than can differ. A set with fewer empty parts than that must share a
-    filled part with each partner; any other (very rare) signs its empty parts too.
+    filled part with each partner; any other (very rare) signs its empty parts too. A set
+    that is small for its band differs less from partners no smaller than itself, so the first
+    parts are enough for it; larger sets sign these too.
     """
     edge = int(band_edges()[band])
     differ = most_different(2 * edge, percent)
@@ -72,12 +74,13 @@ def band_sketch(s: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.
         return None
     spare = 2 + -(-differ // 10)
     n_parts = differ + spare
+    n_signed = spare + most_different(len(s) + min(edge, 100 * len(s) // percent), percent)
     part = ((s >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)
-    starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-    filled = part[starts]
-    xor = np.bitwise_xor.reduceat(s, starts)
-    if n_parts - len(filled) >= spare:
-        empty = np.setdiff1d(np.arange(n_parts, dtype=np.uint64), filled)
+    part = part[: np.searchsorted(part, np.uint64(n_signed))]
+    filled, starts = np.unique(part, return_index=True)
+    xor = np.bitwise_xor.reduceat(s[: len(part)], starts)
+    if n_signed - len(filled) >= spare:
+        empty = np.setdiff1d(np.arange(n_signed, dtype=np.uint64), filled)
         filled, xor = np.r_[filled, empty], np.r_[xor, np.zeros(len(empty), np.uint64)]
     n_bits = max(64, 1 << (edge - 1).bit_length())
     odd = np.bincount((s & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) & 1

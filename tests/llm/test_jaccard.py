@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
-from refaudit.llm.jaccard import near_duplicate_groups
+from refaudit.llm.jaccard import band_edges, band_sketch, most_different, near_duplicate_groups
 
 
 def brute_force(texts: dict[int, str | None], k: int, percent: int) -> dict[int, tuple[int, int]]:
@@ -77,3 +78,20 @@ def test_empty_table_and_repeated_ids(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "x y"), (3, None)]
     got = near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (1, 1), (1, 1), (2, 1), (3, 3)]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_a_signed_part(percent):
+    rng = np.random.default_rng(5)
+    edges = band_edges()
+    for _ in range(6000):
+        n = int(np.exp(rng.uniform(np.log(4), np.log(900))))
+        total = rng.integers(0, 2**64, n, np.uint64)
+        differ = most_different(2 * n, percent)
+        a, b = np.sort(total[: n - int(rng.integers(differ + 1))]), np.sort(total[int(rng.integers(differ + 1)) :])
+        common = len(np.intersect1d(a, b))
+        if 100 * common < percent * (len(a) + len(b) - common) or np.array_equal(a, b):
+            continue
+        band = int(np.searchsorted(edges, max(len(a), len(b))))
+        x, y = band_sketch(a, band, percent), band_sketch(b, band, percent)
+        assert x and y and len(np.intersect1d(x[1], y[1]))
