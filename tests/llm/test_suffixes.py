@@ -17,20 +17,29 @@ def test_every_long_repeat_is_found(spark, data_root, sample):
     got = defaultdict(set)
     for r in repeated_passages(df).collect():
         got[r.doc_id] |= set(range(r.start, r.end))
-    seen, short, total, others = set(), set(), 0, 0
+    seen, total = set(), 0
     for doc in sorted(texts):
         w = texts[doc]
-        runs = lambda n: [tuple(w[i : i + n]) for i in range(len(w) - n + 1)]
-        want = {i + k for i, run in enumerate(runs(50)) if run in seen for k in range(50)}
-        assert want <= got[doc]
-        # What is found besides is part of a run of 25 words or more that repeats, or was
-        # joined to one over a changed word whose 8-bit sign happens to be the same.
-        others += len(got[doc] - {i + k for i, run in enumerate(runs(25)) if run in short for k in range(25)})
-        seen.update(runs(50))
-        short.update(runs(25))
+        runs = [tuple(w[i : i + 50]) for i in range(len(w) - 49)]
+        want = {i + k for i, run in enumerate(runs) if run in seen for k in range(50)}
+        assert got[doc] == want
+        seen.update(runs)
         total += len(want)
     assert total > 1000
-    assert others < total / 200
+
+
+def test_only_whole_matches_with_one_document_count(spark):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    # 1,000 documents share 49 words, each between words of its own.
+    texts = [f"{line(f'l{i}-', 30)} {line('shared', 49)} {line(f'r{i}-', 30)}" for i in range(1000)]
+    # Two lines of 30 words stand in two documents, and only the last one has both.
+    texts += [f"{line('one', 30)} x", f"y {line('two', 30)}", f"{line('one', 30)} {line('two', 30)}"]
+    # One document has what precedes a line, another what follows it.
+    texts += [f"{line('p', 20)} {line('mid', 26)} a", f"b {line('mid', 26)} {line('q', 20)}", f"{line('p', 20)} {line('mid', 26)} {line('q', 20)}"]
+    # Two whole passages of two documents touch.
+    texts += [line("c", 50), line("d", 55), f"{line('c', 50)} {line('d', 55)}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in repeated_passages(df).collect()) == [(1008, 0, 50, 1006), (1008, 50, 105, 1007)]
 
 
 def test_odd_rows(spark):
