@@ -1,9 +1,10 @@
 """Quality classifier: ordinal regression of graded ratings on hashed text features.
 
-One weight for each feature places a text on a line, and ordered thresholds cut the line into
-grades: P(grade > j) = sigmoid(score - threshold j). The model is fitted on a bounded sample
-of rated documents; every document is then given its expected grade and the probability of
-reaching the wanted grade.
+A text climbs the grades step by step: each step has weights of its own for the chance to get
+beyond a grade once it is reached, since what marks the worst texts (a few words) is not what
+marks mediocre ones. P(grade > j) is the product of the steps up to j. The model is fitted on a
+bounded sample of rated documents; every document is then given its expected grade and the
+probability of reaching the wanted grade.
 """
 
 from __future__ import annotations
@@ -18,15 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 N_FEATURES = 1 << 18
+#: Beginnings of words, in characters, that are features too: rare words share them.
+BEGINNINGS = (4, 6)
 _PARTS = re.compile(rb"^(\W*)(.*?)(\W*)$", re.DOTALL)
 
 
 class WordFeatures(dict):
-    """Features of a word: its core in lower case, the signs around it, and capitals."""
+    """Features of a word: its core in lower case and how it begins, the signs around it, and capitals."""
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         before, core, after = _PARTS.match(word).groups()
         names = [b"w" + core.lower()] * bool(core) + [b"s" + before + b" " + after] * bool(before or after) + [b"capitals"] * (len(core) > 1 and core.isupper())
+        letters = core.lower().decode(errors="replace")
+        names += [b"b" + letters[:n].encode() for n in BEGINNINGS if len(letters) > n]
         found = tuple(zlib.crc32(x) % N_FEATURES for x in names)
         if len(self) < 400_000:
             self[word] = found
@@ -46,60 +51,70 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 200, least_texts: int = 4, decay: float = 3e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds of most likely grades, by gradient steps (Adam).
+def _scale(n_features: np.ndarray | int) -> np.ndarray:
+    """What each feature of a text counts, so that long texts don't get extreme scores."""
+    return 10 / np.sqrt(np.maximum(n_features, 1))
 
-    Rare grades count as much as frequent ones. Features in fewer than ``least_texts`` texts weigh nothing: they would only be learnt by heart.
-    """
-    row = np.repeat(np.arange(len(features)), [len(x) for x in features])
-    column = np.concatenate([np.empty(0, np.int32), *features])
+
+def _fit_step(features: list[np.ndarray], above: np.ndarray, rounds: int, least_texts: int, decay: float) -> np.ndarray:
+    """Weights, then the constant, of a logistic regression by gradient steps (Adam)."""
+    sizes = np.array([len(x) for x in features], int)
+    row, column = np.repeat(np.arange(len(features)), sizes), np.concatenate([np.empty(0, np.int32), *features])
     common = np.bincount(column, minlength=N_FEATURES) >= least_texts
-    row, column = row[common[column]], column[common[column]]
-    share = len(grades) / (n_grades * np.maximum(np.bincount(grades, minlength=n_grades), 1))[grades][:, None]
-    # The first threshold is free, the others follow at positive distances.
-    x = np.r_[np.zeros(N_FEATURES), -1.0, np.zeros(n_grades - 2)]
+    row, (used, column) = row[common[column]], np.unique(column[common[column]], return_inverse=True)
+    value = _scale(sizes)[row]
+    share = len(above) / (2 * np.maximum(np.bincount(above, minlength=2), 1))[above]
+    x = np.zeros(len(used) + 1)
     mean, square = np.zeros_like(x), np.zeros_like(x)
-    for t in range(1, rounds + 1):
-        weights, steps = x[:N_FEATURES], np.r_[x[N_FEATURES], np.exp(x[N_FEATURES + 1 :])]
-        score = np.bincount(row, weights[column], minlength=len(features))
-        p = _sigmoid(score[:, None] - np.cumsum(steps))
-        # P(grade = g) is a difference of neighbouring tails; this is its log's slope by each tail.
-        tails = np.c_[np.ones(len(p)), p, np.zeros(len(p))]
-        own = np.maximum(tails[np.arange(len(p)), grades] - tails[np.arange(len(p)), grades + 1], 1e-9)
-        slope = np.where(grades[:, None] - 1 == np.arange(n_grades - 1), 1, 0) - np.where(grades[:, None] == np.arange(n_grades - 1), 1, 0)
-        by_tail = share * slope * p * (1 - p) / own[:, None]
-        to_weights = np.bincount(column, by_tail.sum(1)[row], minlength=N_FEATURES) / len(p) - decay * weights
-        to_steps = -np.cumsum(by_tail.mean(0)[::-1])[::-1] * np.r_[1, steps[1:]]
-        g = np.r_[to_weights, to_steps]
+    for t in range(1, rounds + 1 if len(above) else 1):
+        error = share * (above - _sigmoid(np.bincount(row, x[column] * value, minlength=len(above)) + x[-1]))
+        g = np.r_[np.bincount(column, error[row] * value, minlength=len(used)) / len(above) - decay * x[:-1], error.mean()]
         mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
         x += 0.05 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
-    return x[:N_FEATURES].astype(np.float32), np.cumsum(np.r_[x[N_FEATURES], np.exp(x[N_FEATURES + 1 :])])
+    weights = np.zeros(N_FEATURES + 1)
+    weights[used], weights[-1] = x[:-1], x[-1]
+    return weights
+
+
+def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 200, least_texts: int = 4, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+    """Weights (feature, step) and constants of the steps from each grade to those above it.
+
+    At each step both outcomes count the same, however rare one is. Features in fewer than ``least_texts`` texts weigh nothing: they would only be learnt by heart.
+    """
+    steps = []
+    for j in range(n_grades - 1):
+        reached = np.flatnonzero(grades >= j)
+        steps.append(_fit_step([features[i] for i in reached], (grades[reached] > j).astype(int), rounds, least_texts, decay))
+    fitted = np.stack(steps, axis=1)
+    return fitted[:-1].astype(np.float32), fitted[-1]
 
 
-def graded_documents(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, sample: int = 12_000, least_probability: float = 0.4) -> DataFrame:
+def graded_documents(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, sample: int = 12_000, least_above_worst: float = 0.8, least_probability: float = 0.6) -> DataFrame:
     """doc_id, expected_grade, tail_probability (of the highest grade) and kept for each row.
 
     ``docs`` has doc_id and text; ``ratings`` doc_id and grade (0 to ``n_grades`` - 1; rows
     with a null are ignored). The model is fitted on at most ``sample`` rated documents,
-    chosen by a hash of doc_id. Without any ratings all grades are equally likely in the
-    sense of the starting thresholds. A null text has no features.
+    chosen by a hash of doc_id. Without any ratings each step is as likely as not. A null
+    text has no features. ``kept``: P(grade > 0) is at least ``least_above_worst`` and that of
+    the highest grade at least ``least_probability``.
     """
     chosen = ratings.dropna(subset=["doc_id", "grade"]).select("doc_id", F.col("grade").cast("int").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample)
     text = F.col("text").cast("string").cast("binary").alias("text")
     rated = docs.select("doc_id", text).join(chosen, "doc_id").select("grade", "text").mapInArrow(_features, "grade int, features binary").collect()
     rows = sorted((r.grade, bytes(r.features)) for r in rated)
-    weights, thresholds = fit_ordinal([np.frombuffer(x, np.int32) for _, x in rows], np.array([g for g, _ in rows], int), n_grades)
-    model = docs.sparkSession.sparkContext.broadcast((weights, thresholds))
+    fitted = fit_ordinal([np.frombuffer(x, np.int32) for _, x in rows], np.array([g for g, _ in rows], int), n_grades)
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, (weights, thresholds) = WordFeatures(), model.value
+        words, (weights, constants) = WordFeatures(), model.value
         for batch in batches:
-            score = np.array([weights[words.of(x.as_py())].sum() for x in batch.column("text")], float)
-            p = _sigmoid(score[:, None] - thresholds)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p.sum(1)), pa.array(p[:, -1])], ["doc_id", "expected_grade", "tail_probability"])
+            found = [words.of(x.as_py()) for x in batch.column("text")]
+            score = np.array([weights[x].sum(axis=0) * _scale(len(x)) for x in found], float).reshape(-1, n_grades - 1)
+            p = _sigmoid(score + constants).cumprod(axis=1)
+            kept = (p[:, 0] >= least_above_worst) & (p[:, -1] >= least_probability)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p.sum(1)), pa.array(p[:, -1]), pa.array(kept)], ["doc_id", "expected_grade", "tail_probability", "kept"])
 
-    scored = docs.select("doc_id", text).mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, expected_grade double, tail_probability double")
-    return scored.withColumn("kept", F.col("tail_probability") >= least_probability)
+    return docs.select("doc_id", text).mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, expected_grade double, tail_probability double, kept boolean")
 
 
 def ratings_of(labels: DataFrame) -> DataFrame:
