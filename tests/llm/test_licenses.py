@@ -26,3 +26,11 @@ def test_changed_notices_and_odd_rows(spark):
     assert got == [[], [], ["MIT (permission notice)"], [], ["all rights reserved"], []]
     assert with_licenses(df.limit(0)).count() == 0
     assert all(not r.licenses for r in with_licenses(df, {}).collect())
+
+
+def test_no_shortened_notice_is_missed(spark):
+    start = " ".join(NOTICES["BSD (notice)"].split()[:18])
+    filler = lambda doc, side, n: " ".join(f"{side}{doc}-{i}" for i in range(n))
+    texts = [(doc, f"{filler(doc, 'a', 40 + doc % 64)} {start} {filler(doc, 'b', 100)}") for doc in range(8000)]
+    found = with_licenses(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found.where("licenses[0].license <=> 'BSD (notice)'").count() == len(texts)
