@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
 
@@ -29,7 +29,7 @@ REMEMBERED_WORDS = 800_000
 #: Characters of a long text that are encoded at once.
 SLICE = 1 << 20
 #: The tokenizer always starts a new token at a space before a visible character.
-_WORD_START = re.compile(r" (?=[^\s\x85᠎​-‍⁠﻿])")
+_WORD_START = re.compile(r" (?=[^\s\x85\u180e\u200b-\u200d\u2060\ufeff])")
 
 
 class SpacedTokens(dict):
@@ -46,12 +46,12 @@ class SpacedTokens(dict):
         self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: Iterable[str]) -> None:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = list(set(words).difference(self))
+        new = [w for w in set(words) if w not in self]
         plain = [w for w in new if " " not in w and "<|" not in w]
         if plain:
             # All at once; the ids are then cut where a space begins a token.
@@ -60,21 +60,44 @@ class SpacedTokens(dict):
             if len(cuts) == len(plain):
                 whole, at = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
                 self.update(zip(plain, map(whole.__getitem__, map(slice, at, at[1:])), strict=True))
-        self.update((w, self._encode(" " + w).tobytes()) for w in new if w not in self)
-
-    def of(self, text: str) -> np.ndarray:
-        """The ids of a text, then the end of text."""
-        if "<|" in text:  # perhaps a special token, which may take what is around it
-            return np.append(self._encode(text), np.uint32(END_OF_TEXT)).astype("<u4")
-        found, at = [], 0
-        while at < len(text):
-            cut = _WORD_START.search(text, at + SLICE)
-            end = cut.start() if cut else len(text)
-            first, *words = _WORD_START.split(text[at:end])
-            self._learn(words)
-            found += [self._encode(first).tobytes(), *map(self.__getitem__, words)]
-            at = end
-        return np.append(np.frombuffer(b"".join(found), "<u4"), np.uint32(END_OF_TEXT)).astype("<u4")
+        self.update([(w, self._encode(" " + w).tobytes()) for w in new if w not in self])
+
+    def _of(self, texts: list[str]) -> list[bytes]:
+        words = [_WORD_START.split(text) for text in texts]
+        self._learn(chain.from_iterable(x[1:] for x in words))
+        return [b"".join([self._encode(first).tobytes(), *map(self.__getitem__, rest)]) for first, *rest in words]
+
+    def of(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text, then the end of text."""
+        for group in _groups(texts):
+            slices = [_slices(text) for text in group]
+            found = iter(self._of([*chain.from_iterable(slices)]))
+            for text, parts in zip(group, slices, strict=True):
+                ids = b"".join([next(found) for _ in parts])
+                if "<|" in text:  # perhaps a special token, which may take what is around it
+                    ids = self._encode(text).tobytes()
+                yield np.frombuffer(ids + END_OF_TEXT.to_bytes(4, "little"), "<u4")
+
+
+def _slices(text: str) -> list[str]:
+    """A long text in parts that begin at a word."""
+    found, at = [], 0
+    while len(text) - at > SLICE and (cut := _WORD_START.search(text, at + SLICE)):
+        found.append(text[at : cut.start()])
+        at = cut.start()
+    return [*found, text[at:]]
+
+
+def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Some hundred texts at a time, fewer if they are long."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size > SLICE:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 @cache
@@ -104,9 +127,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, shard_tok
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row[:4], [pa.int32(), pa.int32(), pa.int64(), pa.int64()])] + [_one_list(x) for x in row[4:]], FIELDS)
 
         for batch in batches:
-            for i, text in enumerate(batch.column("text").to_pylist()):
+            for i, ids in enumerate(tokens.of(batch.column("text").fill_null("").to_pylist())):
                 names.append(batch.column("doc_id").slice(i, 1))
-                found.append(tokens.of(text or ""))
+                found.append(ids)
                 size += len(found[-1])
                 if size >= shard_tokens:
                     yield shard()
