@@ -25,11 +25,13 @@ from refaudit.session import new_work_dir
 END_OF_TEXT = 0
 SHARD_TOKENS = 1 << 20
 #: Different words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_400_000
 #: Characters of a long text that are encoded at once.
 SLICE = 1 << 20
 #: The tokenizer always starts a new token at a space before a visible character.
-_WORD_START = re.compile(r" (?=[^\s\x85\u180e\u200b-\u200d\u2060\ufeff])")
+_VISIBLE = r"[^\s\x85\u180e\u200b-\u200d\u2060\ufeff]"
+_WORD = re.compile(_VISIBLE)
+_WORD_START = re.compile(f" (?={_VISIBLE})")
 
 
 class SpacedTokens(dict):
@@ -41,42 +43,50 @@ class SpacedTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
+        self.kind = "<u2" if self.bits <= 16 else "<u4"
         self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
         # Byte-level vocabularies write a space as this letter.
         self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
     def _learn(self, words: Iterable[str]) -> None:
+        """Encode the words that are new, if the tokenizer divides the text before them."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = [w for w in set(words) if w not in self]
+        new = [w for w in set(words) if w not in self and _WORD.match(w)]
         plain = [w for w in new if " " not in w and "<|" not in w]
         if plain:
             # All at once; the ids are then cut where a space begins a token.
             ids = self._encode(" " + " ".join(plain))
             cuts = np.flatnonzero(self.starts[ids])
             if len(cuts) == len(plain):
-                whole, at = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+                whole, at = ids.tobytes(), [*(ids.itemsize * cuts).tolist(), ids.nbytes]
                 self.update(zip(plain, map(whole.__getitem__, map(slice, at, at[1:])), strict=True))
         self.update([(w, self._encode(" " + w).tobytes()) for w in new if w not in self])
 
-    def _of(self, texts: list[str]) -> list[bytes]:
-        words = [_WORD_START.split(text) for text in texts]
+    def _of(self, texts: list[str]) -> Iterator[bytes]:
+        words = [text.split(" ") for text in texts]
         self._learn(chain.from_iterable(x[1:] for x in words))
-        return [b"".join([self._encode(first).tobytes(), *map(self.__getitem__, rest)]) for first, *rest in words]
+        for text, (first, *rest) in zip(texts, words, strict=True):
+            try:
+                found = [*map(self.__getitem__, rest)]
+            except KeyError:  # spaces follow each other
+                first, *rest = _WORD_START.split(text)
+                found = [self.get(w) or self._encode(" " + w).tobytes() for w in rest]
+            yield b"".join([self._encode(first).tobytes(), *found])
 
     def of(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text, then the end of text."""
         for group in _groups(texts):
             slices = [_slices(text) for text in group]
-            found = iter(self._of([*chain.from_iterable(slices)]))
+            found = self._of([*chain.from_iterable(slices)])
             for text, parts in zip(group, slices, strict=True):
                 ids = b"".join([next(found) for _ in parts])
                 if "<|" in text:  # perhaps a special token, which may take what is around it
                     ids = self._encode(text).tobytes()
-                yield np.frombuffer(ids + END_OF_TEXT.to_bytes(4, "little"), "<u4")
+                yield np.append(np.frombuffer(ids, self.kind), np.array(END_OF_TEXT, self.kind))
 
 
 def _slices(text: str) -> list[str]:

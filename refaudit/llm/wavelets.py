@@ -28,16 +28,16 @@ class WaveletMatrix:
         planes, ones, zeros = [], [], []
         room = (len(numbers) // BLOCK + 1) * BLOCK
         for level in reversed(range(bits)):
-            high = (numbers >> numbers.dtype.type(level)) & numbers.dtype.type(1) != 0
+            high = (numbers & numbers.dtype.type(1 << level)).astype(bool)
             packed = np.zeros(room // 8, np.uint8)
             packed[: (len(high) + 7) // 8] = np.packbits(high, bitorder="little")
             plane = packed.view("<u8")
             counts = np.bitwise_count(plane).reshape(-1, _WORDS).sum(axis=1, dtype=np.int64)
             planes.append(plane)
             ones.append((np.cumsum(counts) - counts).astype("<u4"))
-            low = numbers[~high]
+            low = np.compress(~high, numbers)
             zeros.append(len(low))
-            numbers = np.concatenate([low, numbers[high]])
+            numbers = np.concatenate([low, np.compress(high, numbers)])
         return cls(len(numbers), planes, ones, zeros)
 
     @classmethod
@@ -49,12 +49,13 @@ class WaveletMatrix:
 
     def numbers(self) -> np.ndarray:
         """All numbers in their order, put together from the lowest plane up."""
-        found = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        found = np.zeros(self.size, kind)
         for level in reversed(range(len(self.planes))):
             high, dealt = self._bits(level), found
             found = np.empty_like(dealt)
             found[~high] = dealt[: self.zeros[level]]
-            found[high] = dealt[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            found[high] = dealt[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
         return found
 
     def _ones_before(self, level: int, at: np.ndarray) -> np.ndarray:
