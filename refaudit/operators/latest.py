@@ -33,16 +33,21 @@ REFERRAL_TIE_BREAK = (
 )
 
 
+def number_of_nulls(columns: Sequence[str]) -> Column:
+    return F.size(F.filter(F.array(*[F.col(c).isNull() for c in columns]), lambda missing: missing))
+
+
 def current_referrals(refs: DataFrame) -> DataFrame:
     """One row per ``referral_id``: the version with the latest ``updated_at``.
 
     Ties go to the larger status id, then a version carrying a transaction id, then one
-    carrying a reward id. Exact re-deliveries are identical and collapse to one row.
+    carrying a reward id, then the one with fewer nulls. Exact re-deliveries are identical and collapse to one row.
     Late-arriving versions win only when their ``updated_at`` is later. Works on raw
     rows (``updated_at`` as ISO text) or typed rows; columns are returned unchanged.
     """
     typed = dict(refs.dtypes).get("updated_at") == "timestamp"
     updated = F.col("updated_at") if typed else parse_instant("updated_at")
+    others = [c for c in REFERRAL_TIE_BREAK if c in refs.columns]
     return latest_per_key(
         refs,
         ["referral_id"],
@@ -51,7 +56,8 @@ def current_referrals(refs: DataFrame) -> DataFrame:
             F.col("user_referral_status_id").desc_nulls_last(),
             F.col("transaction_id").isNotNull().desc(),
             F.col("referral_reward_id").isNotNull().desc(),
-            *[F.col(c).asc_nulls_last() for c in REFERRAL_TIE_BREAK if c in refs.columns],
+            number_of_nulls(others).asc(),
+            *[F.col(c).asc_nulls_last() for c in others],
         ],
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from refaudit.functions.text import phone_key
 from refaudit.operators.components import connected_components
+from refaudit.operators.cycles import strong_components
 from refaudit.plans.enrich import current_referral_rows
 from refaudit.sources.tables import Sources, job
 
@@ -77,6 +78,18 @@ def phone_linked_accounts(src: Sources) -> DataFrame:
     )
 
 
+@job
+def referral_rings(src: Sources) -> DataFrame:
+    """People who refer each other in a circle, directly or through others.
+
+    Every version of a referral counts. Each member of a ring gets the ring's smallest id and
+    the number of its members; ids need no member record.
+    """
+    members = strong_components(src["user_referrals"], "referrer_id", "referee_id")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "component").select(F.col("node").alias("member_id"), F.col("component").alias("ring_id"), "size")
+
+
 # Damping factor and convergence tolerance of the influence rank.
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-5

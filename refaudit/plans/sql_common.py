@@ -38,7 +38,7 @@ def phone(col: str) -> str:
 
 
 # Current version per referral: latest updated_at, then larger status id, then a version
-# carrying a transaction id, then one carrying a reward id.
+# carrying a transaction id, then one carrying a reward id, then the one with fewer nulls.
 CURRENT_REFERRALS_CTE = f"""
 cur AS (
   SELECT * EXCLUDE (rn_) FROM (
@@ -46,6 +46,8 @@ cur AS (
       PARTITION BY referral_id
       ORDER BY {instant('updated_at')} DESC NULLS LAST, user_referral_status_id DESC NULLS LAST,
                (transaction_id IS NOT NULL) DESC, (referral_reward_id IS NOT NULL) DESC,
+               len(list_filter([referral_at IS NULL, referee_id IS NULL, referral_reward_id IS NULL, referral_source IS NULL,
+                                referrer_id IS NULL, transaction_id IS NULL], lambda x: x)),
                referral_at, referee_id, referee_name, referee_phone, referral_reward_id,
                referral_source, referrer_id, transaction_id, updated_at) AS rn_
     FROM user_referrals) WHERE rn_ = 1

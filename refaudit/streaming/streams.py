@@ -27,7 +27,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from refaudit.functions.text import parse_flag, upper_trim
 from refaudit.functions.times import parse_instant
-from refaudit.operators.latest import REFERRAL_TIE_BREAK, latest_per_key
+from refaudit.operators.latest import REFERRAL_TIE_BREAK, latest_per_key, number_of_nulls
 from refaudit.plans import sql_common as Q
 from refaudit.session import new_work_dir
 from refaudit.sources.schemas import RAW_SCHEMAS
@@ -122,7 +122,7 @@ def current_state_aggregate(versions: DataFrame) -> DataFrame:
     """Streaming-safe current version per referral: the least of an ordered struct.
 
     The order is that of ``current_referrals``: latest ``updated_at``, larger status id, has
-    a transaction id, has a reward id, then its tie-break columns ascending, nulls last.
+    a transaction id, has a reward id, fewer nulls, then its tie-break columns ascending, nulls last.
     The raw columns follow, so exact repeats collapse.
     """
     raw_cols = [c for c in versions.columns if c != "referral_id"]
@@ -130,7 +130,7 @@ def current_state_aggregate(versions: DataFrame) -> DataFrame:
     newest_first = [-F.unix_micros(parse_instant("updated_at")), -F.col("user_referral_status_id").cast("long")]
     order = [x for c in newest_first for x in (c.isNull(), c)]
     order += [F.col("transaction_id").isNull(), F.col("referral_reward_id").isNull()]
-    order += [x for c in values.values() for x in (c.isNull(), c)]
+    order += [number_of_nulls([*REFERRAL_TIE_BREAK])] + [x for c in values.values() for x in (c.isNull(), c)]
     ordered = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)], *map(F.col, raw_cols))
     agg = versions.groupBy("referral_id").agg(F.min(ordered).alias("v"))
     return agg.select("referral_id", *[F.col(f"v.{c}").alias(c) for c in raw_cols])
