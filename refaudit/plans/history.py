@@ -61,11 +61,11 @@ def month_end_status_counts(src: Sources) -> DataFrame:
     )
     sums = changes.groupBy("month", F.col("x.status").alias("status_id")).agg(F.sum("x.change").alias("change"))
     # From here on there is a row for each month and status at most.
-    last_month = last.agg(F.max("month").alias("last_month"))
+    last_month = last.agg(F.max("month")).scalar()
     by_status = Window.partitionBy("status_id").orderBy("month")
     totals = sums.select("month", "status_id", F.sum("change").over(by_status).alias("referrals"), F.lead("month").over(by_status).alias("next")).where("referrals > 0")
-    until = F.coalesce(F.add_months("next", -1), F.col("last_month"))
-    months = totals.join(F.broadcast(last_month)).select(F.explode(F.sequence("month", until, F.expr("interval 1 month"))).alias("month"), "status_id", "referrals")
+    until = F.coalesce(F.add_months("next", -1), last_month)
+    months = totals.select(F.explode(F.sequence("month", until, F.expr("interval 1 month"))).alias("month"), "status_id", "referrals")
     names = broadcast_if_small(src["user_referral_statuses"].select(F.col("id").alias("status_id"), F.col("description").alias("status")))
     return months.join(names, "status_id", "left").select("month", F.col("status_id").alias("user_referral_status_id"), "status", "referrals")
 

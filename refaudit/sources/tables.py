@@ -31,14 +31,18 @@ def _missing_path(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
 
 
-def read_csv_source(spark: SparkSession, path: str, table: str, keep_extra: bool = True) -> DataFrame:
+def read_csv_source(spark: SparkSession, path: str, table: str, keep_extra: bool = True, line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV export of a source table.
 
+    Fields may hold line breaks. A file then goes to a single task, since only its start tells
+    where rows begin. Without ``line_breaks`` Spark reads a large file in many parts, which is
+    right only if no field has any.
+
     Every field is read as text, missing-value tokens become null, and the table is
     conformed to its declared schema by column name (absent columns become typed nulls,
     unparseable numbers null). Extra columns the export carries are kept as text.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False, nullValue=None)
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=line_breaks, inferSchema=False, nullValue=None)
     nulled = raw.select(
         *[F.when(F.col(f"`{c}`").isin(MISSING_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )
@@ -46,26 +50,51 @@ def read_csv_source(spark: SparkSession, path: str, table: str, keep_extra: bool
     return conform(nulled, [(f.name, f.dataType) for f in schema.fields], keep_extra=keep_extra)
 
 
-def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one source table with its declared schema (never inferred).
+def find_source(spark: SparkSession, folder: str, table: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame | None:
+    """A source table with its declared schema (never inferred), or None if the folder has none.
 
-    Parquet (or another typed format) is read with the declared schema; CSV exports go
-    through :func:`read_csv_source`. A missing table gives a warning and an empty DataFrame with the
-    declared schema, so every downstream join and projection keeps a stable shape.
+    CSV exports go through :func:`read_csv_source`.
     """
     schema = RAW_SCHEMAS[table]
     for name in (table, *FILE_NAME_ALTERNATIVES.get(table, ())):
         path = os.path.join(folder, f"{name}.{fmt}")
         try:
             if fmt == "csv":
-                return read_csv_source(spark, path, table, keep_extra=False)
+                return read_csv_source(spark, path, table, keep_extra=False, line_breaks=line_breaks)
             df = spark.read.schema(schema).format(fmt).load(path)
             return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         except AnalysisException as exc:
             if not _missing_path(exc):
                 raise
-    warnings.warn(f"no {table} in {folder}: it is read as an empty table", stacklevel=2)
-    return spark.createDataFrame([], schema)
+    return None
+
+
+def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
+    """As :func:`find_source`, but a missing table gives a warning and an empty DataFrame with
+    the declared schema, so every downstream join and projection keeps a stable shape."""
+    found = find_source(spark, folder, table, fmt, line_breaks)
+    if found is None:
+        warnings.warn(f"no {table} in {folder}: it is read as an empty table", stacklevel=2)
+        return spark.createDataFrame([], RAW_SCHEMAS[table])
+    return found
+
+
+def source_load_report(spark: SparkSession, folder: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
+    """Whether each of the seven sources is there, with its numbers of rows and columns.
+
+    A missing one gives a warning and counts as an empty table with its declared columns, so a
+    wrong folder never passes for a clean audit.
+    """
+    counts = []
+    for table in SOURCE_TABLES:
+        found = find_source(spark, folder, table, fmt, line_breaks)
+        if found is None:
+            warnings.warn(f"no {table} in {folder}", stacklevel=2)
+            n_rows, n_columns = spark.range(1).select(F.lit(0).cast("long").alias("rows")), len(RAW_SCHEMAS[table])
+        else:
+            n_rows, n_columns = found.agg(F.count(F.lit(1)).alias("rows")), len(found.columns)
+        counts.append(n_rows.select(F.lit(table).alias("table"), F.lit(found is not None).alias("found"), "rows", F.lit(n_columns).cast("long").alias("columns")))
+    return functools.reduce(DataFrame.unionAll, counts)
 
 
 def load_catalog(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -76,19 +105,19 @@ def load_catalog(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict
 class Sources:
     """Lazily read source tables of one folder, each read at most once per plan."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
-        self.spark, self.folder, self.fmt = spark, folder, fmt
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", line_breaks: bool = True):
+        self.spark, self.folder, self.fmt, self.line_breaks = spark, folder, fmt, line_breaks
         self._cache: dict[str, DataFrame] = {}
 
     def with_table(self, table: str, df: DataFrame) -> "Sources":
         """The same sources with one table replaced, e.g. by the state of a stream."""
-        other = Sources(self.spark, self.folder, self.fmt)
+        other = Sources(self.spark, self.folder, self.fmt, self.line_breaks)
         other._cache = {**self._cache, table: df.select(*RAW_SCHEMAS[table].fieldNames())}
         return other
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
-            self._cache[table] = read_source(self.spark, self.folder, table, self.fmt)
+            self._cache[table] = read_source(self.spark, self.folder, table, self.fmt, self.line_breaks)
         return self._cache[table]
 
 

@@ -6,12 +6,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from refaudit.operators.columns import conform, prefix_columns
 from refaudit.plans import verdicts
 from refaudit.sources.schemas import RAW_SCHEMAS
-from refaudit.sources.tables import Sources
+from refaudit.sources.tables import Sources, source_load_report
 
 
 def _write(folder, name, text):
@@ -69,3 +70,27 @@ def test_conform_and_prefix(spark):
     assert p.columns == ["referrer_user_id", "referrer_old_name", "referrer_other"]
     with pytest.raises(ValueError):
         prefix_columns(df, "", taken=["id"])
+
+
+def test_large_exports_are_read_in_parts(spark, scratch):
+    row = ("x" * 30, "", None, None, None, 1, "a, \"b\"", None, None, "2024-01-01T00:00:00Z", 1)
+    df = spark.createDataFrame([row], RAW_SCHEMAS["user_referrals"]).crossJoin(spark.range(20_000)).drop("id")
+    df.coalesce(1).write.options(header=True, quoteAll=True, escape='"').csv(f"{scratch}/user_referrals.csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 200_000)
+    try:
+        safe, parts = (Sources(spark, scratch, "csv", line_breaks)["user_referrals"] for line_breaks in (True, False))
+        assert safe.rdd.getNumPartitions() == 1 < parts.rdd.getNumPartitions()
+        assert safe.count() == parts.count() == parts.where(F.col("referral_source") == 'a, "b"').count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_load_report(spark, scratch):
+    spark.createDataFrame([(1, "one\nline, \"two\"", "")] * 3, RAW_SCHEMAS["user_referral_statuses"]).write.options(header=True, escape='"').csv(f"{scratch}/user_referral_statuses.csv")
+    spark.createDataFrame([], RAW_SCHEMAS["referral_rewards"]).write.options(header=True).csv(f"{scratch}/referral_rewards.csv")
+    with pytest.warns(UserWarning) as warned:
+        rows = source_load_report(spark, scratch, "csv").collect()
+    found = {r.table: tuple(r)[1:] for r in rows}
+    assert len(rows) == 7 and found.pop("user_referral_statuses") == (True, 3, 3) and found.pop("referral_rewards") == (True, 0, 4)
+    assert found == {t: (False, 0, len(RAW_SCHEMAS[t])) for t in found}
+    assert all(any(t in str(w.message) for w in warned) for t in found)
