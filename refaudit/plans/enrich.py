@@ -27,6 +27,7 @@ from refaudit.operators.latest import (
     latest_referral_logs,
     latest_user_rows,
 )
+from refaudit.session import saved
 from refaudit.sources.schemas import STATUS_FAILED, STATUS_PENDING, STATUS_SUCCESSFUL
 from refaudit.sources.tables import (
     Sources,
@@ -60,6 +61,22 @@ def current_referral_rows(src: Sources, with_text: bool = False) -> DataFrame:
     return typed_referrals(current_referrals(raw))
 
 
+def for_referrals(src: Sources, referral_ids: DataFrame) -> Sources:
+    """The same sources with only the rows that a verdict on some referrals depends on.
+
+    ``referral_ids`` has a column of that name. The chosen versions are written once, and the
+    members, leads, log rows and payments that they name are then found by semi-joins, which
+    send no row of those large tables anywhere if few referrals are chosen.
+    """
+    versions = saved(src["user_referrals"].join(referral_ids.select("referral_id").distinct(), "referral_id", "left_semi"), "chosen-versions")
+    chosen = src.with_table("user_referrals", versions)
+    keys = {"user_referral_logs": ("user_referral_id", ["referral_id"]), "paid_transactions": ("transaction_id", ["transaction_id"]), "user_logs": ("user_id", ["referrer_id", "referee_id"]), "lead_logs": ("lead_id", ["referee_id"])}
+    for table, (key, names) in keys.items():
+        named = versions.select(F.explode(F.array(*names)).alias(key)).where(F.col(key).isNotNull()).distinct()
+        chosen = chosen.with_table(table, src[table].join(named, key, "left_semi"))
+    return chosen
+
+
 def status_lookup(src: Sources) -> DataFrame:
     """Status id -> description as stored and its normalised key."""
     s = src["user_referral_statuses"]

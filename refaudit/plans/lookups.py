@@ -20,6 +20,7 @@ from refaudit.operators.latest import (
     latest_user_rows as _latest_users,
 )
 from refaudit.operators.sequence import dense_sequence_ids
+from refaudit.operators.upsert import read_keyed, upsert
 from refaudit.plans.enrich import (
     current_referral_rows,
     lead_lookup,
@@ -93,20 +94,11 @@ def upsert_current_state(versions: DataFrame, target: str) -> DataFrame:
 
     The target holds one row per ``referral_id``; a version replaces the stored row only
     when it is newer under the current-version order, so rerunning on the same input
-    leaves the target unchanged. The merged rows are checkpointed before the target is
-    overwritten, so the write never reads the files it replaces.
+    leaves the target unchanged. Only buckets of referrals that have new versions are written,
+    and a failed write leaves the stored state as it was.
     """
-    spark = versions.sparkSession
-    try:
-        existing = spark.read.parquet(target).select(*versions.columns)
-        merged_input = existing.unionByName(versions)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        merged_input = versions
-    merged = current_referrals(merged_input).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    upsert(versions, target, "referral_id", current_referrals)
+    return read_keyed(versions.sparkSession, target, versions.schema)
 
 
 @job

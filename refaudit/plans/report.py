@@ -12,10 +12,10 @@ from refaudit.functions.text import parse_flag, strip_ws
 from refaudit.operators.joins import left_join_spread_nulls
 from refaudit.operators.latest import latest_user_rows
 from refaudit.operators.sequence import dense_sequence_ids
-from refaudit.plans.enrich import display_columns
+from refaudit.plans.enrich import display_columns, for_referrals
 from refaudit.plans.quality import profile_sources, read_csv, write_csv, write_profile_csv
 from refaudit.plans.verdicts import best_row_per_referral, classified_rows, deciding_row_per_referral
-from refaudit.session import new_work_dir
+from refaudit.session import new_work_dir, saved
 from refaudit.sources.tables import Sources, job
 
 # Report size the programme asks for; earned referrals are all kept even beyond it.
@@ -62,12 +62,15 @@ _TEXT_DEFAULTS = [
 ]
 
 
-def report_rows(src: Sources) -> DataFrame:
-    """One verdict row per current referral, in report columns, ``report_tier`` kept."""
+def report_rows(src: Sources, numbered: DataFrame | None = None) -> DataFrame:
+    """One verdict row per current referral, in report columns, ``report_tier`` kept.
+
+    ``referral_details_id`` counts the referrals of ``numbered``, or else of ``src``.
+    """
     best = best_row_per_referral(classified_rows(src, with_text=True))
     best = display_columns(best)
     # Every current referral is one distinct referral id, so the ids need only that column.
-    ids = dense_sequence_ids(src["user_referrals"], "referral_id", "referral_details_id")
+    ids = dense_sequence_ids(src["user_referrals"] if numbered is None else numbered, "referral_id", "referral_details_id")
     df = best.join(ids, "referral_id", "left")
     cols: dict[str, Column] = {
         "referral_details_id": F.col("referral_details_id"),
@@ -126,26 +129,42 @@ def quota_select(rows: DataFrame, quota: int | None = DEFAULT_QUOTA) -> DataFram
     return rows.where(F.col("report_tier") == 1).unionByName(top).orderBy(*order)
 
 
+def chosen_referrals(src: Sources, quota: int | None = DEFAULT_QUOTA) -> DataFrame:
+    """The referrals of the report: their id, and a ``place`` that ascends in report order.
+
+    They are chosen by a few columns. Names, phones and all else that the report only shows are
+    attached to the chosen ones alone.
+    """
+    best = best_row_per_referral(classified_rows(src))
+    order = [F.col("transaction_at").alias("_order_transaction_at"), F.col("referral_at").alias("_order_referral_at")]
+    candidates = saved(best.select("referral_id", "report_tier", *order), "report-candidates")
+    return saved(quota_select(candidates, quota).select("referral_id", F.monotonically_increasing_id().alias("place")), "chosen-referrals")
+
+
+def in_report_order(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    return rows.join(chosen, "referral_id").orderBy("place").drop("place")
+
+
 @job
 def quota_selection(src: Sources, quota: int | None = DEFAULT_QUOTA) -> DataFrame:
     """The report's referrals with their tier, in report order."""
-    selected = quota_select(report_rows(src).checkpoint(eager=True), quota)
-    return selected.select("report_tier", *[name for name, _ in REPORT_COLUMNS])
+    chosen = chosen_referrals(src, quota)
+    rows = in_report_order(report_rows(for_referrals(src, chosen), src["user_referrals"]), chosen)
+    return rows.select("report_tier", *[name for name, _ in REPORT_COLUMNS])
 
 
 @job
 def audit_report(src: Sources, quota: int | None = DEFAULT_QUOTA) -> DataFrame:
     """The prioritised report in its 24 documented columns."""
-    selected = quota_select(report_rows(src).checkpoint(eager=True), quota)
-    return selected.select(*[name for name, _ in REPORT_COLUMNS])
+    return quota_selection(src, quota).drop("report_tier")
 
 
 @job
 def unreported_referrals(src: Sources, quota: int | None = DEFAULT_QUOTA) -> DataFrame:
     """Referrals left out of the quota report, with their verdict, for follow-up."""
-    rows = report_rows(src).checkpoint(eager=True)
-    chosen = quota_select(rows, quota).select("referral_id")
-    return rows.join(chosen, "referral_id", "left_anti").select(*[name for name, _ in REPORT_COLUMNS])
+    others = src["user_referrals"].join(chosen_referrals(src, quota), "referral_id", "left_anti")
+    rows = report_rows(src.with_table("user_referrals", others), src["user_referrals"])
+    return rows.select(*[name for name, _ in REPORT_COLUMNS])
 
 
 def data_dictionary(spark, schema: StructType) -> DataFrame:
@@ -232,14 +251,16 @@ def referral_audit_report(src: Sources, out_dir: str | None = None, quota: int |
 
     Profiles the seven sources, judges every referral, and writes under ``out_dir``:
     ``profiling_report`` (CSV), ``final_report`` (CSV, the prioritised report) and
-    ``data_dictionary`` (CSV). The verdict rows are checkpointed once, so the quota
-    selection does not recompute the joins, and the written report is returned.
+    ``data_dictionary`` (CSV). Returns the written report, in its order.
     """
     spark = src.spark
     out = out_dir or new_work_dir(spark, "referral-audit")
     write_profile_csv(profile_sources(src), os.path.join(out, "profiling_report"))
-    rows = report_rows(src).checkpoint(eager=True)
-    report = quota_select(rows, quota).select(*[name for name, _ in REPORT_COLUMNS])
+    chosen = chosen_referrals(src, quota)
+    rows = report_rows(for_referrals(src, chosen), src["user_referrals"])
+    report = in_report_order(rows, chosen).select(*[name for name, _ in REPORT_COLUMNS])
     write_csv(report, os.path.join(out, "final_report"))
     write_csv(data_dictionary(spark, report.schema), os.path.join(out, "data_dictionary"))
-    return read_csv(spark, os.path.join(out, "final_report"), report.schema)
+    written = read_csv(spark, os.path.join(out, "final_report"), report.schema)
+    # Files are read in any order.
+    return in_report_order(written, chosen).select(*report.columns)

@@ -5,6 +5,12 @@ Referral ids and people below are made up for the test.
 
 from __future__ import annotations
 
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from refaudit.operators.upsert import read_keyed, upsert
 from refaudit.plans import lookups
 from tests.tables import write_tables
 
@@ -31,3 +37,27 @@ def test_upsert_is_idempotent_and_keeps_newest(spark, tmp_path):
     rows = {r.referral_id: (r.user_referral_status_id, r.transaction_id)
             for r in lookups.referral_current_state(spark, later, target=target).collect()}
     assert rows == {"a": (2, "t"), "b": (3, None), "c": (1, None)}
+
+
+def test_only_touched_buckets_are_written_and_failures_change_nothing(spark, tmp_path):
+    target, schema = str(tmp_path / "target"), "k string, v long"
+    latest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
+    rows = {f"k{i}": i for i in range(100)} | {None: 5}
+    frame = lambda values: spark.createDataFrame([*values.items()], schema)
+    stored = lambda: {r.k: r.v for r in read_keyed(spark, target, frame(rows).schema).collect()}
+    assert stored() == {}
+    upsert(frame(rows), target, "k", latest, buckets=8)
+    before = set(os.listdir(f"{target}/rows"))
+    upsert(frame({"k7": 1000, "new": 1}), target, "k", latest)
+    (written,) = set(os.listdir(f"{target}/rows")) - before
+    assert len([f for f in os.listdir(f"{target}/rows/{written}") if f.startswith("bucket=")]) <= 2
+    assert stored() == rows | {"k7": 1000, "new": 1}
+
+    # The job fails while it writes, after other tasks have written their part.
+    broken = lambda df: latest(df).withColumn("v", F.when(F.col("k") == "k3", F.raise_error(F.lit("made up")).cast("long")).otherwise(F.col("v") + 1))
+    with pytest.raises(Exception, match="made up"):
+        upsert(frame(rows), target, "k", broken)
+    assert stored() == rows | {"k7": 1000, "new": 1}
+    upsert(frame({}), target, "k", latest)
+    upsert(frame({"k3": 77}), target, "k", latest)
+    assert stored() == rows | {"k7": 1000, "new": 1, "k3": 77}
