@@ -7,7 +7,8 @@ a failure rewrites the same output: a restart resumes without loss or double cou
 
 Targets are change logs: every micro-batch appends the current rows of the keys it
 changed under its own ``batch_id`` partition (update output mode), and readers take the
-newest row per key. A batch costs its own size, never the size of the whole state.
+newest row per key. A batch costs its own size, never the size of the whole state. Now and then
+the verdict stream writes the current rows as a whole, so that readers need only later batches.
 
 No watermark is set by default: late rows must still count, so state is kept for every
 key. Pass ``watermark`` to bound state when a lateness limit is acceptable.
@@ -19,6 +20,7 @@ Each ``*_stream`` function runs its query until the available input is consumed
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from refaudit.functions.text import parse_flag, upper_trim
 from refaudit.functions.times import parse_instant
-from refaudit.operators.latest import REFERRAL_TIE_BREAK, latest_per_key, number_of_nulls
+from refaudit.operators.latest import REFERRAL_TIE_BREAK, current_referrals, latest_per_key, number_of_nulls
 from refaudit.plans import sql_common as Q
+from refaudit.plans.enrich import for_referrals
+from refaudit.plans.verdicts import referral_verdicts
 from refaudit.session import new_work_dir
 from refaudit.sources.schemas import RAW_SCHEMAS
 from refaudit.sources.tables import Sources
@@ -98,6 +102,30 @@ def read_changes(spark: SparkSession, target: str, schema) -> DataFrame:
         raise
 
 
+#: Batches of the verdict stream after which its logs are compacted.
+COMPACT_EVERY = 20
+
+
+def _last_compaction(spark: SparkSession, target: str, before_batch: int | None = None) -> tuple[int, str] | None:
+    """Last batch and folder of the newest compaction, if it has only earlier batches."""
+    done = read_changes(spark, f"{target}-compacted/list", "upto bigint, folder string").select("upto", "folder")
+    if before_batch is not None:
+        done = done.where(F.col("upto") < before_batch)
+    last = done.orderBy(F.desc("upto"), "folder").first()
+    return last and tuple(last)
+
+
+def compact(spark: SparkSession, target: str, keys: list[str], schema, upto: int) -> None:
+    """Write the current row per key after batch ``upto`` as a whole.
+
+    The list of compactions gets its entry afterwards, as a single file, so readers never see an
+    unfinished one. The log itself stays as it is.
+    """
+    folder = f"{target}-compacted/{uuid.uuid4().hex}"
+    read_current(spark, target, keys, schema, before_batch=upto + 1).write.parquet(folder)
+    spark.createDataFrame([(upto, folder)], "upto bigint, folder string").coalesce(1).write.mode("append").parquet(f"{target}-compacted/list")
+
+
 def read_current(spark: SparkSession, target: str, keys: list[str], schema, before_batch: int | None = None) -> DataFrame:
     """The current row per key of a change log: the row from the newest batch.
 
@@ -108,6 +136,9 @@ def read_current(spark: SparkSession, target: str, keys: list[str], schema, befo
     changes = read_changes(spark, target, schema)
     if before_batch is not None:
         changes = changes.where(F.col("batch_id") < before_batch)
+    if compacted := _last_compaction(spark, target, before_batch):
+        upto, folder = compacted
+        changes = changes.where(F.col("batch_id") > upto).unionByName(spark.read.parquet(folder).withColumn("batch_id", F.lit(upto)))
     return latest_per_key(changes, keys, [F.col("batch_id").desc()]).drop("batch_id")
 
 
@@ -293,15 +324,12 @@ def _touches(spark: SparkSession, folder: str, max_files_per_trigger: int | None
     return out
 
 
-def _verdict_sink(folder: str, target: str) -> Callable[[DataFrame, int], None]:
+def _verdict_sink(folder: str, target: str, compact_every: int) -> Callable[[DataFrame, int], None]:
     """Per batch: merge the new referral versions into the referral state, find every
     referral the batch touches (its versions, logs, or payments of its transaction), and
-    append fresh verdicts for exactly those referrals."""
-    from refaudit.operators.latest import current_referrals
-    from refaudit.plans.verdicts import referral_verdicts
-
+    append fresh verdicts for exactly those referrals, with what they change in the counts."""
     schema = RAW_SCHEMAS["user_referrals"]
-    state_dir, verdict_dir = os.path.join(target, "state"), os.path.join(target, "verdicts")
+    state_dir, verdict_dir, count_dir = (os.path.join(target, name) for name in ("state", "verdicts", "counts"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -314,23 +342,32 @@ def _verdict_sink(folder: str, target: str) -> Callable[[DataFrame, int], None]:
         merged = current_referrals(touched_state.unionByName(versions))
         merged.write.mode("overwrite").parquet(os.path.join(state_dir, f"batch_id={epoch}"))
 
-        state = read_current(spark, state_dir, ["referral_id"], schema)
+        state = read_current(spark, state_dir, ["referral_id"], schema, before_batch=epoch + 1)
         by_id = batch.where(F.col("referral_id").isNotNull()).select("referral_id")
         by_tx = state.join(
             batch.where(F.col("kind") == "payment").select("transaction_id").distinct(), "transaction_id", "left_semi"
         ).select("referral_id")
-        touched = by_id.unionByName(by_tx).distinct()
-        changed = state.join(touched, "referral_id", "left_semi")
-        verdicts = referral_verdicts(Sources(spark, folder).with_table("user_referrals", changed))
-        verdicts.write.mode("overwrite").parquet(os.path.join(verdict_dir, f"batch_id={epoch}"))
+        touched = by_id.unionByName(by_tx).distinct().checkpoint()
+        new_dir = os.path.join(verdict_dir, f"batch_id={epoch}")
+        referral_verdicts(for_referrals(Sources(spark, folder).with_table("user_referrals", state), touched)).write.mode("overwrite").parquet(new_dir)
+
+        old = read_current(spark, verdict_dir, ["referral_id"], VERDICT_SCHEMA, before_batch=epoch).join(touched, "referral_id", "left_semi")
+        changes = old.select(*VERDICT, F.lit(-1).alias("change")).unionAll(spark.read.schema(VERDICT_SCHEMA).parquet(new_dir).select(*VERDICT, F.lit(1)))
+        changes.groupBy(*VERDICT).agg(F.sum("change").alias("change")).where("change != 0").write.mode("overwrite").parquet(os.path.join(count_dir, f"batch_id={epoch}"))
+        if (epoch + 1) % compact_every == 0:
+            compact(spark, state_dir, ["referral_id"], schema, epoch)
+            compact(spark, verdict_dir, ["referral_id"], VERDICT_SCHEMA, epoch)
 
     return sink
 
 
+VERDICT = ["is_business_logic_valid", "business_logic_reason"]
+
+
 def run_verdict_stream(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY
 ) -> None:
-    _run(_touches(spark, folder, max_files_per_trigger), "append", _verdict_sink(folder, target), checkpoint)
+    _run(_touches(spark, folder, max_files_per_trigger), "append", _verdict_sink(folder, target, compact_every), checkpoint)
 
 
 VERDICT_SCHEMA = (
@@ -349,15 +386,26 @@ def verdict_upsert(
     return read_current(spark, os.path.join(target, "verdicts"), ["referral_id"], VERDICT_SCHEMA)
 
 
+def running_reason_counts(spark: SparkSession, target: str, after_batch: int | None = None) -> DataFrame:
+    """Referrals per verdict reason after the last batch, or after an earlier one."""
+    changes = read_changes(spark, os.path.join(target, "counts"), "is_business_logic_valid boolean, business_logic_reason string, change bigint")
+    if after_batch is not None:
+        changes = changes.where(F.col("batch_id") <= after_batch)
+    return changes.groupBy(*VERDICT).agg(F.sum("change").alias("referrals")).where("referrals != 0")
+
+
 def reason_counts_stream(
     spark: SparkSession, folder: str, target: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Running referrals per verdict reason as referral versions, logs and payments stream in."""
-    verdicts = verdict_upsert(spark, folder, target, checkpoint, max_files_per_trigger)
-    return verdicts.groupBy("is_business_logic_valid", "business_logic_reason").agg(
-        F.count(F.lit(1)).alias("referrals")
-    )
+    """Running referrals per verdict reason as referral versions, logs and payments stream in.
+
+    Each batch takes the old verdicts of the referrals it touches out of the counts and adds the
+    new ones.
+    """
+    target, checkpoint = _dirs(spark, "verdicts", target, checkpoint)
+    run_verdict_stream(spark, folder, target, checkpoint, max_files_per_trigger)
+    return running_reason_counts(spark, target)
 
 
 # --- reference SQL (DuckDB) for the final state of each stream ---------------------------

@@ -123,3 +123,21 @@ def test_verdicts_follow_late_payments(spark, tmp_path):
     )
     second = {r.referral_id: r.business_logic_reason for r in streams.verdict_upsert(spark, folder, **dirs).collect()}
     assert second == {"a": "invalid_cond_3_no_reward_but_paid_transaction", "b": "valid_cond_2_pending_or_failed_no_reward"}
+
+
+def test_counts_after_every_batch_and_restart(spark, sf001, tmp_path):
+    folder, dirs = str(tmp_path / "src"), (str(tmp_path / "target"), str(tmp_path / "checkpoint"))
+    for table in ("user_referral_statuses", "referral_rewards", "user_logs", "lead_logs", "user_referral_logs", "paid_transactions"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    versions = spark.read.schema(RAW_SCHEMAS["user_referrals"]).parquet(f"{sf001}/user_referrals.parquet").orderBy("updated_at").limit(900).collect()
+    seen, after = [], {}
+    for part in range(3):
+        seen.append(versions[300 * part : 300 * part + 300])
+        spark.createDataFrame(seen[-1], RAW_SCHEMAS["user_referrals"]).coalesce(1).write.mode("append").parquet(f"{folder}/user_referrals.parquet")
+        streams.run_verdict_stream(spark, folder, *dirs, compact_every=2)
+        want = {tuple(r) for r in verdicts.reason_counts(spark, folder).collect()}
+        assert {tuple(r) for r in streams.running_reason_counts(spark, dirs[0]).collect()} == want
+        after[part] = want
+    assert os.path.isdir(f"{dirs[0]}/verdicts-compacted")
+    assert {tuple(r) for r in streams.running_reason_counts(spark, dirs[0], after_batch=0).collect()} == after[0]
+    assert {(r.referral_id, r.business_logic_reason) for r in streams.verdict_upsert(spark, folder, *dirs).collect()} == {(r.referral_id, r.business_logic_reason) for r in verdicts.referral_verdicts(spark, folder).collect()}
