@@ -141,6 +141,11 @@ def chosen_referrals(src: Sources, quota: int | None = DEFAULT_QUOTA) -> DataFra
     return saved(quota_select(candidates, quota).select("referral_id", F.monotonically_increasing_id().alias("place")), "chosen-referrals")
 
 
+def rows_of_chosen(src: Sources, chosen: DataFrame) -> DataFrame:
+    """Report rows of the chosen referrals, written once, since sorting reads its input twice."""
+    return saved(report_rows(for_referrals(src, chosen), src["user_referrals"]), "report-rows")
+
+
 def in_report_order(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(chosen, "referral_id").orderBy("place").drop("place")
 
@@ -149,7 +154,7 @@ def in_report_order(rows: DataFrame, chosen: DataFrame) -> DataFrame:
 def quota_selection(src: Sources, quota: int | None = DEFAULT_QUOTA) -> DataFrame:
     """The report's referrals with their tier, in report order."""
     chosen = chosen_referrals(src, quota)
-    rows = in_report_order(report_rows(for_referrals(src, chosen), src["user_referrals"]), chosen)
+    rows = in_report_order(rows_of_chosen(src, chosen), chosen)
     return rows.select("report_tier", *[name for name, _ in REPORT_COLUMNS])
 
 
@@ -257,8 +262,7 @@ def referral_audit_report(src: Sources, out_dir: str | None = None, quota: int |
     out = out_dir or new_work_dir(spark, "referral-audit")
     write_profile_csv(profile_sources(src), os.path.join(out, "profiling_report"))
     chosen = chosen_referrals(src, quota)
-    rows = report_rows(for_referrals(src, chosen), src["user_referrals"])
-    report = in_report_order(rows, chosen).select(*[name for name, _ in REPORT_COLUMNS])
+    report = in_report_order(rows_of_chosen(src, chosen), chosen).select(*[name for name, _ in REPORT_COLUMNS])
     write_csv(report, os.path.join(out, "final_report"))
     write_csv(data_dictionary(spark, report.schema), os.path.join(out, "data_dictionary"))
     written = read_csv(spark, os.path.join(out, "final_report"), report.schema)
