@@ -58,7 +58,7 @@ def month_end_status_counts(src: Sources) -> DataFrame:
     changes = moves.where("new or not (now <=> before)").select(
         "month", F.explode(F.when(F.col("new"), F.array(F.struct(F.col("now").alias("status"), F.lit(1).alias("change")))).otherwise(
             F.array(F.struct(F.col("now").alias("status"), F.lit(1).alias("change")), F.struct(F.col("before").alias("status"), F.lit(-1).alias("change"))))).alias("x")
-    )
+    )
     sums = changes.groupBy("month", F.col("x.status").alias("status_id")).agg(F.sum("x.change").alias("change"))
     # From here on there is a row for each month and status at most.
     last_month = last.agg(F.max("month")).scalar()

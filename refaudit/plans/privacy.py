@@ -61,7 +61,7 @@ def pseudonymised_export(src: Sources, out_dir: str | None = None, secret: bytes
         ],
         "user_logs": ["id", person("user_id", "user_token"), phone("phone_number"), "homeclub", "timezone_homeclub", "membership_expired_date", "is_deleted"],
         "lead_logs": ["id", person("lead_id", "lead_token"), "source_category", "created_at", "preferred_location", "timezone_location", "current_status"],
-    }
+    }
     out = out_dir or new_work_dir(src.spark, "pseudonymised")
     for table, columns in exports.items():
         write_csv(src[table].select(*columns), os.path.join(out, table))

@@ -45,7 +45,7 @@ def test_lead_status(spark, scratch):
             referral("no time", 1, "2024-03-01T00:00:00Z", "a", "N/A"), referral("no lead", 1, "2024-03-01T00:00:00Z", "z", "2024-02-01T00:00:00Z"), referral("timeless", 1, "2024-03-01T00:00:00Z", "b", "2024-02-01T00:00:00Z"),
         ],
         "lead_logs": [lead(1, "a", "2024-02-01T00:00:00Z", "Warm"), lead(2, "a", "2024-02-01T00:00:00Z", None), lead(3, "a", "2024-02-01T00:00:01Z", "Hot"), lead(4, "b", "", "Cold")],
-    }
+    }
     rows = lead_status_at_referral(spark, write_tables(spark, scratch, tables)).collect()
     assert {r.referral_id: (r.lead_status, r.status_since and r.status_since.month) for r in rows} == {"at once": (None, 2), "early": (None, None), "timeless": (None, None)}
 
@@ -54,9 +54,9 @@ def test_months_without_changes_and_late_versions(spark, scratch):
     versions = [
         referral("a", 1, "2024-01-05T00:00:00Z"), referral("a", 2, "2024-04-30T23:59:59Z"), referral("a", 1, "2024-04-02T00:00:00Z"), referral("a", 2, "2024-04-30T23:59:59Z"),
         referral("b", 1, "2024-02-01T06:59:00+07:00"), referral("b", 9, "2024-02-29T00:00:00Z"), referral("b", 1, "2024-03-31T00:00:00Z"), referral("c", 3, "junk"), referral("d", 1, "2024-06-01T00:00:00Z"), referral("d", 3, "2024-06-01T00:00:00Z"),
-    ]
+    ]
     tables = {"user_referrals": versions, "user_referral_statuses": [(1, "Menunggu", ""), (2, "Berhasil", ""), (3, "Tidak Berhasil", "")]}
     rows = month_end_status_counts(spark, write_tables(spark, scratch, tables)).collect()
     assert Counter({(r.month.month, r.status): r.referrals for r in rows}) == {
         (1, "Menunggu"): 2, (2, "Menunggu"): 1, (2, None): 1, (3, "Menunggu"): 2, (4, "Menunggu"): 1, (4, "Berhasil"): 1, (5, "Menunggu"): 1, (5, "Berhasil"): 1, (6, "Menunggu"): 1, (6, "Berhasil"): 1, (6, "Tidak Berhasil"): 1,
-    }
+    }
