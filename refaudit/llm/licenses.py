@@ -28,7 +28,7 @@ NOTICES = {
     "BSD (notice)": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "all rights reserved": "All rights reserved.",
-}
+}
 SHINGLE_WORDS = 5
 #: Windows by notice lengths.
 WINDOW = 3

@@ -25,7 +25,7 @@ COMMON_WORDS = [
     "de", "la", "le", "et", "les", "des", "un", "que", "pour", "qui",
     "der", "die", "und", "den", "von", "zu", "das", "mit", "ist", "nicht",
     "el", "y", "los", "se", "del", "las", "por", "con", "para", "su",
-]
+]
 SPACES = " \t\n\x0b\f\r"
 #: Character classes besides lower-case letters, as sets of a regular expression.
 CHARACTER_CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "space": SPACES, "stop": r".,;:'\"()\-", "symbol": r"[\p{P}\p{S}]&&[^.,;:'\"()\-]"}

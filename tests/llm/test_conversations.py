@@ -78,7 +78,7 @@ def test_faults_and_repairs(spark):
     rows = [
         (1, 0, "system", "Be kind."), (1, 1, "user", "Hi!"), (1, 2, "assistant", "Hello. \n"), (1, 2, "assistant", "Hello. \n"), (1, 5, "user", "Why?"), (1, 7, "tool", "Because"),
         (2, None, "user", "  "), (2, None, None, None), (None, 3, "user", "No id."), (3, 4, "assistant", "Late."), (3, 3, "user", "Early."),
-    ]
+    ]
     turns = spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn long, role string, text string, audit int")
     audits = conversation_audits(turns)
     found = {r.conv_id: tuple(r)[1:] for r in audits.collect()}
