@@ -42,3 +42,24 @@ def test_chunks_and_odd_payloads(spark, scratch):
     assert rows_of(record_digests(chunks)) == expected(enumerate(texts))
     write_archives(df.limit(0), f"{scratch}/b")
     assert record_digests(read_chunks(spark, f"{scratch}/b")).count() == 0
+
+
+@pytest.mark.parametrize("chunk_bytes", [64, 1 << 20])
+def test_repeated_and_missing_ids_keep_their_rows(spark, scratch, chunk_bytes):
+    long, other = "same " * 40, "other " * 40
+    rows = [(1, "u", long), (1, "u", long), (1, "v", other), (None, "w", long), (None, "x", "z" * 200), (None, "x", "z" * 200), (2, "y", other), (3, None, long)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/a", chunk_bytes=chunk_bytes)
+    got = [(r.page_id, r.payload_digest, r.payload_bytes, r.refers_to) for r in record_digests(read_chunks(spark, f"{scratch}/a")).collect()]
+    refers = [None, None, None, 1, None, None, 1, 1]
+    want = [(page, hashlib.sha256(html.encode()).hexdigest(), len(html), first) for (page, _, html), first in zip(rows, refers, strict=True)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_archive_of_another_tool(spark, scratch):
+    """The records are made up for this test."""
+    os.makedirs(f"{scratch}/b")
+    record = "WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:<urn:uuid:7>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    with open(f"{scratch}/b/part-0.warc", "w", newline="") as f:
+        f.write(record * 2)
+    got = read_chunks(spark, f"{scratch}/b").collect()
+    assert [(r.record_id, r.kind, r.page_id, bytes(r.part)) for r in got] == [("<urn:uuid:7>", "resource", None, b"hello")] * 2
