@@ -8,6 +8,7 @@ running digest.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -48,7 +49,8 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES,
     other. A row without a page_id revisits an equal payload that has one, and is a response
     otherwise. Only rows alike in page_id, url and payload share a record id.
 
-    Revisits are found by digests alone; payloads are shuffled once, in chunks.
+    Revisits are found by digests alone; payloads are shuffled once, in chunks. Files are
+    compressed by gzip.
     """
     payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", "").alias("url"), payload.alias("payload"))
@@ -86,7 +88,7 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES,
     ]
     head = F.concat(F.concat_ws("\r\n", *fields), F.lit("\r\n\r\n")).cast("binary")
     # The two line ends after a record are the writer's line separator.
-    rows.select(F.concat(head, part).cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
+    rows.select(F.concat(head, part).cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
 _CHUNKS = pa.schema([
@@ -102,6 +104,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             data, at, rows = content.as_py(), 0, []
+            if data.startswith(b"\x1f\x8b"):
+                data = gzip.decompress(data)
             while at < len(data):
                 end = data.index(b"\r\n\r\n", at)
                 named = (line.split(":", 1) for line in data[at:end].decode().split("\r\n")[1:])
