@@ -27,6 +27,12 @@ from refaudit.session import saved
 BAND_GROWTH = 1.5
 #: Up to so many ids of candidates go to the texts; beyond that the texts are shuffled to them.
 BROADCAST_IDS = 1_000_000
+#: A part's low bits name its band.
+BAND_BITS = 6
+#: So many sets are remembered in a task, to sketch copies once.
+REMEMBERED_SETS = 1_000_000
+#: Rounds in which each bucket is compared with one more of its sets before all pairs are.
+PIVOT_ROUNDS = 4
 _SETS = "doc_id bigint, n_shingles bigint, set_id bigint, bands array<struct<band:int,sketch:array<bigint>,parts:array<bigint>>>"
 
 
@@ -82,10 +88,11 @@ def band_sketch(s: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.
     if n_signed - len(filled) >= spare:
         empty = np.setdiff1d(np.arange(n_signed, dtype=np.uint64), filled)
         filled, xor = np.r_[filled, empty], np.r_[xor, np.zeros(len(empty), np.uint64)]
-    n_bits = max(64, 1 << (edge - 1).bit_length())
+    n_bits = max(64, 4 << (edge - 1).bit_length())
     odd = np.bincount((s & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) & 1
     bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return bits, mixed(xor + mixed(filled + np.uint64(band << 40))).view(np.int64)
+    parts = mixed(xor + mixed(filled + np.uint64(band << 40)))
+    return bits, (parts >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band)).view(np.int64)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -95,7 +102,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def _sketches(k: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = band_edges()
+        edges, seen = band_edges(), set()
         for batch in batches:
             sizes, ids, bands, bits, parts, ends = [], [], [], [], [], [0]
             for text in batch.column("text"):
@@ -104,12 +111,14 @@ def _sketches(k: int, percent: int):
                 ids.append(set_id(s))
                 band = int(np.searchsorted(edges, len(s)))
                 # A larger partner may lie in the next band; then both are sketched there.
-                for b in [band, band + 1][: 1 + (100 * len(s) >= percent * (int(edges[band]) + 1))] if len(s) else []:
+                for b in [band, band + 1][: 1 + (100 * len(s) >= percent * (int(edges[band]) + 1))] if len(s) and ids[-1] not in seen else []:
                     if found := band_sketch(s, b, percent):
                         bands.append(b)
                         bits.append(found[0])
                         parts.append(found[1])
                 ends.append(len(bands))
+                if len(seen) < REMEMBERED_SETS:
+                    seen.add(ids[-1])
             rows = pa.StructArray.from_arrays([pa.array(bands, pa.int32()), _lists(bits), _lists(parts)], ["band", "sketch", "parts"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)],
@@ -162,22 +171,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     are each judged by their own text. Other columns are ignored.
 
     Equal sets become one node first. Members of a bucket (an equal part) are compared with
-    its first and last set only, which joins a group of copies in a few links a member; then
-    the pairs of a bucket that are still in different components are compared, so that no
-    link between components is missed.
+    its first and last set only, which joins a group of copies in a few links a member. In
+    buckets that still hold several components, members are compared with one more set, in a
+    few rounds; last, all pairs of a bucket that are still in different components are
+    compared, so that no link between components is missed.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sets = saved(rows.mapInArrow(_sketches(shingle_words, percent), _SETS), "shingle-sets")
     in_bands = sets.select("set_id", "n_shingles", F.explode("bands").alias("b")).select("set_id", "n_shingles", "b.*")
-    parts = in_bands.select("set_id", "band", F.explode("parts").alias("part"))
+    # Buckets are found and filled from one shuffle of the parts.
+    parts = in_bands.select("set_id", F.explode("parts").alias("part")).repartition("part")
     buckets = parts.groupBy("part").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first != last")
     members = saved(parts.join(buckets, "part").distinct(), "bucket-members")
 
     sketches = in_bands.drop("parts").join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id", "band"]).checkpoint()
     wanted = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     chosen = broadcast_if_small(wanted.select("doc_id").distinct().checkpoint(), BROADCAST_IDS)
-    texts = rows.join(chosen, "doc_id", "left_semi").select("text")
+    texts = rows.join(chosen, "doc_id", "left_semi").unionAll(rows.where("doc_id is null")).select("text")
     contents = saved(texts.mapInArrow(_sets(shingle_words), "set_id bigint, shingles binary").dropDuplicates(["set_id"]), "candidate-sets")
+    band = F.col("part").bitwiseAND(F.lit((1 << BAND_BITS) - 1)).cast("int").alias("band")
 
     def links(pairs: DataFrame) -> DataFrame:
         a = contents.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -189,19 +201,35 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
         return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(in_a, a) != coalesce(in_b, b)")
 
-    ends = members.select("band", F.explode(F.array("first", "last")).alias("end"), "set_id").where("end != set_id")
-    pairs = ends.select("band", F.least("end", "set_id").alias("a"), F.greatest("end", "set_id").alias("b")).distinct()
-    pairs = pairs.join(_side(sketches, "a"), ["a", "band"]).join(_side(sketches, "b"), ["b", "band"]).where(_may_link(percent)).select("a", "b").distinct().checkpoint()
+    def likely(ends: DataFrame) -> DataFrame:
+        """Distinct pairs of ``ends`` (band, end, set_id) that may reach the threshold."""
+        pairs = ends.select("band", F.least("end", "set_id").alias("a"), F.greatest("end", "set_id").alias("b")).distinct()
+        return pairs.join(_side(sketches, "a"), ["a", "band"]).join(_side(sketches, "b"), ["b", "band"]).where(_may_link(percent)).select("a", "b").distinct()
+
+    def in_mixed_buckets(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+        """part, set_id and component in buckets of several components, with the turn's set to compare with."""
+        placed = members.select("part", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        pivot = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "component")).alias("pivot")
+        mixed_parts = placed.groupBy("part").agg(pivot, (F.min("component") != F.max("component")).alias("mixed")).where("mixed").drop("mixed")
+        return placed.join(mixed_parts, "part").checkpoint()
+
+    pairs = likely(members.select(band, F.explode(F.array("first", "last")).alias("end"), "set_id").where("end != set_id")).checkpoint()
     # One comparison a set joins most groups; the other pairs matter only across groups.
-    found = links(pairs.groupBy("b").agg(F.min("a").alias("a"))).checkpoint()
+    found = links(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")).checkpoint()
     groups = connected_components(found).checkpoint()
     found = found.unionAll(links(across(pairs, groups))).checkpoint()
     groups = connected_components(found).checkpoint()
 
-    placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed_parts = placed.groupBy("part").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed").select("part")
-    left = placed.where("set_id != first and set_id != last").join(mixed_parts, "part", "left_semi").select("part", "band", "set_id", "component")
-    left = left.join(sketches, ["set_id", "band"]).checkpoint()
+    left = in_mixed_buckets(members.where("set_id != first and set_id != last"), groups, 0)
+    for turn in range(1, PIVOT_ROUNDS + 1):
+        more = links(likely(left.where("component != pivot.component").select(band, F.col("pivot.set_id").alias("end"), "set_id"))).checkpoint()
+        if more.isEmpty():
+            break
+        found = found.unionAll(more)
+        groups = connected_components(found).checkpoint()
+        left = in_mixed_buckets(left, groups, turn)
+
+    left = left.select("part", band, "set_id", "component").join(sketches, ["set_id", "band"]).checkpoint()
     side = lambda s: left.select("part", F.col("set_id").alias(s), F.col("component").alias(f"in_{s}"), F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"bits_{s}"))
     rest = side("a").join(side("b"), "part").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & _may_link(percent)).select("a", "b").distinct()
     more = links(rest).checkpoint()

@@ -95,3 +95,18 @@ def test_linked_sets_share_a_signed_part(percent):
         band = int(np.searchsorted(edges, max(len(a), len(b))))
         x, y = band_sketch(a, band, percent), band_sketch(b, band, percent)
         assert x and y and len(np.intersect1d(x[1], y[1]))
+
+
+def test_rows_without_ids_join_their_near_copies(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(None, " ".join(words)), (7, " ".join(words[:-1])), (8, "something else")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(None, 7), (7, 7), (8, 8)}
+
+
+def test_group_whose_members_link_in_a_chain(spark):
+    """Each text moves on by a few words, so the ends of a bucket are not linked to most of it."""
+    words = [f"w{i}" for i in range(400)]
+    texts = {i: " ".join(words[i * 4 : i * 4 + 120]) for i in range(60)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert found(near_duplicate_groups(df)) == brute_force(texts, 5, 80)
