@@ -2,11 +2,12 @@
 
 Two histograms describe a text: characters by class, and how often each very common word
 occurs. The reference of a language is the median share of each bar over all its documents,
-which junk among them hardly moves. A text whose
+which junk among them hardly moves, drawn towards that of all texts where a language has few.
+A text whose
 Jensen-Shannon distance from the reference is too large is rejected: shouted text, symbol
 noise and tables differ in characters, word lists and text of another language in common
-words. Short texts are only judged by characters, and very short ones and languages with few
-texts not at all, since their histograms say little.
+words. Short texts are only judged by characters, and very short ones not at all, since their
+histograms say little.
 """
 
 from __future__ import annotations
@@ -131,23 +132,28 @@ def judged_documents(
     max_word_distance: float = 0.45,
     min_words: int = 50,
     min_words_for_common: int = 100,
-    min_reference_texts: int = 20,
+    weight_of_all: int = 20,
 ) -> DataFrame:
     """Statistics and verdict for each row of ``docs`` (doc_id, lang, text; others ignored).
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated windows of three.
     ``kept``: not base_failed, and both distances from the language's reference are within
-    their limits. A null lang is a language of its own. A null text has no words. Rows that
+    their limits. The reference of all texts counts in it like ``weight_of_all`` texts of the
+    language, so that a rare language is judged too. A null lang is a language of its own. A null text has no words. Rows that
     repeat a doc_id are judged each for itself.
     """
     stats = saved(text_statistics(docs), "text-statistics")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
     usual = lambda column, n: F.array(*(F.percentile_approx(F.get(column, F.lit(i)), 0.5, 1000) for i in range(n)))
-    reference = stats.where(~failed & (F.col("n_words") >= min_words)).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("texts"), usual("characters", len(CHARACTER_CLASSES) + 1).alias("usual_characters"), usual("common", len(COMMON_WORDS) + 1).alias("usual_common")
-    )
-    reference = reference.where(F.col("texts") >= min_reference_texts).withColumnRenamed("lang", "of_lang")
+    usable = stats.where(~failed & (F.col("n_words") >= min_words))
+    bars = [usual("characters", len(CHARACTER_CLASSES) + 1).alias("usual_characters"), usual("common", len(COMMON_WORDS) + 1).alias("usual_common")]
+    reference = usable.groupBy(F.col("lang").alias("of_lang")).agg(F.count(F.lit(1)).alias("texts"), *bars)
+    of_all = usable.agg(*bars).first()
+    for column in ("usual_characters", "usual_common"):
+        everywhere = F.array(*(F.lit(x).cast("double") for x in of_all[column]))
+        drawn = F.zip_with(column, everywhere, lambda own, x: (F.col("texts") * own + weight_of_all * x) / (F.col("texts") + weight_of_all))
+        reference = reference.withColumn(column, drawn)
     judged = stats.join(reference, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     judged = judged.withColumn("character_distance", F.when(F.col("n_words") >= min_words, jensen_shannon(F.col("characters"), F.col("usual_characters"))))
     judged = judged.withColumn("word_distance", F.when(F.col("n_words") >= min_words_for_common, jensen_shannon(F.col("common"), F.col("usual_common"))))

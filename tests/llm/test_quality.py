@@ -51,6 +51,19 @@ def test_odd_rows(spark):
     assert judged_documents(df.limit(0)).count() == 0
 
 
+def test_noise_is_rejected_however_rare_its_language(spark, sf001):
+    """The noise is made up for this test."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang", "text")
+    clean = [r.text for r in docs.where("lang = 'en' and length(text) between 2000 and 3000").orderBy("doc_id").limit(40).collect()]
+    noise = " ".join(f"@{i}~^ =={i * 7}!?" for i in range(150))
+    rows = [(-1 - 100 * n - i, f"rare{n}", noise if i == 0 else clean[i]) for n in (1, 2, 19, 20, 21) for i in range(n)]
+    got = judged_documents(docs.unionAll(spark.createDataFrame(rows, docs.schema))).where("doc_id < 0").collect()
+    kept = {r.doc_id: r.kept for r in got}
+    assert [kept[-1 - 100 * n] for n in (1, 2, 19, 20, 21)] == [False] * 5
+    others = [k for d, k in kept.items() if (-1 - d) % 100]
+    assert sum(others) > 0.9 * len(others)
+
+
 def test_distance(spark):
     p, q = [0.5, 0.5, 0.0], [0.25, 0.25, 0.5]
     got = spark.range(1).select(jensen_shannon(F.array(*map(F.lit, p)), F.array(*map(F.lit, q)))).first()[0]
