@@ -1,10 +1,9 @@
-"""Quality classifier: ordinal regression of graded ratings on hashed text features.
+"""Quality classifier: cumulative-link regression of graded ratings on hashed text features.
 
-A text climbs the grades step by step: each step has weights of its own for the chance to get
-beyond a grade once it is reached, since what marks the worst texts (a few words) is not what
-marks mediocre ones. P(grade > j) is the product of the steps up to j. The model is fitted on a
-bounded sample of rated documents; every document is then given its expected grade and the
-probability of reaching the wanted grade.
+A text has one score, the sum of the weights of its features, and grades follow each other on
+its scale: P(grade > j) is the logistic function of the score less the threshold of j. Weights
+and ordered thresholds are fitted together, by maximum likelihood, on a bounded sample of rated
+documents; every document is then given its expected grade and the probability of the highest.
 """
 
 from __future__ import annotations
@@ -21,11 +20,16 @@ from pyspark.sql import functions as F
 N_FEATURES = 1 << 18
 #: Beginnings of words, in characters, that are features too: rare words share them.
 BEGINNINGS = (4, 6)
+#: A text has a feature for each tenth of its word pairs that repeat earlier ones, and for each
+#: fortieth of its bytes that are signs, up to so many.
+LEVELS = 10
+_SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _PARTS = re.compile(rb"^(\W*)(.*?)(\W*)$", re.DOTALL)
 
 
 class WordFeatures(dict):
-    """Features of a word: its core in lower case and how it begins, the signs around it, and capitals."""
+    """Features of a word: its core in lower case and how it begins, the signs around it, and
+    capitals. Those of a text are its words' and how much of it is repetition and signs."""
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         before, core, after = _PARTS.match(word).groups()
@@ -38,7 +42,13 @@ class WordFeatures(dict):
         return found
 
     def of(self, text: bytes | None) -> np.ndarray:
-        return np.fromiter({i for word in {*(text or b"").split()} for i in self[word]}, np.int32)
+        text = text or b""
+        words = text.split()
+        found = {i for word in {*words} for i in self[word]}
+        pairs = max(len(words) - 1, 1)
+        shares = {"repeats": 10 * (1 - len({*zip(words, words[1:])}) / pairs) * (len(words) > 1), "signs": 40 * (1 - len(text.translate(None, _SIGNS)) / max(len(text), 1))}
+        found |= {zlib.crc32(f"t{name}{i}".encode()) % N_FEATURES for name, share in shares.items() for i in range(1, 1 + min(LEVELS, int(share)))}
+        return np.fromiter(found, np.int32)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,63 +66,69 @@ def _scale(n_features: np.ndarray | int) -> np.ndarray:
     return 10 / np.sqrt(np.maximum(n_features, 1))
 
 
-def _fit_step(features: list[np.ndarray], above: np.ndarray, rounds: int, least_texts: int, decay: float) -> np.ndarray:
-    """Weights, then the constant, of a logistic regression by gradient steps (Adam)."""
+def above_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """P(grade > j) for each score (row) and threshold j (column)."""
+    return _sigmoid(scores[:, None] - thresholds)
+
+
+def _thresholds(first_and_gaps: np.ndarray) -> np.ndarray:
+    """Ascending thresholds: the first one, and the logarithms of the distances between them."""
+    return np.cumsum(np.r_[first_and_gaps[:1], np.exp(first_and_gaps[1:])])
+
+
+def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 200, least_texts: int = 4, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+    """One weight for each feature and ``n_grades`` - 1 ascending thresholds, by gradient steps (Adam).
+
+    Texts of a grade count by the square root of its rarity. Features in fewer than
+    ``least_texts`` texts weigh nothing: they would only be learnt by heart.
+    """
     sizes = np.array([len(x) for x in features], int)
     row, column = np.repeat(np.arange(len(features)), sizes), np.concatenate([np.empty(0, np.int32), *features])
     common = np.bincount(column, minlength=N_FEATURES) >= least_texts
     row, (used, column) = row[common[column]], np.unique(column[common[column]], return_inverse=True)
-    value = _scale(sizes)[row]
-    share = len(above) / (2 * np.maximum(np.bincount(above, minlength=2), 1))[above]
-    x = np.zeros(len(used) + 1)
+    value, n, k = _scale(sizes)[row], len(grades), len(used)
+    share = np.sqrt(n / (n_grades * np.maximum(np.bincount(grades, minlength=n_grades), 1)))[grades]
+    x = np.zeros(k + n_grades - 1)
     mean, square = np.zeros_like(x), np.zeros_like(x)
-    for t in range(1, rounds + 1 if len(above) else 1):
-        error = share * (above - _sigmoid(np.bincount(row, x[column] * value, minlength=len(above)) + x[-1]))
-        g = np.r_[np.bincount(column, error[row] * value, minlength=len(used)) / len(above) - decay * x[:-1], error.mean()]
+    for t in range(1, rounds + 1 if n else 1):
+        p = above_probabilities(np.bincount(row, x[column] * value, minlength=n), _thresholds(x[k:]))
+        p = np.hstack([np.ones((n, 1)), p, np.zeros((n, 1))])
+        # A text's likelihood is the difference of the two curves beside its grade.
+        low, high = p[np.arange(n), grades], p[np.arange(n), grades + 1]
+        error, likelihood = share * (1 - low - high), np.maximum(low - high, 1e-9)
+        moved = np.bincount(grades + 1, share * high * (1 - high) / likelihood, minlength=n_grades + 1) - np.bincount(grades, share * low * (1 - low) / likelihood, minlength=n_grades + 1)
+        later = moved[1:-1][::-1].cumsum()[::-1] / n
+        g = np.r_[np.bincount(column, error[row] * value, minlength=k) / n - decay * x[:k], later[:1], later[1:] * np.exp(x[k + 1 :])]
         mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
         x += 0.05 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
-    weights = np.zeros(N_FEATURES + 1)
-    weights[used], weights[-1] = x[:-1], x[-1]
-    return weights
-
-
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 200, least_texts: int = 4, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (feature, step) and constants of the steps from each grade to those above it.
-
-    At each step both outcomes count the same, however rare one is. Features in fewer than ``least_texts`` texts weigh nothing: they would only be learnt by heart.
-    """
-    steps = []
-    for j in range(n_grades - 1):
-        reached = np.flatnonzero(grades >= j)
-        steps.append(_fit_step([features[i] for i in reached], (grades[reached] > j).astype(int), rounds, least_texts, decay))
-    fitted = np.stack(steps, axis=1)
-    return fitted[:-1].astype(np.float32), fitted[-1]
+    weights = np.zeros(N_FEATURES, np.float32)
+    weights[used] = x[:k]
+    return weights, _thresholds(x[k:])
 
 
-def graded_documents(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, sample: int = 12_000, least_above_worst: float = 0.8, least_probability: float = 0.6) -> DataFrame:
+def graded_documents(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, sample: int = 12_000, least_probability: float = 0.6) -> DataFrame:
     """doc_id, expected_grade, tail_probability (of the highest grade) and kept for each row.
 
     ``docs`` has doc_id and text; ``ratings`` doc_id and grade (0 to ``n_grades`` - 1; rows
     with a null are ignored). The model is fitted on at most ``sample`` rated documents,
-    chosen by a hash of doc_id. Without any ratings each step is as likely as not. A null
-    text has no features. ``kept``: P(grade > 0) is at least ``least_above_worst`` and that of
-    the highest grade at least ``least_probability``.
+    chosen by a hash of doc_id; rows that repeat a doc_id count once there. Without any
+    ratings the model knows nothing and all texts get the same grade. A null text has no
+    features. ``kept``: the highest grade has at least ``least_probability``.
     """
-    chosen = ratings.dropna(subset=["doc_id", "grade"]).select("doc_id", F.col("grade").cast("int").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample)
+    rated = ratings.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
+    chosen = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     text = F.col("text").cast("string").cast("binary").alias("text")
-    rated = docs.select("doc_id", text).join(chosen, "doc_id").select("grade", "text").mapInArrow(_features, "grade int, features binary").collect()
-    rows = sorted((r.grade, bytes(r.features)) for r in rated)
+    texts = docs.select("doc_id", text).join(chosen, "doc_id").groupBy("doc_id").agg(F.min(F.struct("grade", "text")).alias("row")).select("row.*")
+    rows = sorted((r.grade, bytes(r.features)) for r in texts.mapInArrow(_features, "grade int, features binary").collect())
     fitted = fit_ordinal([np.frombuffer(x, np.int32) for _, x in rows], np.array([g for g, _ in rows], int), n_grades)
     model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, (weights, constants) = WordFeatures(), model.value
+        words, (weights, thresholds) = WordFeatures(), model.value
         for batch in batches:
             found = [words.of(x.as_py()) for x in batch.column("text")]
-            score = np.array([weights[x].sum(axis=0) * _scale(len(x)) for x in found], float).reshape(-1, n_grades - 1)
-            p = _sigmoid(score + constants).cumprod(axis=1)
-            kept = (p[:, 0] >= least_above_worst) & (p[:, -1] >= least_probability)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p.sum(1)), pa.array(p[:, -1]), pa.array(kept)], ["doc_id", "expected_grade", "tail_probability", "kept"])
+            p = above_probabilities(np.array([weights[x].sum() * _scale(len(x)) for x in found], float), thresholds)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p.sum(1)), pa.array(p[:, -1]), pa.array(p[:, -1] >= least_probability)], ["doc_id", "expected_grade", "tail_probability", "kept"])
 
     return docs.select("doc_id", text).mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, expected_grade double, tail_probability double, kept boolean")
 
