@@ -82,7 +82,7 @@ def band_sketch(s: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.
     if n_signed - len(filled) >= spare:
         empty = np.setdiff1d(np.arange(n_signed, dtype=np.uint64), filled)
         filled, xor = np.r_[filled, empty], np.r_[xor, np.zeros(len(empty), np.uint64)]
-    n_bits = max(64, 1 << (edge - 1).bit_length())
+    n_bits = max(64, 4 << (edge - 1).bit_length())
     odd = np.bincount((s & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) & 1
     bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
     return bits, mixed(xor + mixed(filled + np.uint64(band << 40))).view(np.int64)
@@ -169,7 +169,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sets = saved(rows.mapInArrow(_sketches(shingle_words, percent), _SETS), "shingle-sets")
     in_bands = sets.select("set_id", "n_shingles", F.explode("bands").alias("b")).select("set_id", "n_shingles", "b.*")
-    parts = in_bands.select("set_id", "band", F.explode("parts").alias("part"))
+    # Buckets are found and filled from one shuffle of the parts.
+    parts = in_bands.select("set_id", "band", F.explode("parts").alias("part")).repartition("part")
     buckets = parts.groupBy("part").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first != last")
     members = saved(parts.join(buckets, "part").distinct(), "bucket-members")
 
