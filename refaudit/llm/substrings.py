@@ -10,6 +10,7 @@ matched against the automaton of all earlier ones and then added to it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from refaudit.session import saved
 GRAM = 6
 #: So many segments are remembered in a task, to answer repeats without a shuffle.
 REMEMBERED_SEGMENTS = 200_000
+_WORD = re.compile(rb"[^ \t-\r]+")
 _KEY = ["doc_order", "text_hash"]
 
 
@@ -169,20 +171,33 @@ def _covered(window: int):
     return run
 
 
+def _without_words(text: bytes, keep: np.ndarray) -> bytes:
+    """``text`` without the words not in ``keep``; the space before each removed run goes too."""
+    places = np.array([m.span() for m in _WORD.finditer(text)])
+    edges = np.flatnonzero(np.diff(np.r_[True, keep, True]))
+    pieces, at = [], 0
+    for first, after in edges.reshape(-1, 2).tolist():
+        pieces.append(text[at : places[first - 1, 1] if first else 0])
+        at = places[after - 1, 1]
+    return b"".join([*pieces, text[at:]])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        totals, removed, texts = [], [], []
+        totals, removed, left, texts = [], [], [], []
         for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            words = (text.as_py() or b"").split()
+            whole = text.as_py() or b""
+            words = whole.split()
             keep = np.ones(len(words), bool)
             for span in spans.as_py() or ():
                 keep[span["start"] : span["end"]] = False
             totals.append(len(words))
             removed.append(len(words) - int(keep.sum()))
+            left.append(_without_words(whole, keep) if removed[-1] else text.as_py())
             texts.append(b" ".join(w for w, k in zip(words, keep.tolist()) if k) if removed[-1] else b" ".join(words))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary())],
-            ["row", "n_words", "n_removed", "kept_words"],
+            [batch.column("row"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.binary()), pa.array(texts, pa.binary())],
+            ["row", "n_words", "n_removed", "kept_text", "kept_words"],
         )
 
 
@@ -191,9 +206,10 @@ def without_repeated_spans(docs: DataFrame, window: int = 50, keep: tuple[str, .
 
     A word goes if it lies in a run of ``window`` words that also occurs in a document with a
     smaller doc_id; what is removed from a document still counts as its text for later ones.
-    Returns row (a struct of the columns ``keep``), n_words, n_removed and kept_words (the
-    other words, joined by one space, as UTF-8). A null text has no words. A null doc_id counts as larger than any
-    other. Rows that repeat a doc_id don't affect each other. Other columns are ignored.
+    Returns row (a struct of the columns ``keep``), n_words, n_removed, kept_text (what is left
+    of the text, with its line breaks and indentation) and kept_words (its words joined by one
+    space), both as UTF-8. A null text has no words and stays null. A null doc_id counts as
+    larger than any other. Rows that repeat a doc_id don't affect each other. Other columns are ignored.
     """
     text = F.col("text").cast("string")
     rows = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_order"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
@@ -208,7 +224,7 @@ def without_repeated_spans(docs: DataFrame, window: int = 50, keep: tuple[str, .
     covered = by_shard.mapInArrow(_covered(window), f"{key}, start int, end int").unionAll(segments.where("shard is null").select(*_KEY, "start", "end"))
     spans = covered.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return rows.join(spans, _KEY, "left").select("row", "text", "spans").mapInArrow(
-        _cut, f"row {rows.schema['row'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_words binary"
+        _cut, f"row {rows.schema['row'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_text binary, kept_words binary"
     )
 
 

@@ -23,3 +23,19 @@ def test_stages_in_turn(spark, data_root, scratch, sample):
         assert 0 < after.select("doc_id").distinct().count() <= docs.count(), name
         docs = after
     assert docs.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").isEmpty()
+
+
+def test_whole_run_of_an_empty_table(spark, data_root, scratch):
+    for table in ("documents", "benchmark"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    assert corpus_pipeline.run(spark, str(scratch)).count() == 0
+
+
+def test_rejected_rows_go_though_their_id_stays(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    junk = docs.limit(1).withColumn("text", F.lit("### " * 80))
+    good = corpus_pipeline.good_quality(spark, docs, "").limit(1)
+    rows = docs.unionByName(junk.withColumn("doc_id", F.lit(good.first().doc_id)))
+    kept = corpus_pipeline.good_quality(spark, rows, "")
+    assert kept.where(F.col("doc_id") == good.first().doc_id).count() == 1
+    assert kept.where(F.col("text").startswith("### ###")).isEmpty()

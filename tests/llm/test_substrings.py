@@ -54,3 +54,10 @@ def test_automaton_knows_every_run():
     words = [rng.randrange(4) for _ in range(300)]
     longest = [max((n for n in range(1, i + 2) if tuple(words[i + 1 - n : i + 1]) in runs), default=0) for i in range(len(words))]
     assert automaton.matches(words) == longest
+
+
+def test_the_rest_of_a_text_keeps_its_form(spark):
+    shared = " ".join(f"s{i}" for i in range(12))
+    rows = [(1, f"x {shared}"), (2, f"def f():\n    one\n\n{shared}\n    two  three\n"), (3, shared), (4, None), (5, " a\tb "), (6, f"{shared}\n  end")]
+    got = without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), 12).selectExpr("row.doc_id", "cast(kept_text as string)")
+    assert dict(got.collect()) == {1: rows[0][1], 2: "def f():\n    one\n    two  three\n", 3: "", 4: None, 5: " a\tb ", 6: "\n  end"}
