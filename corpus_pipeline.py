@@ -2,11 +2,16 @@
 
 Each stage takes the documents that the one before it kept, written as Parquet, and drops or
 cuts what its operator finds. The last one packs what is left.
+
+Texts that are null or empty fail the quality rules. Rows that repeat a doc_id are judged each by
+itself; of rows that repeat both doc_id and text one stays. Columns beyond those the stages need
+are handed on. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +30,21 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi")
 
 
+def _approved(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` whose key is in what ``judge`` returns.
+
+    The key stands in for doc_id and covers the whole row, so that a rejected row goes even if
+    another row with its doc_id stays.
+    """
+    key = F.struct("doc_id", F.xxhash64(*docs.columns).alias("row_hash"))
+    good = judge(docs.withColumn("doc_id", key)).select(F.col("doc_id.doc_id").alias("good_id"), F.col("doc_id.row_hash").alias("good_hash"))
+    same = docs["doc_id"].eqNullSafe(good["good_id"]) & (F.xxhash64(*(docs[c] for c in docs.columns)) == good["good_hash"])
+    return docs.join(good, same, "left_semi")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _only(docs, judged_documents(docs).where("kept"))
+    return _approved(docs, lambda rows: judged_documents(rows).where("kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +53,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without runs of 50 words that an earlier one has; those left empty go."""
+    """Documents without runs of 50 words that an earlier one has; those left empty go.
+
+    The rest of a text keeps its line breaks and indentation.
+    """
     cut = without_repeated_spans(docs, keep=tuple(docs.columns)).where("n_removed = 0 or n_removed < n_words")
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept_words").cast("string"))
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept_text").cast("string"))
     result = cut.select("row.*", text.alias("cut_text")).withColumn("text", F.col("cut_text")).drop("cut_text")
     return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else result
 
@@ -46,7 +66,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not contaminated with benchmark items."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _only(docs, benchmark_hits(docs, benchmark).where("not contaminated"))
+    return _approved(docs, lambda rows: benchmark_hits(rows, benchmark).where("not contaminated"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
