@@ -27,6 +27,8 @@ from refaudit.session import saved
 BAND_GROWTH = 1.5
 #: Up to so many ids of candidates go to the texts; beyond that the texts are shuffled to them.
 BROADCAST_IDS = 1_000_000
+#: A part's low bits name its band.
+BAND_BITS = 6
 _SETS = "doc_id bigint, n_shingles bigint, set_id bigint, bands array<struct<band:int,sketch:array<bigint>,parts:array<bigint>>>"
 
 
@@ -85,7 +87,8 @@ def band_sketch(s: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.
     n_bits = max(64, 4 << (edge - 1).bit_length())
     odd = np.bincount((s & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) & 1
     bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return bits, mixed(xor + mixed(filled + np.uint64(band << 40))).view(np.int64)
+    parts = mixed(xor + mixed(filled + np.uint64(band << 40)))
+    return bits, (parts >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band)).view(np.int64)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -169,10 +172,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sets = saved(rows.mapInArrow(_sketches(shingle_words, percent), _SETS), "shingle-sets")
     in_bands = sets.select("set_id", "n_shingles", F.explode("bands").alias("b")).select("set_id", "n_shingles", "b.*")
-    # Buckets are found and filled from one shuffle of the parts.
-    parts = in_bands.select("set_id", "band", F.explode("parts").alias("part")).repartition("part")
+    # Buckets are found and filled from one shuffle of the parts: both steps read the same columns.
+    parts = in_bands.select("set_id", F.explode("parts").alias("part")).repartition("part")
     buckets = parts.groupBy("part").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first != last")
-    members = saved(parts.join(buckets, "part").distinct(), "bucket-members")
+    band = F.col("part").bitwiseAND(F.lit((1 << BAND_BITS) - 1)).cast("int")
+    members = saved(parts.join(buckets, "part").distinct().withColumn("band", band), "bucket-members")
 
     sketches = in_bands.drop("parts").join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id", "band"]).checkpoint()
     wanted = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
