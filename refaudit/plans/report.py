@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from refaudit.functions.text import parse_flag, strip_ws
-from refaudit.operators.joins import left_join_spread_nulls
 from refaudit.operators.latest import latest_user_rows
 from refaudit.operators.sequence import dense_sequence_ids
-from refaudit.plans.enrich import display_columns, for_referrals
+from refaudit.plans.enrich import REFERRAL_KEY, attach, display_columns, for_referrals, keyed_referrals, referral_key
 from refaudit.plans.quality import profile_sources, read_csv, write_csv, write_profile_csv
 from refaudit.plans.verdicts import best_row_per_referral, classified_rows, deciding_row_per_referral
 from refaudit.session import new_work_dir, saved
@@ -71,7 +70,7 @@ def report_rows(src: Sources, numbered: DataFrame | None = None) -> DataFrame:
     best = display_columns(best)
     # Every current referral is one distinct referral id, so the ids need only that column.
     ids = dense_sequence_ids(src["user_referrals"] if numbered is None else numbered, "referral_id", "referral_details_id")
-    df = best.join(ids, "referral_id", "left")
+    df = best.join(ids.select(referral_key("referral_id").alias(REFERRAL_KEY), "referral_details_id"), REFERRAL_KEY, "left")
     cols: dict[str, Column] = {
         "referral_details_id": F.col("referral_details_id"),
         "referral_id": F.col("referral_id"),
@@ -199,7 +198,7 @@ def referral_enrichment(src: Sources) -> DataFrame:
     source category, the chosen zone and local times, and the verdict itself.
     """
     best = deciding_row_per_referral(classified_rows(src, with_text=True))
-    rows = display_columns(left_join_spread_nulls(best, referee_member_lookup(src), "referee_id", "referee_user_id"))
+    rows = display_columns(attach(best, keyed_referrals(src, with_text=True), "referee_id", referee_member_lookup(src), "referee_user_id"))
     return rows.select(
         "referral_id",
         "referral_at",

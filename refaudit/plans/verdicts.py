@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from refaudit.operators.latest import latest_per_key
 from refaudit.operators.joins import broadcast_if_small
 from refaudit.plans.enrich import (
-    current_referral_rows,
+    REFERRAL_KEY,
+    keyed_referrals,
     referral_details,
     referral_payment_rows,
     reward_lookup,
@@ -49,12 +50,12 @@ def classified_rows(src: Sources, with_text: bool = False) -> DataFrame:
 
     ``with_text`` keeps the referee's free-text name and phone for display.
     """
-    return classify(referral_payment_rows(referral_details(src, with_text=with_text), src))
+    return classify(referral_payment_rows(referral_details(src, with_text=with_text), src, with_text))
 
 
 def _lean_details(src: Sources, with_payments: bool) -> DataFrame:
     """Referral rows with status and reward only; the earned-reward inputs are constants."""
-    cur = current_referral_rows(src)
+    cur = keyed_referrals(src)
     status = broadcast_if_small(status_lookup(src))
     reward = broadcast_if_small(reward_lookup(src))
     df = cur.join(status, cur.user_referral_status_id == status.status_lookup_id, "left").drop("status_lookup_id")
@@ -128,14 +129,18 @@ def _latest_first() -> list[Column]:
     return [F.desc_nulls_last("transaction_at"), F.desc_nulls_last("referral_at")]
 
 
+#: Rows of one referral differ only in their payment.
+_PAYMENT_COLUMNS = ("transaction_status", "transaction_location", "timezone_transaction", "transaction_type")
+
+
 def best_row_per_referral(rows: DataFrame) -> DataFrame:
     """One row per referral: best tier, then latest payment, then latest referral time."""
-    return latest_per_key(rows.withColumn("report_tier", tier()), ["referral_id"], [F.col("report_tier"), *_latest_first()])
+    return latest_per_key(rows.withColumn("report_tier", tier()), [REFERRAL_KEY], [F.col("report_tier"), *_latest_first()], _PAYMENT_COLUMNS)
 
 
 def deciding_row_per_referral(rows: DataFrame) -> DataFrame:
     """One row per referral: first matching rule, then latest payment, then latest referral time."""
-    return latest_per_key(rows, ["referral_id"], [rule_number(), *_latest_first()])
+    return latest_per_key(rows, [REFERRAL_KEY], [rule_number(), *_latest_first()], _PAYMENT_COLUMNS)
 
 
 @job
@@ -167,14 +172,15 @@ def reason_counts(src: Sources) -> DataFrame:
 def unmatched_referrals(src: Sources) -> DataFrame:
     """Referrals that no rule decides on any of their joined rows."""
     rows = classified_rows(src)
-    per_ref = rows.groupBy("referral_id").agg(
+    per_ref = rows.groupBy(REFERRAL_KEY).agg(
+        F.first("referral_id").alias("referral_id"),
         F.bool_and(F.col("business_logic_reason") == REASON_UNMATCHED).alias("all_unmatched"),
         F.first("referrer_id").alias("referrer_id"),
         F.first("referral_status").alias("referral_status"),
         F.first("reward_value").alias("reward_value"),
         F.first("transaction_id").alias("transaction_id"),
     )
-    return per_ref.where("all_unmatched").drop("all_unmatched")
+    return per_ref.where("all_unmatched").drop("all_unmatched", REFERRAL_KEY)
 
 
 # --- reference SQL (DuckDB) stating what the rule listings return -------------------------

@@ -47,3 +47,18 @@ def test_verdict_plan_spreads_null_and_hot_keys(spark, sf001):
     assert "_null_salt_l" in plan and "_null_salt_r" in plan
     assert "Generate explode" in plan  # the hot referrer's member row, one copy per salt
     assert "WindowGroupLimit" in plan  # latest rows are cut to one per key before shuffling
+
+
+@pytest.mark.parametrize("job", [verdicts.referral_verdicts, verdicts.unmatched_referrals, report.referral_enrichment], ids=lambda f: f.__name__)
+def test_referral_rows_are_shuffled_once(spark, sf001, job):
+    """Members, leads and payments are looked up by id pairs that come out of the same shuffle."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse shows only while the job runs
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(job(spark, sf001))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    scans = [l for l in plan.splitlines() if "FileScan parquet [referral_id" in l]
+    assert len(scans) == 1 and plan.count("ReusedExchange [referral_at") >= 3
