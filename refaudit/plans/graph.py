@@ -59,23 +59,18 @@ def referral_chain_depth(src: Sources) -> DataFrame:
 def phone_linked_accounts(src: Sources) -> DataFrame:
     """Groups of member and referee ids linked through shared phone numbers.
 
-    Ids and phone keys form a bipartite graph whose connected components are the groups; a
-    group is named after its smallest id.
+    A phone links each of its ids to the smallest of them, so a phone of a single id, as most are,
+    adds nothing to the graph. Its connected components are the groups; a group is named after its
+    smallest id.
     """
     users = src["user_logs"].select(F.col("user_id").alias("id"), phone_key("phone_number").alias("pk"))
     refs = src["user_referrals"].select(F.col("referee_id").alias("id"), phone_key("referee_phone").alias("pk"))
     links = users.unionByName(refs).where(F.col("id").isNotNull() & F.col("pk").isNotNull())
-    # Ids sort before phone keys, so that a component's smallest node is an id.
-    ends = links.select(F.concat(F.lit("i"), "id").alias("a"), F.concat(F.lit("p"), "pk").alias("b"))
-    name = lambda node: F.substring(node, 2, 1 << 30)
-    groups = connected_components(ends).where(F.col("node").startswith("i"))
-    labels = groups.select(name(F.col("node")).alias("id"), name(F.col("component")).alias("label"))
+    shared = links.groupBy("pk").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    labels = connected_components(links.join(shared, "pk").where("id != first"), "first", "id")
+    labels = labels.select(F.col("node").alias("id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("size") >= 2)
-        .select(F.col("id").alias("member_id"), F.col("label").alias("group_id"), F.col("size").cast("long"))
-    )
+    return labels.join(sizes, "label").select(F.col("id").alias("member_id"), F.col("label").alias("group_id"), F.col("size").cast("long"))
 
 
 @job
