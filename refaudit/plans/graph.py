@@ -17,6 +17,7 @@ from refaudit.functions.text import phone_key
 from refaudit.operators.components import connected_components
 from refaudit.operators.cycles import strong_components
 from refaudit.plans.enrich import current_referral_rows
+from refaudit.session import saved
 from refaudit.sources.tables import Sources, job
 
 
@@ -97,48 +98,40 @@ def referrer_influence_rank(src: Sources) -> DataFrame:
     Members without outgoing referrals spread their score evenly over all members, so
     scores always sum to one. Iterates until no member's score changes by more than
     ``RANK_TOLERANCE`` of itself in a round.
+
+    Only members who refer others pass a score on, so the rounds go over them alone. The others
+    follow from the last round: each is a sum of terms that changed by no more than the tolerance.
     """
-    edges = referral_edges(src)
+    current = current_referral_rows(src).select("referrer_id", "referee_id")
+    pairs = saved(current.groupBy("referrer_id", "referee_id").agg(F.lit(1).alias("one")).drop("one"), "referral-pairs")
+    edges = pairs.where("referrer_id != referee_id").select(F.col("referrer_id").alias("src"), F.col("referee_id").alias("dst"))
+    nodes = pairs.select(F.explode(F.array("referrer_id", "referee_id")).alias("member_id")).where("member_id is not null").distinct()
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    edges = edges.join(out_deg, "src").checkpoint(eager=True)
-    nodes = (
-        current_referral_rows(src)
-        .select(F.explode(F.array("referrer_id", "referee_id")).alias("member_id"))
-        .where(F.col("member_id").isNotNull())
-        .distinct()
-    )
-    has_out = out_deg.select(F.col("src").alias("member_id"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "member_id", "left").select("member_id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    nodes = nodes.checkpoint(eager=True)
+    # Members who refer others get a number, which is all that the rounds carry.
+    referrers = saved(out_deg.withColumn("number", F.monotonically_increasing_id()), "referrers")
+    numbered = edges.join(referrers, "src").select("dst", F.col("number").alias("from"), "deg")
+    numbered = saved(numbered.join(referrers.select(F.col("src").alias("dst"), F.col("number").alias("to")), "dst", "left"), "numbered-referrals")
     n = nodes.count()
     if n == 0:
         return nodes.select("member_id", F.lit(0.0).alias("score"))
-    scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
-    dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    while True:
-        contrib = (
-            edges.join(scores.select(F.col("member_id").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("member_id"))
-            .agg(F.sum(F.col("score") / F.col("deg")).alias("inflow"))
-        )
-        base = (1.0 - DAMPING) / n + DAMPING * dangling / n
-        new = (
-            scores.join(contrib, "member_id", "left")
-            .select(
-                "member_id",
-                "has_out",
-                (F.lit(base) + F.lit(DAMPING) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
-                F.col("score").alias("old"),
-            )
-            .checkpoint(eager=True)
-        )
-        # One pass gives both the round's largest relative change and the next round's dangling mass.
-        stats = new.agg(
-            F.max(F.abs(F.col("score") - F.col("old")) / F.col("old")).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
-        ).first()
-        delta, dangling = stats["delta"], stats["dangling"] or 0.0
-        scores = new.drop("old")
-        if delta < RANK_TOLERANCE:
+    inner = numbered.where("to is not null").select("from", "to", "deg").repartition("from").checkpoint(eager=True)
+    scores = referrers.select("number", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    held = scores.agg(F.sum("score")).first()[0] or 0.0
+
+    def next_scores(members: DataFrame, key: str, inflow: DataFrame, *kept: str) -> DataFrame:
+        # Whatever the referring members don't hold is held by the others.
+        base = (1.0 - DAMPING) / n + DAMPING * (1.0 - held) / n
+        return members.join(inflow, key, "left").select(key, (F.lit(base) + F.lit(DAMPING) * F.coalesce("inflow", F.lit(0.0))).alias("score"), *kept)
+
+    def inflow(referrals: DataFrame, to: str, key: str) -> DataFrame:
+        given = referrals.join(scores.withColumnRenamed("number", "from"), "from")
+        return given.groupBy(F.col(to).alias(key)).agg(F.sum(F.col("score") / F.col("deg")).alias("inflow"))
+
+    while held > 0:
+        new = next_scores(scores.withColumnRenamed("score", "old"), "number", inflow(inner, "to", "number"), "old").checkpoint(eager=True)
+        # One pass gives both the round's largest relative change and what the referring members hold.
+        stats = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("old")).alias("delta"), F.sum("score").alias("held")).first()
+        scores, held = new.drop("old"), stats["held"]
+        if stats["delta"] < RANK_TOLERANCE:
             break
-    return scores.select("member_id", "score")
+    return next_scores(nodes, "member_id", inflow(numbered, "dst", "member_id"))
