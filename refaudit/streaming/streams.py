@@ -33,7 +33,7 @@ from refaudit.operators.latest import REFERRAL_TIE_BREAK, current_referrals, lat
 from refaudit.plans import sql_common as Q
 from refaudit.plans.enrich import for_referrals
 from refaudit.plans.verdicts import referral_verdicts
-from refaudit.session import new_work_dir
+from refaudit.session import new_work_dir, saved
 from refaudit.sources.schemas import RAW_SCHEMAS
 from refaudit.sources.tables import Sources
 
@@ -98,7 +98,8 @@ def read_changes(spark: SparkSession, target: str, schema) -> DataFrame:
         return spark.read.parquet(target)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+            # The filter lets the optimizer drop every join with the empty log.
+            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0)).where("false")
         raise
 
 
@@ -139,7 +140,9 @@ def read_current(spark: SparkSession, target: str, keys: list[str], schema, befo
     if compacted := _last_compaction(spark, target, before_batch):
         upto, folder = compacted
         changes = changes.where(F.col("batch_id") > upto).unionByName(spark.read.parquet(folder).withColumn("batch_id", F.lit(upto)))
-    return latest_per_key(changes, keys, [F.col("batch_id").desc()]).drop("batch_id")
+    if len(changes.select("batch_id").distinct().take(2)) < 2:
+        return changes.drop("batch_id")  # a batch has each key once
+    return latest_per_key(changes, keys, [F.col("batch_id").desc()], ties=()).drop("batch_id")
 
 
 # --- current referral state --------------------------------------------------------------
@@ -307,18 +310,18 @@ def _touches(spark: SparkSession, folder: str, max_files_per_trigger: int | None
     refs = read_stream(spark, folder, "user_referrals", max_files_per_trigger)
     raw_cols = RAW_SCHEMAS["user_referrals"].fieldNames()
     versions = refs.select(
-        F.lit("referral").alias("kind"), F.to_json(F.struct(*[F.col(c) for c in raw_cols])).alias("payload"),
+        F.lit("referral").alias("kind"), F.struct(*raw_cols).alias("payload"),
         F.col("referral_id"), F.col("transaction_id"),
     )
     out = versions
     if source_exists(spark, folder, "user_referral_logs"):
         out = out.unionByName(read_stream(spark, folder, "user_referral_logs", max_files_per_trigger).select(
-            F.lit("log").alias("kind"), F.lit(None).cast("string").alias("payload"),
+            F.lit("log").alias("kind"), F.lit(None).cast(RAW_SCHEMAS["user_referrals"]).alias("payload"),
             F.col("user_referral_id").alias("referral_id"), F.lit(None).cast("string").alias("transaction_id"),
         ))
     if source_exists(spark, folder, "paid_transactions"):
         out = out.unionByName(read_stream(spark, folder, "paid_transactions", max_files_per_trigger).select(
-            F.lit("payment").alias("kind"), F.lit(None).cast("string").alias("payload"),
+            F.lit("payment").alias("kind"), F.lit(None).cast(RAW_SCHEMAS["user_referrals"]).alias("payload"),
             F.lit(None).cast("string").alias("referral_id"), F.col("transaction_id"),
         ))
     return out
@@ -333,10 +336,8 @@ def _verdict_sink(folder: str, target: str, compact_every: int) -> Callable[[Dat
 
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch = batch.checkpoint(eager=True)
-        versions = batch.where(F.col("kind") == "referral").select(
-            F.from_json("payload", schema).alias("r")
-        ).select("r.*")
+        batch = saved(batch, "batch")
+        versions = batch.where(F.col("kind") == "referral").select("payload.*")
         before = read_current(spark, state_dir, ["referral_id"], schema, before_batch=epoch)
         touched_state = before.join(versions.select("referral_id").distinct(), "referral_id", "left_semi")
         merged = current_referrals(touched_state.unionByName(versions))
