@@ -164,54 +164,61 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links. A null or wordless text has no shingles and is alone. Rows that repeat a doc_id
     are each judged by their own text. Other columns are ignored.
 
-    Equal sets become one node first. Members of a bucket (an equal part) are compared with
-    its first and last set only, which joins a group of copies in a few links a member; then
-    the pairs of a bucket that are still in different components are compared, so that no
-    link between components is missed.
+    Equal sets become one node first. Members of a bucket (an equal part) are compared with two of
+    them only, its first set and the one that shares most parts with others. Copies with many
+    changes differ too much from each other, but not from the text they come from, so this joins
+    a group of copies in a few links a member. Then the other pairs of a bucket that are still in
+    different components are compared, so that no link between components is missed. Texts are
+    fetched only for pairs that pass the sketches.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sets = saved(rows.mapInArrow(_sketches(shingle_words, percent), _SETS), "shingle-sets")
     in_bands = sets.select("set_id", "n_shingles", F.explode("bands").alias("b")).select("set_id", "n_shingles", "b.*")
     # Buckets are found and filled from one shuffle of the parts: both steps read the same columns.
     parts = in_bands.select("set_id", F.explode("parts").alias("part")).repartition("part")
-    buckets = parts.groupBy("part").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first != last")
+    buckets = parts.groupBy("part").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.count(F.lit(1)).alias("size")).where("first != last").drop("last")
     band = F.col("part").bitwiseAND(F.lit((1 << BAND_BITS) - 1)).cast("int")
-    members = saved(parts.join(buckets, "part").distinct().withColumn("band", band), "bucket-members")
+    shared = saved(parts.join(buckets, "part").distinct().withColumn("band", band), "bucket-members")
+    weights = shared.groupBy("set_id").agg(F.sum("size").alias("weight"))
+    centers = shared.join(weights, "set_id").groupBy("part").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("center"))
+    members = shared.drop("size").join(centers, "part").checkpoint()
 
-    sketches = in_bands.drop("parts").join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id", "band"]).checkpoint()
-    wanted = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    chosen = broadcast_if_small(wanted.select("doc_id").distinct().checkpoint(), BROADCAST_IDS)
-    texts = rows.join(chosen, "doc_id", "left_semi").unionAll(rows.where("doc_id is null")).select("text")
-    contents = saved(texts.mapInArrow(_sets(shingle_words), "set_id bigint, shingles binary").dropDuplicates(["set_id"]), "candidate-sets")
+    in_buckets = broadcast_if_small(weights.select("set_id").checkpoint(), BROADCAST_IDS)
+    sketches = in_bands.drop("parts").join(in_buckets, "set_id", "left_semi").dropDuplicates(["set_id", "band"]).checkpoint()
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def links(pairs: DataFrame, contents: DataFrame) -> DataFrame:
         a = contents.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a"))
         b = contents.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b"))
         return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(_linked(percent), "a bigint, b bigint")
 
-    def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pairs whose sides are in different components so far."""
-        of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
-        return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(in_a, a) != coalesce(in_b, b)")
+    def contents_of(pairs: DataFrame) -> DataFrame:
+        """The shingles of every set in ``pairs``, from one text of each."""
+        named = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().checkpoint(), BROADCAST_IDS)
+        wanted = sets.join(named, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+        chosen = broadcast_if_small(wanted.select("doc_id").distinct().checkpoint(), BROADCAST_IDS)
+        texts = rows.join(chosen, "doc_id", "left_semi").unionAll(rows.where("doc_id is null")).select("text")
+        found = texts.mapInArrow(_sets(shingle_words), "set_id bigint, shingles binary").join(named, "set_id", "left_semi")
+        return saved(found.dropDuplicates(["set_id"]), "candidate-sets")
 
-    ends = members.select("band", F.explode(F.array("first", "last")).alias("end"), "set_id").where("end != set_id")
+    ends = members.select("band", F.explode(F.array("first", "center")).alias("end"), "set_id").where("end != set_id")
     pairs = ends.select("band", F.least("end", "set_id").alias("a"), F.greatest("end", "set_id").alias("b")).distinct()
     pairs = pairs.join(_side(sketches, "a"), ["a", "band"]).join(_side(sketches, "b"), ["b", "band"]).where(_may_link(percent)).select("a", "b").distinct().checkpoint()
-    # One comparison a set joins most groups; the other pairs matter only across groups.
-    found = links(pairs.groupBy("b").agg(F.min("a").alias("a"))).checkpoint()
-    groups = connected_components(found).checkpoint()
-    found = found.unionAll(links(across(pairs, groups))).checkpoint()
-    groups = connected_components(found).checkpoint()
-
-    placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    contents = contents_of(pairs)
+    # One comparison a set joins most groups; other pairs are compared unless both sides hang on one set.
+    found = links(pairs.groupBy("b").agg(F.min("a").alias("a")), contents).checkpoint()
+    of = lambda side: found.select(F.col("b").alias(side), F.col("a").alias(f"in_{side}"))
+    across = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(in_a, a) != coalesce(in_b, b)")
+    groups = connected_components(found.unionAll(links(across, contents))).checkpoint()
+
+    placed = members.where("set_id != first and set_id != center").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = placed.select("part", "band", "set_id", F.coalesce("component", "set_id").alias("component"))
     mixed_parts = placed.groupBy("part").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed").select("part")
-    left = placed.where("set_id != first and set_id != last").join(mixed_parts, "part", "left_semi").select("part", "band", "set_id", "component")
-    left = left.join(sketches, ["set_id", "band"]).checkpoint()
+    left = placed.join(mixed_parts, "part", "left_semi").join(sketches, ["set_id", "band"]).checkpoint()
     side = lambda s: left.select("part", F.col("set_id").alias(s), F.col("component").alias(f"in_{s}"), F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"bits_{s}"))
-    rest = side("a").join(side("b"), "part").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & _may_link(percent)).select("a", "b").distinct()
-    more = links(rest).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(found.unionAll(more)).checkpoint()
+    rest = side("a").join(side("b"), "part").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & _may_link(percent)).select("a", "b").distinct().checkpoint()
+    if not rest.isEmpty():
+        more = links(rest, contents_of(rest))
+        groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(more)).checkpoint()
 
     firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
     firsts = firsts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from refaudit.llm import jaccard
 from refaudit.llm.jaccard import band_edges, band_sketch, most_different, near_duplicate_groups
 
 
@@ -110,3 +111,21 @@ def test_group_whose_members_link_in_a_chain(spark):
     texts = {i: " ".join(words[i * 4 : i * 4 + 120]) for i in range(60)}
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert found(near_duplicate_groups(df)) == brute_force(texts, 5, 80)
+
+
+def test_texts_are_fetched_only_for_pairs_that_may_link(spark, monkeypatch):
+    """Texts with a long passage in common share parts, but their sketches differ too much."""
+    fetched, saved = [], jaccard.saved
+
+    def counted(df, name):
+        out = saved(df, name)
+        if name == "candidate-sets":
+            fetched.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard, "saved", counted)
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(n, passage + "".join(f" t{n}x{i}" for i in range(60))) for n in range(30)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in got.collect()} == set(range(30))
+    assert sum(fetched) == 0
