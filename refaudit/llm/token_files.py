@@ -9,34 +9,42 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refaudit.llm.wavelets import WaveletMatrix
+from refaudit.llm.word_ids import groups, joined
 from refaudit.session import new_work_dir
 
 END_OF_TEXT = 0
 SHARD_TOKENS = 1 << 20
 #: Different words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_400_000
+#: New words that are encoded together; the tokenizer needs some hundred bytes for each.
+ENCODED_AT_ONCE = 5000
 #: Characters of a long text that are encoded at once.
 SLICE = 1 << 20
 #: The tokenizer always starts a new token at a space before a visible character.
 _VISIBLE = r"[^\s\x85\u180e\u200b-\u200d\u2060\ufeff]"
-_WORD = re.compile(_VISIBLE)
+_PLAIN = re.compile(f"\n?{_VISIBLE}[^ \n]*")
 _WORD_START = re.compile(f" (?={_VISIBLE})")
+#: Three characters that aren't visible, or two at an end of the text: their tokens may span words.
+_BLANK = "[\t-\r\x1c- \x85\xa0\u1680\u180e\u2000-\u200d\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]"
+_LONG_GAP = f"(^|{_BLANK}){_BLANK}({_BLANK}|$)"
 
 
 class SpacedTokens(dict):
-    """Ids, as bytes, of words after a space, for a byte-level tokenizer. Each word is encoded
-    once."""
+    """Ids, as bytes, of words for a byte-level tokenizer, which divides a text before the last
+    space or line break of a gap. A word that starts a line has the line break before it; all
+    others follow a space. Each is encoded once."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -45,48 +53,59 @@ class SpacedTokens(dict):
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self.kind = "<u2" if self.bits <= 16 else "<u4"
         self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        # Byte-level vocabularies write a space as this letter.
-        self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+        # Byte-level vocabularies write a space and a line break as these letters.
+        self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(("Ġ", "Ċ"))]] = True
+        self.line_break = self._encode("\n").nbytes
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def _learn(self, words: Iterable[str]) -> None:
-        """Encode the words that are new, if the tokenizer divides the text before them."""
+    def _learn(self, new: set[str]) -> None:
+        plain = [w for w in new if _PLAIN.fullmatch(w)]
+        for some in (plain[i : i + ENCODED_AT_ONCE] for i in range(0, len(plain), ENCODED_AT_ONCE)):
+            # All at once; the ids are then cut where a space or line break begins a token.
+            ids = self._encode("".join(map(_spaced, some)))
+            cuts = np.flatnonzero(self.starts[ids])
+            if len(cuts) == len(some):
+                found, at = ids.tobytes(), [*(ids.itemsize * cuts).tolist(), ids.nbytes]
+                self.update(zip(some, map(found.__getitem__, map(slice, at, at[1:])), strict=True))
+        self.update([(w, self._encode(_spaced(w)).tobytes()) for w in new if w not in self])
+
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, encoding those that are new."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = [w for w in set(words) if w not in self and _WORD.match(w)]
-        plain = [w for w in new if " " not in w and "<|" not in w]
-        if plain:
-            # All at once; the ids are then cut where a space begins a token.
-            ids = self._encode(" " + " ".join(plain))
-            cuts = np.flatnonzero(self.starts[ids])
-            if len(cuts) == len(plain):
-                whole, at = ids.tobytes(), [*(ids.itemsize * cuts).tolist(), ids.nbytes]
-                self.update(zip(plain, map(whole.__getitem__, map(slice, at, at[1:])), strict=True))
-        self.update([(w, self._encode(" " + w).tobytes()) for w in new if w not in self])
-
-    def _of(self, texts: list[str]) -> Iterator[bytes]:
-        words = [text.split(" ") for text in texts]
-        self._learn(chain.from_iterable(x[1:] for x in words))
-        for text, (first, *rest) in zip(texts, words, strict=True):
-            try:
-                found = [*map(self.__getitem__, rest)]
-            except KeyError:  # spaces follow each other
-                first, *rest = _WORD_START.split(text)
-                found = [self.get(w) or self._encode(" " + w).tobytes() for w in rest]
-            yield b"".join([self._encode(first).tobytes(), *found])
-
-    def of(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        new = set(words).difference(self)
+        # Signs after a letter are tokens of their own.
+        heads = {w: w.rstrip(string.punctuation) for w in new}
+        signed = [w for w, x in heads.items() if len(x) < len(w) and x[-1:].isalpha()]
+        signs = ["\n" + w[len(heads[w]) :] for w in signed]
+        self._learn(new.difference(signed).union(map(heads.__getitem__, signed), signs).difference(self))
+        ends = {w: self[heads[w]] + self[x][self.line_break :] for w, x in zip(signed, signs, strict=True)}
+        return [ends[w] if w in ends else self[w] for w in words]
+
+    def _of_gaps(self, text: str) -> np.ndarray:
+        """The ids of a text with long gaps, or with what may be a special token."""
+        if "<|" in text:  # it may take what is around it
+            return self._encode(text)
+        found = []
+        for part in _slices(text):
+            first, *rest = _WORD_START.split(part)
+            found += [self._encode(first).tobytes(), *self.of_words(rest)]
+        return np.frombuffer(b"".join(found), self.kind)
+
+    def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, then the end of text."""
-        for group in _groups(texts):
-            slices = [_slices(text) for text in group]
-            found = self._of([*chain.from_iterable(slices)])
-            for text, parts in zip(group, slices, strict=True):
-                ids = b"".join([next(found) for _ in parts])
-                if "<|" in text:  # perhaps a special token, which may take what is around it
-                    ids = self._encode(text).tobytes()
-                yield np.append(np.frombuffer(ids, self.kind), np.array(END_OF_TEXT, self.kind))
+        end, skipped = np.array(END_OF_TEXT, self.kind), self.line_break // np.dtype(self.kind).itemsize
+        for group in groups(texts):
+            slow = pc.or_(pc.match_substring_regex(group, _LONG_GAP), pc.match_substring(group, "<|"))
+            lines = pc.binary_join_element_wise("\n", pc.replace_substring(pc.if_else(slow, "", group), "\n", " \n"), "")
+            for i, ids in enumerate(joined(lines, self.of_words, self.kind)):
+                yield np.append(self._of_gaps(group[i].as_py()) if slow[i].as_py() else ids[skipped:], end)
+
+
+def _spaced(word: str) -> str:
+    return word if word[:1] == "\n" else " " + word
 
 
 def _slices(text: str) -> list[str]:
@@ -98,18 +117,6 @@ def _slices(text: str) -> list[str]:
     return [*found, text[at:]]
 
 
-def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
-    """Some hundred texts at a time, fewer if they are long."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size > SLICE:
-            yield group
-            group, size = [], 0
-    yield group
-
-
 @cache
 def spaced_tokens(path: str) -> SpacedTokens:
     """One for each Python worker, which serves many tasks."""
@@ -137,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, shard_tok
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row[:4], [pa.int32(), pa.int32(), pa.int64(), pa.int64()])] + [_one_list(x) for x in row[4:]], FIELDS)
 
         for batch in batches:
-            for i, ids in enumerate(tokens.of(batch.column("text").fill_null("").to_pylist())):
+            for i, ids in enumerate(tokens.of(batch.column("text").fill_null(""))):
                 names.append(batch.column("doc_id").slice(i, 1))
                 found.append(ids)
                 size += len(found[-1])

@@ -6,10 +6,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from refaudit.llm.token_files import stored_documents, stored_token_ids, token_counts, token_places, write_token_files
+from refaudit.llm.token_files import SpacedTokens, stored_documents, stored_token_ids, token_counts, token_places, write_token_files
 from refaudit.llm.wavelets import WaveletMatrix
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -59,6 +60,17 @@ def test_odd_texts_and_searches(spark, scratch):
     assert sorted((r.doc_id or 0, r.place) for r in token_places(files, token).collect()) == [(i, k) for i, ids in want for k, t in enumerate(ids) if t == token]
 
 
+def test_words_are_encoded_without_their_signs_and_line_breaks():
+    tokens = SpacedTokens(FILE)
+    # Made-up texts: all pairs of gaps between words, signs and line breaks.
+    gaps = ["", " ", "\n", "\t", "\u3000", " \n", "\n\n", "  ", "\r\n", ".\n", "'s ", "... "]
+    texts = [f"{a}word{b}Other{c}" for a in gaps for b in gaps for c in gaps]
+    assert [x.tolist() for x in tokens.of(pa.array(texts))] == [[*x.ids, 0] for x in tokens.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    known = SpacedTokens(FILE)
+    list(known.of(pa.array(["one two, three.\nOne two three, (one)"])))
+    assert {"two", "three"} <= set(known) and not {"two,", "three.", "three,", "three.\nOne"} & set(known)
+
+
 def test_empty_table(spark, scratch):
     path = os.path.join(scratch, "tokens")
     write_token_files(spark.createDataFrame([], "doc_id string, text string"), path, FILE)
