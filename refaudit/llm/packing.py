@@ -14,17 +14,21 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refaudit.llm.word_ids import groups, joined
+
 END_OF_TEXT = 1
 #: Token ids of so many different words are remembered in a task.
 REMEMBERED_WORDS = 800_000
+#: New words that are encoded together; the tokenizer needs some hundred bytes for each.
+ENCODED_AT_ONCE = 5000
 #: ASCII punctuation but the apostrophe, which the tokenizer may join to letters after it.
 SIGNS = string.punctuation.replace("'", "")
 #: Pieces that one task packs; the number of tasks follows the number of documents.
@@ -45,29 +49,30 @@ class WordTokens(dict):
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, texts: list[list[str]]) -> None:
-        """Encode the words that are new, runs of letters all at once."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = set(chain.from_iterable(texts)).difference(self)
-        # Letters and the signs after them are tokens of their own, unless the letters end in a
-        # mark once the tokenizer has normalised them.
-        ends = [(w, x, w[len(x) :]) for w in new if not w.isalpha() and (x := w.rstrip(SIGNS)) != w and normalize("NFC", x).lower().isalpha()]
-        new.difference_update([w for w, _, _ in ends])
-        new.update(x for _, *both in ends for x in both if x not in self)
-        if letters := [w for w in new if w.isalpha()]:
-            ids = self._encode([" ".join(letters)])[0]
+    def _learn(self, new: set[str]) -> None:
+        letters = [w for w in new if w.isalpha()]
+        for some in (letters[i : i + ENCODED_AT_ONCE] for i in range(0, len(letters), ENCODED_AT_ONCE)):
+            ids = self._encode([" ".join(some)])[0]
             cuts = np.flatnonzero(self.last[ids]) + 1
-            if len(cuts) == len(letters):
+            if len(cuts) == len(some):
                 whole, at = ids.tobytes(), [0, *(4 * cuts).tolist()]
-                self.update(zip(letters, map(whole.__getitem__, map(slice, at, at[1:])), strict=True))
-                new.difference_update(letters)
-        others = [*new]
-        self.update(zip(others, (x.tobytes() for x in self._encode(others)), strict=True))
-        self.update([(w, self[x] + self[signs]) for w, x, signs in ends])
+                self.update(zip(some, map(whole.__getitem__, map(slice, at, at[1:])), strict=True))
+        others = [w for w in new if w not in self]
+        for some in (others[i : i + ENCODED_AT_ONCE] for i in range(0, len(others), ENCODED_AT_ONCE)):
+            self.update(zip(some, (x.tobytes() for x in self._encode(some)), strict=True))
 
-    def of(self, words: list[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. New ones are encoded, runs of letters all at once."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        new = set(words).difference(self)
+        # Letters and the signs after them are tokens of their own, unless the letters end in a
+        # mark once the tokenizer has normalised them. Only the parts are remembered.
+        heads = {w: x for w in new if not w.isalpha() and (x := w.rstrip(SIGNS)) != w and normalize("NFC", x).lower().isalpha()}
+        signs = [w[len(x) :] for w, x in heads.items()]
+        self._learn(new.difference(heads).union(heads.values(), signs).difference(self))
+        ends = {w: self[x] + self[sign] for (w, x), sign in zip(heads.items(), signs, strict=True)}
+        return [ends[w] if w in ends else self[w] for w in words]
 
 
 @cache
@@ -84,25 +89,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(tokenizer_file)
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                rows, numbers, starts, ids = [], [], [], []
+            first = 0
+            for texts in groups(batch.column("text").fill_null("")):
                 # A-Z become a-z here, as the tokenizer has it, so that fewer words differ; not
                 # where that could spell a special token.
-                texts = [(text if b"<|" in text else text.lower()).decode().replace("\n", " ").split(" ") for text in part.column("text").fill_null(b"").to_pylist()]
-                tokens.learn(texts)
-                for row, words in enumerate(texts):
-                    found = np.append(tokens.of(words), np.uint32(END_OF_TEXT)).astype("<u4")
+                plain = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+                rows, numbers, starts, ids = [], [], [], []
+                for row, found in enumerate(joined(pc.replace_substring(plain, "\n", " "), tokens.of_words, "<u4"), first):
+                    found = np.append(found, np.uint32(END_OF_TEXT))
                     for number, start in enumerate(range(0, len(found), capacity)):
                         rows.append(row)
                         numbers.append(number)
                         starts.append(start)
                         ids.append(found[start : start + capacity].tobytes())
+                first += len(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                    [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, piece int, start bigint, length bigint, ids binary")
 
 
@@ -141,22 +147,22 @@ def packed(pieces: DataFrame, shares: int, capacity: int = 4096) -> DataFrame:
     """``pieces`` (with a length of 1 to ``capacity``) with sequence_id and offset.
 
     Each of ``shares`` tasks packs a random share of the rows, longest first. Other columns
-    travel along; those named sequence_id or offset are replaced.
+    travel along; those named sequence_id or offset are replaced. Only lengths go to Python: token
+    ids, of which the longest come together, stay in Spark's rows.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("number bigint, offset bigint")
+    def place(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sequences = OpenSequences(capacity)
-        for batch in batches:
-            placed = [sequences.place(n) for n in batch.column("length").to_pylist()]
-            share = batch.column("share").to_pylist()
-            ids = pa.array([(s << 32) + number for s, (number, _) in zip(share, placed, strict=True)], pa.int64())
-            columns = [batch.column(c) for c in kept]
-            yield pa.RecordBatch.from_arrays([*columns, ids, pa.array([at for _, at in placed], pa.int64())], [*kept, "sequence_id", "offset"])
-
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "share")]
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in pieces.select(*kept).dtypes)
-    dealt = pieces.select(*kept).repartition(shares, F.xxhash64("doc_id", "piece")).withColumn("share", F.spark_partition_id())
-    return dealt.sortWithinPartitions(F.desc("length")).mapInArrow(run, f"{fields}, sequence_id bigint, offset bigint")
+        for batch in lengths:
+            placed = np.array([sequences.place(n) for n in batch.to_pylist()], np.int64).reshape(-1, 2)
+            yield pa.StructArray.from_arrays([pa.array(placed[:, 0]), pa.array(placed[:, 1])], ["number", "offset"])
+
+    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "share", "place")]
+    dealt = pieces.select(*kept).repartition(shares, F.xxhash64("doc_id", "piece")).withColumn("share", F.spark_partition_id().cast("long"))
+    # A place depends on the rows before it, so no later filter may go first.
+    found = dealt.sortWithinPartitions(F.desc("length")).withColumn("place", place.asNondeterministic()("length"))
+    return found.select(*kept, (F.shiftleft("share", 32) + F.col("place.number")).alias("sequence_id"), "place.offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) -> DataFrame:

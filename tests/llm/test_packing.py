@@ -56,3 +56,13 @@ def test_other_columns_travel_along(spark):
     rows = packed(df, 2, 10).collect()
     check_places(rows, 10, 1.1)
     assert len({r.doc_id for r in rows}) == 200
+
+
+def test_token_ids_stay_out_of_the_packing_task(spark):
+    # Sorted by length, the longest ids would fill the memory of Python workers.
+    df = spark.createDataFrame([(i, 0, 1 + i % 9, bytes(4)) for i in range(20)], "doc_id long, piece int, length long, ids binary")
+    plan = packed(df, 2, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython [place(length" in plan and "MapInArrow" not in plan
+    rows = packed(df, 2, 10).where("doc_id < 5").collect()
+    every = {r.doc_id: (r.sequence_id, r.offset) for r in packed(df, 2, 10).collect()}
+    assert {r.doc_id: (r.sequence_id, r.offset) for r in rows} == {i: every[i] for i in range(5)}
