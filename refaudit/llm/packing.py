@@ -25,23 +25,32 @@ from pyspark.sql import functions as F
 from refaudit.llm.word_ids import groups, joined
 
 END_OF_TEXT = 1
-#: Token ids of so many different words are remembered in a task.
-REMEMBERED_WORDS = 800_000
+#: When a Python worker has met so many different words, those that it does not meet again among as
+#: many more are forgotten.
+REMEMBERED_WORDS = 200_000
 #: New words that are encoded together; the tokenizer needs some hundred bytes for each.
 ENCODED_AT_ONCE = 5000
 #: ASCII punctuation but the apostrophe, which the tokenizer may join to letters after it.
 SIGNS = string.punctuation.replace("'", "")
 #: Pieces that one task packs; the number of tasks follows the number of documents.
 DOCUMENTS_PER_SHARE = 100_000
+#: Bytes of text whose words are looked up together. What is held for them takes some twenty times as much.
+TEXT_AT_ONCE = 1 << 20
 
 
-class WordTokens(dict):
+class WordTokens:
     """Token ids of words, as bytes, for a tokenizer that never joins text across white space
-    and marks the last token of a run of letters."""
+    and marks the last token of a run of letters.
+
+    Words met lately are remembered, so that memory has a bound however many there are."""
 
     def __init__(self, path: str) -> None:
+        # A task has one core. Threads of the tokenizer would each hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
@@ -49,6 +58,13 @@ class WordTokens(dict):
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _unknown(self, words: set[str]) -> set[str]:
+        """Those of ``words`` that are not remembered. The others become recent."""
+        words = words.difference(self.recent)
+        again = {w: self.older[w] for w in words if w in self.older}
+        self.recent.update(again)
+        return words.difference(again)
+
     def _learn(self, new: set[str]) -> None:
         letters = [w for w in new if w.isalpha()]
         for some in (letters[i : i + ENCODED_AT_ONCE] for i in range(0, len(letters), ENCODED_AT_ONCE)):
@@ -56,23 +72,24 @@ class WordTokens(dict):
             cuts = np.flatnonzero(self.last[ids]) + 1
             if len(cuts) == len(some):
                 whole, at = ids.tobytes(), [0, *(4 * cuts).tolist()]
-                self.update(zip(some, map(whole.__getitem__, map(slice, at, at[1:])), strict=True))
-        others = [w for w in new if w not in self]
+                self.recent.update(zip(some, map(whole.__getitem__, map(slice, at, at[1:])), strict=True))
+        others = [w for w in new if w not in self.recent]
         for some in (others[i : i + ENCODED_AT_ONCE] for i in range(0, len(others), ENCODED_AT_ONCE)):
-            self.update(zip(some, (x.tobytes() for x in self._encode(some)), strict=True))
+            self.recent.update(zip(some, (x.tobytes() for x in self._encode(some)), strict=True))
 
     def of_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word. New ones are encoded, runs of letters all at once."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = set(words).difference(self)
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.recent, self.older = {}, self.recent
+        new = self._unknown(set(words))
         # Letters and the signs after them are tokens of their own, unless the letters end in a
         # mark once the tokenizer has normalised them. Only the parts are remembered.
         heads = {w: x for w in new if not w.isalpha() and (x := w.rstrip(SIGNS)) != w and normalize("NFC", x).lower().isalpha()}
         signs = [w[len(x) :] for w, x in heads.items()]
-        self._learn(new.difference(heads).union(heads.values(), signs).difference(self))
-        ends = {w: self[x] + self[sign] for (w, x), sign in zip(heads.items(), signs, strict=True)}
-        return [ends[w] if w in ends else self[w] for w in words]
+        self._learn(self._unknown(new.difference(heads).union(heads.values(), signs)))
+        known = self.recent
+        ends = {w: known[x] + known[sign] for (w, x), sign in zip(heads.items(), signs, strict=True)}
+        return [ends[w] if w in ends else known[w] for w in words]
 
 
 @cache
@@ -90,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) ->
         tokens = word_tokens(tokenizer_file)
         for batch in batches:
             first = 0
-            for texts in groups(batch.column("text").fill_null("")):
+            for texts in groups(batch.column("text").fill_null(""), TEXT_AT_ONCE):
                 # A-Z become a-z here, as the tokenizer has it, so that fewer words differ; not
                 # where that could spell a special token.
                 plain = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
@@ -103,6 +120,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) ->
                         starts.append(start)
                         ids.append(found[start : start + capacity].tobytes())
                 first += len(texts)
+                # Arrow would keep what it has freed, beside the memory of Python and of the tokenizer.
+                pa.default_memory_pool().release_unused()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"],

@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 TEXT_AT_ONCE = 1 << 22
 
 
-def groups(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in runs of about ``TEXT_AT_ONCE`` bytes; a longer text is a run of its own."""
+def groups(texts: pa.Array, at_once: int = TEXT_AT_ONCE) -> Iterator[pa.Array]:
+    """``texts`` in runs of about ``at_once`` bytes; a longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = before = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(ends, before + TEXT_AT_ONCE, side="right")))
+        end = max(start + 1, int(np.searchsorted(ends, before + at_once, side="right")))
         yield texts.slice(start, end - start)
         start, before = end, int(ends[end - 1])
 

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from refaudit.llm.packing import packed, packed_documents, training_sequences
+from refaudit.llm import packing
+from refaudit.llm.packing import WordTokens, packed, packed_documents, training_sequences
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -66,3 +67,17 @@ def test_token_ids_stay_out_of_the_packing_task(spark):
     rows = packed(df, 2, 10).where("doc_id < 5").collect()
     every = {r.doc_id: (r.sequence_id, r.offset) for r in packed(df, 2, 10).collect()}
     assert {r.doc_id: (r.sequence_id, r.offset) for r in rows} == {i: every[i] for i in range(5)}
+
+
+def test_words_met_again_stay_while_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 100)
+    tokens, encoded = WordTokens(FILE), []
+    encode = tokens._encode
+    monkeypatch.setattr(tokens, "_encode", lambda texts: encoded.extend(w for t in texts for w in t.split()) or encode(texts))
+    own = Tokenizer.from_file(FILE)
+    for i in range(20):
+        words = ["often", "seen,", *(f"word{i}x{j}" for j in range(30))]
+        got = [np.frombuffer(x, "<u4").tolist() for x in tokens.of_words(words)]
+        assert got == [own.encode(w, add_special_tokens=False).ids for w in words]
+    assert encoded.count("often") == encoded.count("seen") == encoded.count(",") == 1
+    assert len(tokens.recent) + len(tokens.older) < 300
