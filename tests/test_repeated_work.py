@@ -23,6 +23,14 @@ def test_left_out_referrals_are_judged_once(spark, sf001, monkeypatch):
     assert len(calls) == 1
 
 
+def test_referrals_of_the_report_are_judged_once(spark, sf001, monkeypatch):
+    calls, kept = _counted(monkeypatch, report, "classified_rows"), _counted(monkeypatch, report, "report_rows")
+    tiers = [r.report_tier for r in report.quota_selection(spark, sf001, quota=3000).collect()]
+    assert len(calls) == 1 and len(tiers) == 3000 and tiers == sorted(tiers)
+    # Few others than the chosen ones are made ready for display.
+    assert kept[0][1].count() == 3000 + tiers.count(1)
+
+
 def test_phones_of_one_id_make_no_edges(spark, tmp_path, monkeypatch):
     # Made-up numbers: the first two people share one.
     rows = [_referral(1, "0811"), _referral(2, "0811"), _referral(3, "0812"), _referral(4, "0813")]
