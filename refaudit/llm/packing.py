@@ -34,8 +34,9 @@ ENCODED_AT_ONCE = 5000
 SIGNS = string.punctuation.replace("'", "")
 #: Pieces that one task packs; the number of tasks follows the number of documents.
 DOCUMENTS_PER_SHARE = 100_000
-#: Bytes of text whose words are looked up together. What is held for them takes some twenty times as much.
-TEXT_AT_ONCE = 1 << 20
+#: Bytes of text whose words are looked up together. Smaller groups save memory, but words with
+#: signs at their end are put together again in each.
+TEXT_AT_ONCE = 1 << 21
 
 
 class WordTokens:
